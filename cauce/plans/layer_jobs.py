@@ -6,6 +6,9 @@ shared checkpoint root and returns the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.plans.pipeline import Layers
@@ -43,11 +46,21 @@ def silver_store(spark: SparkSession, tables_dir: str, purpose: str,
     """Store the silver tables of ``tables`` in a fresh folder; return both handles."""
     layers = Layers(spark, tables_dir)
     store = LayerStore(spark, new_work_dir(spark, purpose))
-    for table in tables:
-        load_silver(layers, store, table)
+    run_concurrently([lambda t=t: load_silver(layers, store, t) for t in tables])
     return layers, store
 
 
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 10) -> list:
+    """Run independent table loads as concurrent Spark jobs.
+
+    The loads share nothing, so submitting them together lets the scheduler fill the
+    cluster with the small tables' tasks while the large ones run.
+    """
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def bronze_afiliacion_usuarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_job(spark, tables_dir, "afiliacion_usuarios")
 

@@ -10,6 +10,7 @@ once per extract.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,15 @@ class Layers:
     staged Parquet files, so Catalyst prunes columns and pushes filters into the scans.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, *,
+                 extracts: Callable[[str], DataFrame] | None = None):
+        """Read staged extracts from ``tables_dir``, or from ``extracts(table)``, which
+        returns a table's staged rows with the declared columns and ``batch_time``."""
         pin_utc(spark)
         self.spark = spark
-        self.staged = Extracts(spark, tables_dir)
+        if extracts is None:
+            extracts = Extracts(spark, tables_dir).read
+        self.read_extracts = extracts
         self._cache: dict[tuple[str, str], DataFrame] = {}
 
     def _memo(self, kind: str, table: str, build) -> DataFrame:
@@ -71,7 +77,7 @@ class Layers:
     def versions(self, table: str) -> DataFrame:
         """Every staged row, typed as bronze types it, with ``batch_time``."""
         return self._memo("versions", table,
-                          lambda: to_bronze(self.staged.read(table), SPECS[table]))
+                          lambda: to_bronze(self.read_extracts(table), SPECS[table]))
 
     def bronze(self, table: str) -> DataFrame:
         return self._memo("bronze", table,
