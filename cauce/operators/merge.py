@@ -141,3 +141,22 @@ def _upsert_full_join(target, src, keys, out_cols, t_cols, s_cols, change_column
         exprs.append(F.when(in_s & in_t, F.lit(UPDATED))
                      .when(in_s, F.lit(INSERTED)).otherwise(F.lit(KEPT)).alias(change_column))
     return joined.select(*exprs)
+
+
+def replace_groups(target: DataFrame | None, source: DataFrame, keys: Sequence[str], *,
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Replace every target row whose key occurs in ``source`` by all source rows of that
+    key; other target rows stay.
+
+    For tables whose key repeats by design (the report's fan-out rows), a row-by-row
+    merge is ambiguous; replacing the key's whole group is not. The source's key set is
+    broadcast when its checked size allows, so the target is filtered without a shuffle.
+    """
+    keys = list(keys)
+    if target is None:
+        return source
+    src_keys = source.select(*keys).filter(keys_present(keys)).distinct()
+    if fits_broadcast(src_keys, max_broadcast_rows):
+        src_keys = F.broadcast(src_keys)
+    kept = target.join(src_keys, keys, "left_anti")
+    return kept.unionByName(source.select(*target.columns), allowMissingColumns=True)

@@ -73,3 +73,10 @@ def prospect_activations(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers, store = silver_store(spark, tables_dir, "gold", GOLD_INPUTS)
     gold = report_rows(lambda t: store.read("silver", t))
     return store.upsert(gold, "gold", GOLD_TABLE, [GOLD_KEY])
+
+
+def report_from_extracts(spark: SparkSession, extracts: Callable[[str], DataFrame]) -> DataFrame:
+    """The report over any source of staged extracts: ``extracts(table)`` returns a
+    table's rows with its declared staging columns and ``batch_time``."""
+    from cauce.plans.pipeline import Layers
+    return report_rows(Layers(spark, extracts=extracts).silver)

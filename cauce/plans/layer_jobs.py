@@ -139,3 +139,25 @@ def silver_ventas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_referidos_asignaciones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_job(spark, tables_dir, "referidos_asignaciones")
+
+
+def bronze_from_staging(spark: SparkSession, staging_root: str, table: str) -> DataFrame:
+    """The bronze table rebuilt from every Avro batch staged under ``staging_root``.
+
+    Each batch is read with the full declared staging schema, so a column a later
+    extract lacks reads as NULL there and overwrites the stored value, as it would in
+    the daily upsert.
+    """
+    from pyspark.sql import functions as F
+
+    from cauce.plans.pipeline import current, to_bronze
+    from cauce.session import pin_utc
+    from cauce.sources.extracts import BATCH
+    from cauce.sources.staging import BATCH_DIR, batch_time_of, read_staged, table_dir
+
+    pin_utc(spark)
+    spec = SPECS[table]
+    staged = (read_staged(spark, table_dir(staging_root, table), spec.staging_schema,
+                          with_batch=True)
+              .withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR))
+    return current(to_bronze(staged, spec), spec)
