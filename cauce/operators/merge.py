@@ -55,7 +55,7 @@ def keys_present(keys: Sequence[str]) -> Column:
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], *,
            change_column: str | None = None, evolve: bool = True,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-           source_is_unique: bool = False) -> DataFrame:
+           source_is_unique: bool = False, order_column: str | None = None) -> DataFrame:
     """Merge ``source`` onto ``target`` by ``keys``.
 
     * A key in both takes every source value, NULLs included (never ``coalesce``).
@@ -65,6 +65,9 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], *,
       exactly the target's columns.
     * NULL keys never match, so such a row is inserted again on every run.
     * ``change_column`` adds ``inserted`` / ``updated`` / ``kept`` per row.
+    * With ``order_column`` (a column of both sides, such as the extract time), a source
+      row replaces a matched row only when it is not older, so extracts applied out of
+      order still leave each key's newest version; an older source row counts as kept.
 
     Plan: a small source (its row count is checked) is broadcast as a key set, so the
     large target is only scanned and filtered map-side, never shuffled. A large source
@@ -89,13 +92,21 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], *,
     t_types = dict(target.dtypes)
 
     if fits_broadcast(src, max_broadcast_rows):
-        return _upsert_small_source(target, src, keys, out_cols, t_only, s_types,
-                                    t_types, change_column)
-    return _upsert_full_join(target, src, keys, out_cols, t_cols, s_cols, change_column)
+        return _upsert_small_source(target, src, keys, out_cols, t_cols, s_types,
+                                    t_types, change_column, order_column)
+    return _upsert_full_join(target, src, keys, out_cols, t_cols, s_cols, change_column,
+                             order_column)
 
 
-def _upsert_small_source(target, src, keys, out_cols, t_only, s_types, t_types,
-                         change_column):
+def _source_wins(in_s: Column, in_t: Column, s_order: Column | None,
+                 t_order: Column | None) -> Column:
+    if s_order is None:
+        return in_s
+    return in_s & (~in_t | t_order.isNull() | (s_order >= t_order))
+
+
+def _upsert_small_source(target, src, keys, out_cols, t_cols, s_types, t_types,
+                         change_column, order_column):
     src_keys = F.broadcast(src.select(*keys).filter(keys_present(keys)))
     kept = target.join(src_keys, keys, "left_anti")
     kept = kept.withColumns({c: F.lit(None).cast(s_types[c])
@@ -104,43 +115,55 @@ def _upsert_small_source(target, src, keys, out_cols, t_only, s_types, t_types,
         kept = kept.withColumn(change_column, F.lit(KEPT))
     # Target rows the source touches: at most one per source key, found by a broadcast
     # semi-join, so only these few rows meet the source.
-    hit = (target.join(src_keys, keys, "left_semi")
-           .select(*keys, *t_only).withColumn("_matched", F.lit(True)))
-    touched = src.join(hit, keys, "left")
-    touched = touched.withColumns({c: F.col(c).cast(t_types[c]) for c in t_only})
-    if change_column:
-        touched = touched.withColumn(
-            change_column,
-            F.when(F.col("_matched"), F.lit(UPDATED)).otherwise(F.lit(INSERTED)))
-    touched = touched.drop("_matched")
+    hit = target.join(src_keys, keys, "left_semi")
+    s = src.select(*[F.col(c).alias("_s_" + c) for c in src.columns]).withColumn(
+        "_in_s", F.lit(True))
+    t = hit.select(*[F.col(c).alias("_t_" + c) for c in t_cols]).withColumn(
+        "_in_t", F.lit(True))
+    cond = None
+    for k in keys:
+        e = F.col("_s_" + k) == F.col("_t_" + k)
+        cond = e if cond is None else cond & e
+    touched = s.join(t, cond, "left")
     cols = out_cols + ([change_column] if change_column else [])
+    touched = touched.select(*_merged_columns(out_cols, t_cols, list(src.columns),
+                                              change_column, order_column))
     return kept.select(*cols).unionByName(touched.select(*cols))
 
 
-def _upsert_full_join(target, src, keys, out_cols, t_cols, s_cols, change_column):
-    t = target.select(*[F.col(c).alias("_t_" + c) for c in t_cols])
-    s = src.select(*[F.col(c).alias("_s_" + c) for c in s_cols])
-    cond = None
-    for k in keys:
-        c = F.col("_t_" + k) == F.col("_s_" + k)
-        cond = c if cond is None else cond & c
-    joined = t.withColumn("_in_t", F.lit(True)).join(
-        s.withColumn("_in_s", F.lit(True)), cond, "full")
+def _merged_columns(out_cols, t_cols, s_cols, change_column, order_column):
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    s_order = F.col("_s_" + order_column) if order_column else None
+    t_order = F.col("_t_" + order_column) if order_column else None
+    wins = _source_wins(in_s, in_t, s_order, t_order)
     exprs = []
     for c in out_cols:
         if c in s_cols and c in t_cols:
-            e = F.when(in_s, F.col("_s_" + c)).otherwise(F.col("_t_" + c))
+            e = F.when(wins, F.col("_s_" + c)).otherwise(F.col("_t_" + c))
         elif c in s_cols:
-            e = F.col("_s_" + c)
+            e = F.when(wins, F.col("_s_" + c))
         else:
             e = F.col("_t_" + c)
         exprs.append(e.alias(c))
     if change_column:
-        exprs.append(F.when(in_s & in_t, F.lit(UPDATED))
-                     .when(in_s, F.lit(INSERTED)).otherwise(F.lit(KEPT)).alias(change_column))
-    return joined.select(*exprs)
+        exprs.append(F.when(wins & in_t, F.lit(UPDATED))
+                     .when(wins, F.lit(INSERTED)).otherwise(F.lit(KEPT)).alias(change_column))
+    return exprs
+
+
+def _upsert_full_join(target, src, keys, out_cols, t_cols, s_cols, change_column,
+                      order_column):
+    t = target.select(*[F.col(c).alias("_t_" + c) for c in t_cols])
+    s = src.select(*[F.col(c).alias("_s_" + c) for c in s_cols])
+    cond = None
+    for k in keys:
+        c = F.col("_t_" + k) == F.col("_s_" + k)
+        cond = c if cond is None else cond & c
+    joined = t.withColumn("_in_t", F.lit(True)).join(
+        s.withColumn("_in_s", F.lit(True)), cond, "full")
+    return joined.select(*_merged_columns(out_cols, t_cols, s_cols, change_column,
+                                          order_column))
 
 
 def replace_groups(target: DataFrame | None, source: DataFrame, keys: Sequence[str], *,

@@ -34,12 +34,14 @@ def status_matches(column: str, value: str, clean: str | None = None) -> Column:
     """The status predicate of a silver rule.
 
     ``clean=None`` compares the raw value exactly (``"ACTIVO\\r"`` fails);
-    ``clean="compare"`` deletes CR and LF for the comparison only. NULL never passes.
+    ``clean="compare"`` deletes CR and LF for the comparison only. A NULL status gives
+    NULL, which a filter drops; the predicate is left bare so Spark can push it into the
+    scan where the comparison allows.
     """
     c = F.col(column)
     if clean in ("compare", "rewrite"):
         c = strip_line_breaks(c)
-    return F.coalesce(c == F.lit(value), F.lit(False))
+    return c == F.lit(value)
 
 
 def keep_status(df: DataFrame, column: str, value: str, clean: str | None = None) -> DataFrame:

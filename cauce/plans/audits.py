@@ -72,7 +72,7 @@ def status_profile(layers: Layers) -> DataFrame:
     for table in STATUS_TABLES:
         spec = SPECS[table]
         rule = (F.lit(None).cast("boolean") if spec.status_rule is None
-                else spec.status_rule())
+                else F.coalesce(spec.status_rule(), F.lit(False)))
         parts.append(layers.bronze(table).groupBy("estatus")
                      .agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(table).alias("table_name"), "estatus", "row_count",
@@ -158,7 +158,7 @@ def region_mismatch_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_prospects(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     """Silver prospects whose current bronze row fails the silver rule: they stay in
     silver because rows are never deleted, and would vanish in a rebuild."""
-    rule = SPECS["prospectos"].silver_rule()
+    rule = F.coalesce(SPECS["prospectos"].silver_rule(), F.lit(False))
     current = bronze.select("id_prospecto", F.col("estatus").alias("current_estatus"),
                             F.col("updated_at").alias("current_updated_at"),
                             rule.alias("_passes"))

@@ -36,6 +36,7 @@ class TableSpec:
     silver_columns: tuple[str, ...] = ()
     silver_derive: Callable[[DataFrame], DataFrame] | None = None
     status_rule: Callable[[], Column] | None = None
+    # Rules are bare predicates: NULL where an input is NULL, which a filter drops.
 
     @property
     def key(self) -> str:
@@ -53,13 +54,13 @@ class TableSpec:
 
 
 def _after_cutoff(column: str) -> Callable[[], Column]:
-    return lambda: F.coalesce(F.col(column) > cutoff_instant(CUTOFF), F.lit(False))
+    return lambda: F.col(column) > cutoff_instant(CUTOFF)
 
 
 def _prospect_rule() -> Column:
     # The update time is compared as text, so "2024-01-01 00:00:00.0" and "N/D" pass.
-    return status_matches("estatus", "ACTIVO", clean="compare") & F.coalesce(
-        F.col("updated_at") > F.lit(CUTOFF), F.lit(False))
+    return status_matches("estatus", "ACTIVO", clean="compare") & (
+        F.col("updated_at") > F.lit(CUTOFF))
 
 
 def _prospect_names(df: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ class LayerStore:
 
     def upsert(self, df: DataFrame, layer: str, table: str, keys: Sequence[str],
                run_id: int = 0, *, partition_by: Sequence[str] = (),
-               change_column: str | None = None, source_is_unique: bool = False) -> DataFrame:
+               change_column: str | None = None, source_is_unique: bool = False,
+               order_column: str | None = None) -> DataFrame:
         """Write ``df`` onto the table: as it is when no earlier run exists (a first load
         keeps every row), else merged by ``keys`` onto the newest earlier run."""
         target = self.read(layer, table, before_run=run_id)
@@ -92,5 +93,5 @@ class LayerStore:
                 merged = merged.withColumn(change_column, F.lit("inserted"))
         else:
             merged = upsert(target, df, keys, change_column=change_column,
-                            source_is_unique=source_is_unique)
+                            source_is_unique=source_is_unique, order_column=order_column)
         return self.write(merged, layer, table, run_id, partition_by)

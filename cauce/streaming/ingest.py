@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cauce.plans.pipeline import current, to_bronze
+from cauce.operators.versions import latest_per_key
+from cauce.plans.pipeline import to_bronze
 from cauce.plans.specs import SPECS
 from cauce.session import pin_utc
 from cauce.sources.extracts import BATCH
@@ -38,17 +39,28 @@ def staged_stream(spark: SparkSession, staging_root: str, table: str,
 
 def bronze_upsert(store: LayerStore, table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: type the micro-batch, keep per key the row of its
-    greatest batch time, and upsert that onto the stored bronze table."""
+    greatest batch time, and upsert that onto the stored bronze table.
+
+    A file stream does not promise to deliver extracts in time order, so the stored
+    table keeps ``batch_time`` and a row only replaces a stored row that is not newer.
+    ``read_bronze`` drops the column again.
+    """
     spec = SPECS[table]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = current(to_bronze(batch, spec), spec)
+        rows = latest_per_key(to_bronze(batch, spec), [spec.key], BATCH)
         store.upsert(rows, "bronze", table, [spec.key], run_id=epoch_id + 1,
-                     source_is_unique=True)
+                     source_is_unique=True, order_column=BATCH)
 
     return apply
 
 
+def read_bronze(store: LayerStore, table: str) -> DataFrame | None:
+    """The streamed bronze table with the declared bronze columns."""
+    stored = store.read("bronze", table)
+    return None if stored is None else stored.drop(BATCH)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   checkpoint: str) -> None:
     """Process every file available now, in micro-batches, then stop."""

@@ -24,7 +24,7 @@ from cauce.plans.specs import SPECS
 from cauce.session import new_work_dir, pin_utc
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
-from cauce.streaming.ingest import bronze_upsert, run_available, staged_stream
+from cauce.streaming.ingest import bronze_upsert, read_bronze, run_available, staged_stream
 from cauce.streaming.waves import in_waves
 
 FILES_PER_TRIGGER = 64
@@ -46,7 +46,7 @@ def _stream_job(spark: SparkSession, tables_dir: str, table: str, purpose: str,
 def stream_ingest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     store = _stream_job(spark, tables_dir, table, f"stream-{table}",
                         lambda s: bronze_upsert(s, table))
-    return store.read("bronze", table)
+    return read_bronze(store, table)
 
 
 def stream_ingest_ventas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,8 +51,10 @@ def test_status_rules(spark):
     df = spark.createDataFrame([(v,) for v in values], "estatus string")
     raw = [r[0] for r in df.select(status_matches("estatus", "ACTIVO")).collect()]
     clean = [r[0] for r in df.select(status_matches("estatus", "ACTIVO", "compare")).collect()]
-    assert raw == [True, False, False, False, False, False]
-    assert clean == [True, True, True, False, False, False]
+    assert raw == [True, False, False, False, False, None]
+    assert clean == [True, True, True, False, False, None]
+    kept = [r[0] for r in df.filter(status_matches("estatus", "ACTIVO", "compare")).collect()]
+    assert kept == ["ACTIVO", "ACTIVO\r", "ACT\nIVO"]
     stripped = [r[0] for r in df.select(strip_line_breaks("estatus")).collect()]
     assert stripped[:4] == ["ACTIVO", "ACTIVO", "ACTIVO", "ACTIVO "]
 

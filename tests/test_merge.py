@@ -65,3 +65,14 @@ def test_upsert_matches_brute_force(spark, target, source, broadcast_rows):
     assert _rows(out) == _brute_merge(target, source)
     again = upsert(out, s, ["k"], max_broadcast_rows=broadcast_rows)
     assert _rows(again) == _rows(out)
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_older_source_rows_do_not_replace_newer(spark, broadcast_rows):
+    target = spark.createDataFrame([(1, "new", 5), (2, "old", 1)], "k int, v string, t int")
+    source = spark.createDataFrame([(1, "stale", 3), (2, "fresh", 4), (3, "added", 2)],
+                                   "k int, v string, t int")
+    out = upsert(target, source, ["k"], order_column="t", change_column="change",
+                 max_broadcast_rows=broadcast_rows)
+    assert _rows(out) == [(1, "new", 5, "kept"), (2, "fresh", 4, "updated"),
+                          (3, "added", 2, "inserted")]
