@@ -75,20 +75,24 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+           lookup_rows: int | None = None) -> DataFrame:
     """Left outer equi-join on one same-named column, adding ``columns`` from ``lookup``.
 
     The key appears once; NULL keys never match and unmatched rows keep NULL attributes.
     A lookup that is not unique on ``on`` fans rows out, one per match.
 
     A lookup whose row count is checked to be small is broadcast, so ``df`` is not
-    shuffled. Otherwise both sides are shuffled on the key, and rows whose key is NULL
+    shuffled. ``lookup_rows``, a known upper bound of the lookup's rows (such as the
+    count recorded when it was stored), replaces the counting job. Otherwise both sides are shuffled on the key, and rows whose key is NULL
     are kept out of the join: they cannot match, and would otherwise all land in the
     single partition that NULL hashes to.
     """
     columns = list(columns)
     look = lookup.select(on, *columns).filter(F.col(on).isNotNull())
-    if fits_broadcast(look, max_broadcast_rows):
+    small = (lookup_rows <= max_broadcast_rows if lookup_rows is not None
+             else fits_broadcast(look, max_broadcast_rows))
+    if small:
         return df.join(F.broadcast(look), on, "left")
     types = dict(look.dtypes)
     matched = df.filter(F.col(on).isNotNull()).join(look, on, "left")

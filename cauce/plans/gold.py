@@ -37,8 +37,11 @@ def activations(sales: DataFrame) -> DataFrame:
     return first_event(sales, "id_distribuidor", "fechaVenta", "FechaActivacion")
 
 
-def report_rows(silver: Callable[[str], DataFrame]) -> DataFrame:
-    """Build the report from the silver tables (``silver(name)`` returns one).
+def report_rows(silver: Callable[[str], DataFrame],
+                rows: Callable[[str], int | None] = lambda table: None) -> DataFrame:
+    """Build the report from the silver tables (``silver(name)`` returns one;
+    ``rows(name)``, when known, its recorded row count, which bounds a lookup's size
+    without counting it again).
 
     All joins are left outer on one column; NULL keys never match. The lookups
     (branch, zone, region, origin, profile) are broadcast when their checked size
@@ -52,17 +55,22 @@ def report_rows(silver: Callable[[str], DataFrame]) -> DataFrame:
     joined row by row and a distributor with a large share of the sales costs nothing
     extra.
     """
+    def lookup(df, table, on, columns):
+        return enrich(df, silver(table), on, columns, lookup_rows=rows(table))
+
     df = silver("prospectos")
-    df = enrich(df, silver("sucursales"), "id_sucursal", ["descripcionSucursal", "id_zona"])
-    df = enrich(df, silver("zonas"), "id_zona", ["descripcionZona", "id_region"])
-    df = enrich(df, silver("regiones"), "id_region", ["descripcionRegion"])
-    df = enrich(df, silver("referidos_origenes"), "id_origen", ["descripcionOrigen"])
-    df = enrich(df, silver("distribuidores_perfiles"), "id_perfil", ["descripcionPerfil"])
-    df = enrich(df, silver("referidos_asignaciones"), "id_referido", ["fechaAsignacion"])
+    df = lookup(df, "sucursales", "id_sucursal", ["descripcionSucursal", "id_zona"])
+    df = lookup(df, "zonas", "id_zona", ["descripcionZona", "id_region"])
+    df = lookup(df, "regiones", "id_region", ["descripcionRegion"])
+    df = lookup(df, "referidos_origenes", "id_origen", ["descripcionOrigen"])
+    df = lookup(df, "distribuidores_perfiles", "id_perfil", ["descripcionPerfil"])
+    df = lookup(df, "referidos_asignaciones", "id_referido", ["fechaAsignacion"])
     distributors = enrich(silver("distribuidores").select("id_distribuidor", "id_prospecto"),
                           activations(silver("ventas")), "id_distribuidor",
                           ["FechaActivacion"])
-    df = enrich(df, distributors, "id_prospecto", ["id_distribuidor", "FechaActivacion"])
+    # One activation per distributor, so this lookup has at most one row per distributor.
+    df = enrich(df, distributors, "id_prospecto", ["id_distribuidor", "FechaActivacion"],
+                lookup_rows=rows("distribuidores"))
     return rename(df, GOLD_COLUMNS)
 
 
@@ -71,7 +79,7 @@ def prospect_activations(spark: SparkSession, tables_dir: str) -> DataFrame:
     every extract under ``tables_dir``. Returns the stored report."""
     from cauce.plans.layer_jobs import silver_store
     layers, store = silver_store(spark, tables_dir, "gold", GOLD_INPUTS)
-    gold = report_rows(lambda t: store.read("silver", t))
+    gold = report_rows(lambda t: store.read("silver", t), lambda t: store.rows("silver", t))
     return store.upsert(gold, "gold", GOLD_TABLE, [GOLD_KEY])
 
 

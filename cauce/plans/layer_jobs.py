@@ -31,13 +31,13 @@ def load_silver(layers: Layers, store: LayerStore, table: str, run_id: int = 0)
 
 def bronze_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, f"bronze-{table}"))
+    store = LayerStore(spark, new_work_dir(spark, f"bronze-{table}"), fresh=True)
     return load_bronze(layers, store, table)
 
 
 def silver_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, f"silver-{table}"))
+    store = LayerStore(spark, new_work_dir(spark, f"silver-{table}"), fresh=True)
     return load_silver(layers, store, table)
 
 
@@ -45,7 +45,7 @@ def silver_store(spark: SparkSession, tables_dir: str, purpose: str,
                  tables: tuple[str, ...] = TABLES) -> tuple[Layers, LayerStore]:
     """Store the silver tables of ``tables`` in a fresh folder; return both handles."""
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, purpose))
+    store = LayerStore(spark, new_work_dir(spark, purpose), fresh=True)
     run_concurrently([lambda t=t: load_silver(layers, store, t) for t in tables])
     return layers, store
 

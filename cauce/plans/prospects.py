@@ -91,7 +91,7 @@ def history(staged: DataFrame) -> DataFrame:
 def prospect_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full version history of every prospect across extracts, written as a table."""
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, "prospect-history"))
+    store = LayerStore(spark, new_work_dir(spark, "prospect-history"), fresh=True)
     return store.write(history(layers.read_extracts("prospectos")), "history", "prospectos")
 
 
@@ -144,6 +144,6 @@ def activation_propensity_model(spark: SparkSession, tables_dir: str) -> DataFra
     layers = Layers(spark, tables_dir)
     frame = propensity_frame(layers.silver("prospectos"), layers.bronze("prospectos"),
                              layers.gold)
-    store = LayerStore(spark, new_work_dir(spark, "propensity"))
+    store = LayerStore(spark, new_work_dir(spark, "propensity"), fresh=True)
     frame = store.write(frame, "work", "propensity_frame")
     return score(fit_propensity(frame), frame)

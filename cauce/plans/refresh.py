@@ -37,11 +37,12 @@ from cauce.sources.staging import (
 class Refresh:
     """One deployment of the chain: a staging root and a layer store."""
 
-    def __init__(self, spark: SparkSession, work_root: str):
+    def __init__(self, spark: SparkSession, work_root: str, fresh: bool = False):
+        """``fresh`` declares ``work_root`` a new, empty deployment."""
         pin_utc(spark)
         self.spark = spark
         self.staging_root = f"{work_root}/staging"
-        self.store = LayerStore(spark, f"{work_root}/layers")
+        self.store = LayerStore(spark, f"{work_root}/layers", fresh=fresh)
 
     def stage(self, extracts: Callable[[str], DataFrame], batch_times: Sequence[dt.datetime]) -> None:
         lo, hi = min(batch_times), max(batch_times)
@@ -78,7 +79,8 @@ class Refresh:
                                  source_is_unique=True)
 
     def gold(self, run_id: int) -> DataFrame:
-        report = report_rows(lambda t: self.store.read("silver", t, before_run=run_id + 1))
+        report = report_rows(lambda t: self.store.read("silver", t, before_run=run_id + 1),
+                             lambda t: self.store.rows("silver", t, before_run=run_id + 1))
         previous = self.store.read("gold", GOLD_TABLE, before_run=run_id)
         return self.store.write(replace_groups(previous, report, [GOLD_KEY]), "gold",
                                 GOLD_TABLE, run_id)
@@ -97,7 +99,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial full load, then all later extracts as one catch-up run on top of it.
     Returns the gold table after the last run."""
     layers = Layers(spark, tables_dir)
-    refresh = Refresh(spark, new_work_dir(spark, "refresh"))
+    refresh = Refresh(spark, new_work_dir(spark, "refresh"), fresh=True)
     # One row per extract across the ten tables: the calendar of batch times.
     calendar = layers.read_extracts("prospectos").select(BATCH)
     for t in TABLES:

@@ -225,7 +225,7 @@ def ventas_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table and failing rows, with all bronze columns and their reason, to a quarantine
     table. Returns one row per current sale: id_venta, reason, precio."""
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, "ventas-validated"))
+    store = LayerStore(spark, new_work_dir(spark, "ventas-validated"), fresh=True)
     checked = store.write(validate_sales(layers.bronze("ventas")), "work", "ventas_checked")
     store.write(checked.filter(F.col("reason").isNull()).drop("reason"), "silver",
                 "ventas_validadas")
@@ -239,7 +239,7 @@ def partitioned_layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition), so reads filtering on the month prune partitions. Returns the rows per
     partition written, counted from the stored table."""
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, "ventas-by-month"))
+    store = LayerStore(spark, new_work_dir(spark, "ventas-by-month"), fresh=True)
     bronze = layers.bronze("ventas").withColumn("sale_month", month_utc("fechaVenta"))
     stored = store.write(bronze, "bronze", "ventas", partition_by=["sale_month"])
     return stored.groupBy("sale_month").agg(F.count(F.lit(1)).alias("row_count"))

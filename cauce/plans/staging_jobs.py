@@ -132,5 +132,5 @@ def merge_latest_extract(spark: SparkSession, layers: Layers, store: LayerStore,
 def upsert_latest_batch_ventas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest sales extract onto the bronze state of all earlier extracts."""
     layers = Layers(spark, tables_dir)
-    store = LayerStore(spark, new_work_dir(spark, "upsert-ventas"))
+    store = LayerStore(spark, new_work_dir(spark, "upsert-ventas"), fresh=True)
     return merge_latest_extract(spark, layers, store, "ventas")

@@ -32,9 +32,20 @@ RUN_LOG_SCHEMA = StructType([
 
 
 class LayerStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Layer tables under ``root``.
+
+    ``fresh=True`` declares the root new and empty (a folder made for this run), so the
+    store never has to look for logs that cannot exist. Runs written through this store
+    are remembered in-process; as there is one writer per table, the log on storage and
+    this memory agree, and the log stays the record for other readers.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
+        self._written: dict[tuple[str, str], dict[int, str]] = {}
+        self._counts: dict[str, int] = {}
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -52,6 +63,11 @@ class LayerStore:
             raise
 
     def current_path(self, layer: str, table: str, before_run: int | None = None) -> str | None:
+        """Folder of the newest run, older than ``before_run`` when given."""
+        if self.fresh:
+            known = {r: p for r, p in self._written.get((layer, table), {}).items()
+                     if before_run is None or r < before_run}
+            return known[max(known)] if known else None
         runs = self.runs(layer, table)
         if runs is None:
             return None
@@ -60,6 +76,16 @@ class LayerStore:
         row = runs.agg(F.max_by("write_path", "run_id").alias("p")).first()
         return None if row is None else row["p"]
 
+    def rows(self, layer: str, table: str, before_run: int | None = None) -> int | None:
+        """Row count of the table's newest run. Parquet answers a count from its file
+        footers, and a run never changes once written, so each is counted once."""
+        path = self.current_path(layer, table, before_run)
+        if path is None:
+            return None
+        if path not in self._counts:
+            self._counts[path] = self.spark.read.parquet(path).count()
+        return self._counts[path]
+
     def read(self, layer: str, table: str, before_run: int | None = None) -> DataFrame | None:
         """The table as of its newest run (older than ``before_run`` when given)."""
         path = self.current_path(layer, table, before_run)
@@ -77,6 +103,7 @@ class LayerStore:
          .withColumn("write_time", F.current_timestamp().cast("string"))
          .coalesce(1).write.mode("append").option("header", True)
          .csv(self.log_dir(layer, table)))
+        self._written.setdefault((layer, table), {})[int(run_id)] = path
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 

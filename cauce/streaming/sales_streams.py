@@ -35,7 +35,7 @@ def _stream_job(spark: SparkSession, tables_dir: str, table: str, purpose: str,
     pin_utc(spark)
     layers = Layers(spark, tables_dir)
     work = new_work_dir(spark, purpose)
-    staging, store = f"{work}/staging", LayerStore(spark, f"{work}/tables")
+    staging, store = f"{work}/staging", LayerStore(spark, f"{work}/tables", fresh=True)
     handler = handler_for(store)
     in_waves(spark, layers, staging, table, lambda: run_available(
         staged_stream(spark, staging, table, FILES_PER_TRIGGER), handler,
