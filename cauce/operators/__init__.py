@@ -13,11 +13,12 @@ from cauce.operators.transforms import (
     project,
     rename,
     status_matches,
+    where,
 )
 from cauce.operators.versions import latest_per_key, version_starts
 
 __all__ = [
     "after", "after_text", "collapse_copies", "derive", "enrich", "fill_nulls",
     "first_event", "fits_broadcast", "keep_status", "latest_per_key", "project", "rename",
-    "status_matches", "upsert", "version_starts",
+    "status_matches", "upsert", "version_starts", "where",
 ]

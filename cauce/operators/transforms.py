@@ -65,6 +65,13 @@ def after_text(df: DataFrame, column: str, cutoff: str = CUTOFF) -> DataFrame:
     return df.filter(F.col(column) > F.lit(cutoff))
 
 
+def where(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Keep rows passing every predicate (chained filters are ANDed)."""
+    for p in predicates:
+        df = df.filter(p)
+    return df
+
+
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.fillna(dict(defaults))
 

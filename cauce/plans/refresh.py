@@ -24,14 +24,7 @@ from cauce.plans.specs import SPECS, TABLES
 from cauce.session import new_work_dir, pin_utc
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
-from cauce.sources.staging import (
-    BATCH_DIR,
-    batch_label,
-    batch_time_of,
-    read_staged,
-    stage_batches,
-    table_dir,
-)
+from cauce.sources.staging import BATCH_DIR, batch_time_of, read_batches, read_log, stage_batches
 
 
 class Refresh:
@@ -58,13 +51,15 @@ class Refresh:
         """The run's staged extracts of ``table``, read from their Avro folders only
         (the folder label is the partition column, so other batches are pruned)."""
         spec = SPECS[table]
-        labels = self.spark.createDataFrame([(t,) for t in batch_times], "t TIMESTAMP") \
-            .select(batch_label(F.col("t")).alias(BATCH_DIR))
-        wanted = [r[0] for r in labels.collect()]
-        staged = read_staged(self.spark, table_dir(self.staging_root, table),
-                             spec.staging_schema, with_batch=True)
-        return (staged.filter(F.col(BATCH_DIR).isin(wanted))
-                .withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR))
+        staged_labels = {r.write_path.rsplit("=", 1)[1] for r in
+                         read_log(self.spark, self.staging_root, table).collect()
+                         if r.write_time in set(batch_times)}
+        if not staged_labels:
+            return self.spark.createDataFrame([], spec.staging_schema).withColumn(
+                BATCH, F.lit(None).cast("timestamp"))
+        staged = read_batches(self.spark, self.staging_root, table, sorted(staged_labels),
+                              spec.staging_schema)
+        return staged.withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR)
 
     def bronze(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> DataFrame:
         spec = SPECS[table]

@@ -58,13 +58,12 @@ def stage_batches(extracts: DataFrame, root: str, table: str, schema: StructType
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_DIR).format(AVRO).save(tdir))
-    spark = extracts.sparkSession
-    written = (read_staged(spark, tdir, schema, with_batch=True)
-               .select(BATCH_DIR).distinct())
-    log_rows = written.select(
-        F.concat(F.lit(f"{tdir}/{BATCH_DIR}="), F.col(BATCH_DIR)).alias("write_path"),
-        batch_time_of(F.col(BATCH_DIR)).alias("write_time"))
-    log_rows.write.mode("append").option("header", True).csv(log_dir(root, table))
+    # One log row per extract just written: taken from the extracts themselves, so the
+    # cost follows the new data, not the staging history.
+    log_rows = (extracts.select(BATCH).distinct().select(
+        F.concat(F.lit(f"{tdir}/{BATCH_DIR}="), batch_label(F.col(BATCH))).alias("write_path"),
+        F.col(BATCH).alias("write_time")))
+    log_rows.coalesce(1).write.mode("append").option("header", True).csv(log_dir(root, table))
     return log_rows
 
 
@@ -85,6 +84,17 @@ def read_staged(spark: SparkSession, tdir: str, schema: StructType,
             .option("basePath", tdir).load(tdir))
 
 
+def read_batches(spark: SparkSession, root: str, table: str, labels: list[str],
+                 schema: StructType) -> DataFrame:
+    """The named batch folders of a table, with the folder label as column ``batch``.
+    Only those folders are listed and read."""
+    tdir = table_dir(root, table)
+    fields = list(schema.fields) + [StructField(BATCH_DIR, StringType(), True)]
+    paths = [f"{tdir}/{BATCH_DIR}={label}" for label in labels]
+    return (spark.read.format(AVRO).schema(StructType(fields))
+            .option("basePath", tdir).load(paths))
+
+
 def read_log(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("header", True).csv(log_dir(root, table))
 
