@@ -81,6 +81,9 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+NULL_KEY_SPREAD = 64
+
+
 def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
            lookup_rows: int | None = None) -> DataFrame:
@@ -91,9 +94,13 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
 
     A lookup whose row count is checked to be small is broadcast, so ``df`` is not
     shuffled. ``lookup_rows``, a known upper bound of the lookup's rows (such as the
-    count recorded when it was stored), replaces the counting job. Otherwise both sides are shuffled on the key, and rows whose key is NULL
-    are kept out of the join: they cannot match, and would otherwise all land in the
-    single partition that NULL hashes to.
+    count recorded when it was stored), replaces the counting job.
+
+    Otherwise both sides are shuffled on the key. Rows whose key is NULL cannot match,
+    but would all hash to one partition; they are spread instead over
+    ``NULL_KEY_SPREAD`` partitions by a salt taken from a hash of the row, which the
+    lookup side (salt 0) never carries. The salt is deterministic, so a recomputed task
+    routes every row the same way, and the plan stays a single join.
     """
     columns = list(columns)
     look = lookup.select(on, *columns).filter(F.col(on).isNotNull())
@@ -101,11 +108,15 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
              else fits_broadcast(look, max_broadcast_rows))
     if small:
         return df.join(F.broadcast(look), on, "left")
-    types = dict(look.dtypes)
-    matched = df.filter(F.col(on).isNotNull()).join(look, on, "left")
-    unmatched = df.filter(F.col(on).isNull()).withColumns(
-        {c: F.lit(None).cast(types[c]) for c in columns})
-    return matched.unionByName(unmatched)
+    key_type = dict(look.dtypes)[on]
+    salt = F.when(F.col(on).isNull(), 1 + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                                                 F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    left = df.withColumns({"_join_key": F.coalesce(F.col(on), F.lit(0).cast(key_type)),
+                           "_join_salt": salt})
+    right = look.select(F.col(on).alias("_join_key"), F.lit(0).cast("bigint").alias("_join_salt"),
+                        *columns)
+    return (left.join(right, ["_join_key", "_join_salt"], "left")
+            .select(*df.columns, *columns))
 
 
 def first_event(df: DataFrame, key: str, time: str, alias: str) -> DataFrame:
