@@ -1,0 +1,11 @@
+-- For the sales -> distributors link over current rows: references checked, references
+-- with no distributor, and distinct such values.
+WITH sales AS (
+  SELECT * FROM ventas
+  QUALIFY row_number() OVER (PARTITION BY id_venta ORDER BY batch_time DESC) = 1),
+dist AS (SELECT DISTINCT id_distribuidor FROM distribuidores)
+SELECT 'ventas' AS child_table, 'id_distribuidor' AS child_column, 'distribuidores' AS parent_table,
+       count(s.id_distribuidor) AS checked,
+       count(s.id_distribuidor) FILTER (WHERE d.id_distribuidor IS NULL) AS orphan_rows,
+       count(DISTINCT s.id_distribuidor) FILTER (WHERE d.id_distribuidor IS NULL) AS orphan_values
+FROM sales s LEFT JOIN dist d ON d.id_distribuidor = s.id_distribuidor

@@ -1,0 +1,23 @@
+-- Per table and extract: rows, copies, and keys inserted, updated or re-sent unchanged
+-- compared with the key's previous extract. Shown for ventas; the job covers all tables.
+WITH snaps AS (
+  SELECT id_venta, batch_time, created_at, fechaVenta, id_producto, precioProducto, cantidad,
+         id_distribuidor, fechaact_de_ref, id_cliente, estatus, count(*) AS n
+  FROM ventas GROUP BY ALL),
+ordered AS (
+  SELECT *,
+    lag(struct_pack(created_at, fechaVenta, id_producto, precioProducto, cantidad,
+                    id_distribuidor, fechaact_de_ref, id_cliente, estatus))
+      OVER (PARTITION BY id_venta ORDER BY batch_time) AS prev,
+    row_number() OVER (PARTITION BY id_venta ORDER BY batch_time) AS rn
+  FROM snaps)
+SELECT 'ventas' AS table_name, batch_time,
+       sum(n) AS row_count, sum(n - 1) AS copy_rows,
+       count(*) FILTER (WHERE rn = 1) AS inserted,
+       count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM struct_pack(
+         created_at, fechaVenta, id_producto, precioProducto, cantidad, id_distribuidor,
+         fechaact_de_ref, id_cliente, estatus)) AS updated,
+       count(*) FILTER (WHERE rn > 1 AND prev IS NOT DISTINCT FROM struct_pack(
+         created_at, fechaVenta, id_producto, precioProducto, cantidad, id_distribuidor,
+         fechaact_de_ref, id_cliente, estatus)) AS unchanged
+FROM ordered GROUP BY batch_time

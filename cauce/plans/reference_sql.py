@@ -12,8 +12,23 @@ STATEMENTS = {
     "prospect_activations": "prospect_activation_report.sql",
     "distributor_activation_dates": "distributor_first_sales.sql",
     "sales_status_breakdown": "sales_by_month_and_status.sql",
+    "late_arriving_sales": "late_sales.sql",
+    "affiliate_user_assignments": "affiliate_workload.sql",
+    "stale_silver_prospects": "stale_prospects.sql",
+    "top_distributors_by_sales": "top_distributors.sql",
+    "repeat_purchase_gaps": "purchase_gaps.sql",
+    "prospect_funnel": "funnel_stages.sql",
+}
+
+# Statements that state one table's (or one link's) rows of a job covering several;
+# the tests compare them with the matching rows of the job.
+PARTIAL = {
+    "batch_change_summary": ("extract_change_counts.sql", "table_name = 'ventas'"),
+    "orphan_foreign_keys": ("dangling_sale_distributors.sql",
+                            "child_table = 'ventas' AND child_column = 'id_distribuidor'"),
 }
 
 
 def statement(job: str) -> str:
-    return resources.files("cauce.plans").joinpath(STATEMENTS[job]).read_text(encoding="utf-8")
+    name = STATEMENTS[job] if job in STATEMENTS else PARTIAL[job][0]
+    return resources.files("cauce.plans").joinpath(name).read_text(encoding="utf-8")
