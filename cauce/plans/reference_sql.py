@@ -29,6 +29,58 @@ PARTIAL = {
 }
 
 
-def statement(job: str) -> str:
-    name = STATEMENTS[job] if job in STATEMENTS else PARTIAL[job][0]
+# Statements over a view computed by another statement: job -> (file, view, job whose
+# statement defines the view).
+OVER = {
+    "stream_ingest_ventas": (None, None, "bronze_ventas"),
+    "bronze_prospectos": ("current_prospects.sql", None, None),
+    "stream_ingest_prospectos": ("current_prospects.sql", None, None),
+    "stream_daily_sales_counts": ("daily_sales.sql", "current_sales", "bronze_ventas"),
+    "stream_first_sale_per_distributor": ("first_sale_over_all_rows.sql", None, None),
+    "distinct_products_per_distributor": ("distributor_variety.sql", "current_sales",
+                                          "bronze_ventas"),
+    "sales_by_distributor_month": ("distributor_monthly_revenue.sql", "current_sales",
+                                   "bronze_ventas"),
+    "silver_ventas": ("silver_sales.sql", None, None),
+    "sales_running_total": ("running_sales.sql", "current_sales_after_cutoff", "silver_ventas"),
+    "referral_assignment_fanout": ("fanned_out_referrals.sql", None, None),
+    "region_mismatch_branches": ("mismatched_branch_regions.sql", None, None),
+    "activation_rate_by_region": ("region_rates.sql", "gold", "prospect_activations"),
+    "activations_by_month": ("activation_months.sql", "gold", "prospect_activations"),
+    "days_to_activation": ("assignment_to_activation_days.sql", "gold", "prospect_activations"),
+    "origin_profile_matrix": ("origin_profile_totals.sql", "gold", "prospect_activations"),
+    "branch_prospect_counts": ("branch_counts.sql", "gold", "prospect_activations"),
+    "cohort_activation": ("capture_cohorts_counted.sql", "gold", "prospect_activations"),
+    "gold_duplicate_ids": ("repeated_report_ids.sql", "gold", "prospect_activations"),
+}
+
+
+def _read(name: str) -> str:
     return resources.files("cauce.plans").joinpath(name).read_text(encoding="utf-8")
+
+
+def _body(text: str) -> str:
+    """The statement without its leading comment lines."""
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
+
+def statement(job: str) -> str:
+    if job in STATEMENTS:
+        return _read(STATEMENTS[job])
+    if job in PARTIAL:
+        return _read(PARTIAL[job][0])
+    name, view, base = OVER[job]
+    if name is None:
+        return statement(base)
+    if view is None:
+        return _read(name)
+    outer = _body(_read(name)).lstrip()
+    head = f"WITH {view} AS (\n{_body(statement(base))}\n)"
+    if outer.upper().startswith("WITH "):
+        return f"{head},\n{outer[5:]}"
+    return f"{head}\n{outer}"
+
+
+def jobs() -> list[str]:
+    """Jobs whose whole result a statement states."""
+    return sorted(STATEMENTS) + sorted(OVER)
