@@ -55,6 +55,65 @@ OVER = {
 }
 
 
+# Silver row rules as SQL over the staged columns (timestamps already parsed), per table.
+CLEAN = "replace(replace(estatus, chr(13), ''), chr(10), '')"
+SILVER_RULES = {
+    "afiliacion_usuarios": "TRUE",
+    "distribuidores": f"{CLEAN} = 'activo'",
+    "distribuidores_perfiles": "estatus = 'ACTIVO'",
+    "prospectos": f"{CLEAN} = 'ACTIVO' AND updated_at > '2024-01-01 00:00:00'",
+    "referidos_origenes": "estatus = 'ACTIVO'",
+    "regiones": "TRUE",
+    "sucursales": f"{CLEAN} = 'ACTIVO'",
+    "zonas": f"{CLEAN} = 'ACTIVO'",
+    "ventas": "fechaVenta > TIMESTAMP '2024-01-01 00:00:00'",
+    "referidos_asignaciones": "fechaAsignacion > TIMESTAMP '2024-01-01 00:00:00'",
+}
+TIMESTAMP_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]') "
+    "THEN try_strptime(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S') "
+    "+ to_microseconds(CAST(substr({c}, 21, 1) AS BIGINT) * 100000) END")
+DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+
+def _typed_columns(table: str) -> list[str]:
+    from cauce.plans.specs import DATE, SPECS, TS
+    spec = SPECS[table]
+    out = []
+    for c in spec.columns:
+        kind = spec.parse.get(c)
+        if kind == TS:
+            out.append(TIMESTAMP_SQL.format(c=c) + f" AS {c}")
+        elif kind == DATE:
+            out.append(DATE_SQL.format(c=c) + f" AS {c}")
+        else:
+            out.append(c)
+    return out
+
+
+def bronze_statement(table: str) -> str:
+    """Per key, the row of its latest extract, with the declared date columns parsed."""
+    from cauce.plans.specs import SPECS
+    key = SPECS[table].key
+    return (f"SELECT {', '.join(_typed_columns(table))} FROM {table}\n"
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch_time DESC) = 1")
+
+
+def silver_statement(table: str) -> str:
+    """Per key, the latest version passing the table's rule, narrowed to its columns."""
+    from cauce.plans.specs import SPECS
+    spec = SPECS[table]
+    cols = [c for c in spec.silver_columns if c not in ("segundoNombre", "NombreCompleto")]
+    if table == "prospectos":
+        cols += ["coalesce(segundoNombre, '') AS segundoNombre",
+                 "concat_ws(' ', primerNombre, nullif(coalesce(segundoNombre, ''), ''), "
+                 "primerApellido, segundoApellido) AS NombreCompleto"]
+    typed = f"SELECT {', '.join(_typed_columns(table))}, batch_time FROM {table}"
+    return (f"SELECT {', '.join(cols)} FROM ({typed})\nWHERE {SILVER_RULES[table]}\n"
+            f"QUALIFY row_number() OVER (PARTITION BY {spec.key} ORDER BY batch_time DESC) = 1")
+
+
 def _read(name: str) -> str:
     return resources.files("cauce.plans").joinpath(name).read_text(encoding="utf-8")
 
@@ -65,6 +124,11 @@ def _body(text: str) -> str:
 
 
 def statement(job: str) -> str:
+    layer, _, table = job.partition("_")
+    if layer == "bronze" and job not in STATEMENTS and job not in OVER:
+        return bronze_statement(table)
+    if layer == "silver" and job not in STATEMENTS and job not in OVER:
+        return silver_statement(table)
     if job in STATEMENTS:
         return _read(STATEMENTS[job])
     if job in PARTIAL:
@@ -83,4 +147,5 @@ def statement(job: str) -> str:
 
 def jobs() -> list[str]:
     """Jobs whose whole result a statement states."""
-    return sorted(STATEMENTS) + sorted(OVER)
+    layered = [f"{layer}_{t}" for layer in ("bronze", "silver") for t in SILVER_RULES]
+    return sorted(set(STATEMENTS) | set(OVER) | set(layered))
