@@ -52,6 +52,16 @@ OVER = {
     "branch_prospect_counts": ("branch_counts.sql", "gold", "prospect_activations"),
     "cohort_activation": ("capture_cohorts_counted.sql", "gold", "prospect_activations"),
     "gold_duplicate_ids": ("repeated_report_ids.sql", "gold", "prospect_activations"),
+    "upsert_latest_batch_ventas": ("latest_extract_merge.sql", "current_sales", "bronze_ventas"),
+    "partitioned_layer_write": ("sales_month_partitions.sql", "current_sales", "bronze_ventas"),
+    "ventas_validated_ingest": ("sale_checks.sql", "current_sales", "bronze_ventas"),
+    "prospect_contact_validation": ("contact_checks.sql", "current_prospects",
+                                    "bronze_prospectos"),
+    "duplicate_prospect_identities": ("shared_curps.sql", "current_prospects",
+                                      "bronze_prospectos"),
+    "prospect_history_scd2": ("prospect_versions.sql", None, None),
+    "distributor_sales_rank_in_zone": ("zone_sales_ranks.sql", None, None),
+    "approx_top_products": ("heavy_products.sql", "current_sales", "bronze_ventas"),
 }
 
 
@@ -114,6 +124,96 @@ def silver_statement(table: str) -> str:
             f"QUALIFY row_number() OVER (PARTITION BY {spec.key} ORDER BY batch_time DESC) = 1")
 
 
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def parse_audit_statement() -> str:
+    """Per staged date column bronze parses: rows, NULL text, parsed, unparsable."""
+    from cauce.plans.specs import DATE, SPECS
+    parts = []
+    for table in ("distribuidores", "referidos_origenes", "sucursales", "ventas",
+                  "referidos_asignaciones"):
+        for c, kind in SPECS[table].parse.items():
+            parsed = (DATE_SQL if kind == DATE else TIMESTAMP_SQL).format(c=c)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS null_text, "
+                f"count({parsed}) AS parsed, "
+                f"count(*) - count(*) FILTER (WHERE {c} IS NULL) - count({parsed}) AS unparsed "
+                f"FROM {table}")
+    return _union(parts)
+
+
+STATUS_RULES = {
+    "afiliacion_usuarios": "NULL::BOOLEAN",
+    "distribuidores": f"coalesce({CLEAN} = 'activo', false)",
+    "distribuidores_perfiles": "coalesce(estatus = 'ACTIVO', false)",
+    "prospectos": f"coalesce({CLEAN} = 'ACTIVO', false)",
+    "referidos_origenes": "coalesce(estatus = 'ACTIVO', false)",
+    "regiones": "NULL::BOOLEAN",
+    "sucursales": f"coalesce({CLEAN} = 'ACTIVO', false)",
+    "zonas": f"coalesce({CLEAN} = 'ACTIVO', false)",
+    "ventas": "NULL::BOOLEAN",
+}
+
+
+def status_profile_statement() -> str:
+    """Current rows per raw status of each table with a status, and the rule's verdict."""
+    from cauce.plans.specs import SPECS
+    parts = []
+    for table, rule in STATUS_RULES.items():
+        key = SPECS[table].key
+        parts.append(
+            f"SELECT '{table}' AS table_name, estatus, count(*) AS row_count, "
+            f"{rule} AS passes_rule FROM (SELECT estatus FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch_time DESC) = 1) "
+            f"GROUP BY estatus")
+    return _union(parts)
+
+
+def copies_statement() -> str:
+    """Staged rows sent more than once within one extract, per table, key and extract."""
+    from cauce.plans.specs import SPECS, TABLES
+    parts = []
+    for table in TABLES:
+        cols = ", ".join(SPECS[table].columns + ["batch_time"])
+        parts.append(f"SELECT '{table}' AS table_name, {SPECS[table].key} AS key_value, "
+                     f"batch_time, count(*) - 1 AS copies FROM {table} GROUP BY {cols} "
+                     f"HAVING count(*) > 1")
+    return _union(parts)
+
+
+def staged_counts_statement() -> str:
+    from cauce.plans.specs import TABLES
+    return _union([f"SELECT '{t}' AS table_name, batch_time, count(*) AS row_count "
+                   f"FROM {t} GROUP BY batch_time" for t in TABLES])
+
+
+def latest_batch_statement() -> str:
+    from cauce.plans.specs import TABLES
+    return _union([f"SELECT '{t}' AS table_name, batch_time, count(*) AS row_count FROM {t} "
+                   f"WHERE batch_time = (SELECT max(batch_time) FROM {t}) GROUP BY batch_time"
+                   for t in TABLES])
+
+
+def seed_statement() -> str:
+    from cauce.plans.specs import LOOKUP_TABLES
+    return _union([f"SELECT '{t}' AS table_name, count(*) AS rows_written, "
+                   f"count(*) AS rows_read, count(*) AS rows_equal FROM {t}"
+                   for t in LOOKUP_TABLES])
+
+
+GENERATED = {
+    "timestamp_parse_audit": parse_audit_statement,
+    "status_value_profile": status_profile_statement,
+    "duplicate_staged_rows": copies_statement,
+    "stage_extract_batches": staged_counts_statement,
+    "latest_batch_per_table": latest_batch_statement,
+    "seed_csv_roundtrip": seed_statement,
+}
+
+
 def _read(name: str) -> str:
     return resources.files("cauce.plans").joinpath(name).read_text(encoding="utf-8")
 
@@ -129,6 +229,8 @@ def statement(job: str) -> str:
         return bronze_statement(table)
     if layer == "silver" and job not in STATEMENTS and job not in OVER:
         return silver_statement(table)
+    if job in GENERATED:
+        return GENERATED[job]()
     if job in STATEMENTS:
         return _read(STATEMENTS[job])
     if job in PARTIAL:
@@ -148,4 +250,4 @@ def statement(job: str) -> str:
 def jobs() -> list[str]:
     """Jobs whose whole result a statement states."""
     layered = [f"{layer}_{t}" for layer in ("bronze", "silver") for t in SILVER_RULES]
-    return sorted(set(STATEMENTS) | set(OVER) | set(layered))
+    return sorted(set(STATEMENTS) | set(OVER) | set(layered) | set(GENERATED))
