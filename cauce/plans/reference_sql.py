@@ -20,13 +20,9 @@ STATEMENTS = {
     "prospect_funnel": "funnel_stages.sql",
 }
 
-# Statements that state one table's (or one link's) rows of a job covering several;
-# the tests compare them with the matching rows of the job.
-PARTIAL = {
-    "batch_change_summary": ("extract_change_counts.sql", "table_name = 'ventas'"),
-    "orphan_foreign_keys": ("dangling_sale_distributors.sql",
-                            "child_table = 'ventas' AND child_column = 'id_distribuidor'"),
-}
+# Statements that state a part of a job's rows; the tests compare them with the
+# matching rows of the job.
+PARTIAL: dict[str, tuple[str, str]] = {}
 
 
 # Statements over a view computed by another statement: job -> (file, view, job whose
@@ -204,7 +200,48 @@ def seed_statement() -> str:
                    for t in LOOKUP_TABLES])
 
 
+def change_counts_statement() -> str:
+    """Per table and extract: rows, copies, and keys inserted, updated or unchanged."""
+    from cauce.plans.specs import SPECS, TABLES
+    parts = []
+    for t in TABLES:
+        key = SPECS[t].key
+        others = [c for c in SPECS[t].columns if c != key]
+        row = f"struct_pack({', '.join(others)})"
+        parts.append(
+            f"SELECT '{t}' AS table_name, batch_time, sum(n) AS row_count, sum(n - 1) AS copy_rows, "
+            f"count(*) FILTER (WHERE rn = 1) AS inserted, "
+            f"count(*) FILTER (WHERE rn > 1 AND prev IS DISTINCT FROM cur) AS updated, "
+            f"count(*) FILTER (WHERE rn > 1 AND prev IS NOT DISTINCT FROM cur) AS unchanged "
+            f"FROM (SELECT *, {row} AS cur, lag({row}) OVER w AS prev, row_number() OVER w AS rn "
+            f"FROM (SELECT {key}, batch_time, {', '.join(others)}, count(*) AS n FROM {t} GROUP BY ALL) "
+            f"WINDOW w AS (PARTITION BY {key} ORDER BY batch_time)) GROUP BY batch_time")
+    return _union(parts)
+
+
+def orphan_statement() -> str:
+    """For every link between the tables, over current rows: references, dangling ones
+    and distinct dangling values."""
+    from cauce.plans.audits import LINKS
+    from cauce.plans.specs import SPECS
+    parts = []
+    for child, column, parent, parent_column in LINKS:
+        ck, pk = SPECS[child].key, SPECS[parent].key
+        parts.append(
+            f"SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+            f"count(c.ref) AS checked, count(c.ref) FILTER (WHERE p.ref IS NULL) AS orphan_rows, "
+            f"count(DISTINCT c.ref) FILTER (WHERE p.ref IS NULL) AS orphan_values "
+            f"FROM (SELECT {column} AS ref FROM {child} QUALIFY row_number() OVER "
+            f"(PARTITION BY {ck} ORDER BY batch_time DESC) = 1) c "
+            f"LEFT JOIN (SELECT DISTINCT {parent_column} AS ref FROM (SELECT * FROM {parent} "
+            f"QUALIFY row_number() OVER (PARTITION BY {pk} ORDER BY batch_time DESC) = 1)) p "
+            f"ON p.ref = c.ref")
+    return _union(parts)
+
+
 GENERATED = {
+    "batch_change_summary": change_counts_statement,
+    "orphan_foreign_keys": orphan_statement,
     "timestamp_parse_audit": parse_audit_statement,
     "status_value_profile": status_profile_statement,
     "duplicate_staged_rows": copies_statement,
