@@ -58,6 +58,8 @@ OVER = {
     "prospect_history_scd2": ("prospect_versions.sql", None, None),
     "distributor_sales_rank_in_zone": ("zone_sales_ranks.sql", None, None),
     "approx_top_products": ("heavy_products.sql", "current_sales", "bronze_ventas"),
+    "referral_source_conversion": ("origin_rates.sql", "gold", "prospect_activations"),
+    "branch_monthly_sales": ("branch_month_sales.sql", None, None),
 }
 
 

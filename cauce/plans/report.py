@@ -208,3 +208,15 @@ def gold_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                          layers.silver("distribuidores"), layers.silver("prospectos"))
 
 
+
+
+def rate_by_origin(gold: DataFrame) -> DataFrame:
+    return (per_prospect(gold).groupBy("ORIGEN")
+            .agg(F.count(F.lit(1)).alias("prospects"), F.sum(_activated()).alias("activated"))
+            .withColumn("rate", (F.col("activated") / F.col("prospects")).cast("double")))
+
+
+def referral_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of report prospects that activated, per referral source (NULL its own
+    group), to compare acquisition channels."""
+    return rate_by_origin(Layers(spark, tables_dir).gold)

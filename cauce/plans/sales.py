@@ -243,3 +243,33 @@ def partitioned_layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = layers.bronze("ventas").withColumn("sale_month", month_utc("fechaVenta"))
     stored = store.write(bronze, "bronze", "ventas", partition_by=["sale_month"])
     return stored.groupBy("sale_month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def monthly_branch_sales(sales: DataFrame, distributors: DataFrame, prospects: DataFrame,
+                         branches: DataFrame) -> DataFrame:
+    """Silver sales per month and branch of the distributor's prospect.
+
+    Sales are first counted per (distributor, month), a partial aggregate, so the house
+    distributor is one row per month before it meets the distributor -> prospect ->
+    branch chain; the chain itself is one row per distributor.
+    """
+    per_distributor = (sales.filter(F.col("id_distribuidor").isNotNull())
+                       .groupBy("id_distribuidor", month_utc("fechaVenta").alias("sale_month"))
+                       .agg(F.count(F.lit(1)).alias("_n")))
+    chain = (distributors.select("id_distribuidor", "id_prospecto")
+             .join(prospects.select("id_prospecto", "id_sucursal"), "id_prospecto", "left")
+             .join(branches.select("id_sucursal", "descripcionSucursal"), "id_sucursal", "left")
+             .select("id_distribuidor", "id_sucursal", "descripcionSucursal"))
+    return (per_distributor.join(chain, "id_distribuidor", "left")
+            .groupBy("sale_month", "id_sucursal", "descripcionSucursal")
+            .agg(F.sum("_n").cast("bigint").alias("sales"),
+                 F.countDistinct("id_distribuidor").alias("distributors")))
+
+
+def branch_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly silver sales and selling distributors per branch, through each
+    distributor's prospect; sales of distributors without an active prospect or branch
+    fall in the NULL branch."""
+    layers = Layers(spark, tables_dir)
+    return monthly_branch_sales(layers.silver("ventas"), layers.silver("distribuidores"),
+                                layers.silver("prospectos"), layers.silver("sucursales"))
