@@ -157,7 +157,7 @@ STATUS_RULES = {
 
 
 def status_profile_statement() -> str:
-    """Current rows per raw status of each table with a status, and the rule's verdict."""
+    """Current rows per raw status of each table with a status, and whether the rule passes."""
     from cauce.plans.specs import SPECS
     parts = []
     for table, rule in STATUS_RULES.items():

@@ -107,6 +107,30 @@ class LayerStore:
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
+    def appended_paths(self, layer: str, table: str, before_run: int | None = None) -> list[str]:
+        """Folders of every run, older than ``before_run`` when given."""
+        if self.fresh:
+            runs = self._written.get((layer, table), {})
+            return [p for r, p in sorted(runs.items()) if before_run is None or r < before_run]
+        runs = self.runs(layer, table)
+        if runs is None:
+            return []
+        if before_run is not None:
+            runs = runs.filter(F.col("run_id") < before_run)
+        return sorted({r.write_path for r in runs.select("write_path").collect()})
+
+    def read_appended(self, layer: str, table: str, schema,
+                      before_run: int | None = None) -> DataFrame | None:
+        """An append-only table: the union of all its runs (older than ``before_run``).
+
+        Each run holds only the rows that run added, so writing a run costs what that
+        run adds, not the whole table. A replayed run overwrites its own folder.
+        """
+        paths = self.appended_paths(layer, table, before_run)
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def upsert(self, df: DataFrame, layer: str, table: str, keys: Sequence[str],
                run_id: int = 0, *, partition_by: Sequence[str] = (),
                change_column: str | None = None, source_is_unique: bool = False,

@@ -66,11 +66,12 @@ def _before(store: LayerStore, layer: str, table: str, epoch_id: int) -> DataFra
 def first_sale_update(store: LayerStore, cutoff: str = CUTOFF):
     """``foreachBatch`` function maintaining (distributor, first sale, distinct sales).
 
-    The distinct-sale state is the set of (distributor, sale) pairs seen so far; only
-    pairs new in this micro-batch add to a distributor's count, so copies, versions and
-    replays never count twice.
+    The distinct-sale state is the set of (distributor, sale) pairs seen so far, kept
+    append-only: each micro-batch writes just the pairs it saw first. Only those add to
+    a distributor's count, so copies, versions and replays never count twice.
     """
     spec = SPECS["ventas"]
+    pair_schema = "id_distribuidor BIGINT, id_venta BIGINT"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = (to_bronze(batch, spec)
@@ -78,17 +79,15 @@ def first_sale_update(store: LayerStore, cutoff: str = CUTOFF):
                         & (F.col("fechaVenta") > cutoff_instant(cutoff))))
         pairs = rows.groupBy("id_distribuidor", "id_venta").agg(
             F.min("fechaVenta").alias("first_sale"))
-        seen = _before(store, "state", "sale_pairs", epoch_id)
+        seen = store.read_appended("state", "sale_pairs", pair_schema, before_run=epoch_id + 1)
+        keys = pairs.select("id_distribuidor", "id_venta")
         if seen is None:
-            new_pairs = pairs.select("id_distribuidor", "id_venta")
-            all_pairs = new_pairs
+            new_pairs = keys
         else:
-            keys = pairs.select("id_distribuidor", "id_venta")
             if fits_broadcast(keys):
                 keys = F.broadcast(keys)
             known = seen.join(keys, ["id_distribuidor", "id_venta"], "left_semi")
             new_pairs = keys.join(known, ["id_distribuidor", "id_venta"], "left_anti")
-            all_pairs = seen.unionByName(new_pairs)
         delta = (pairs.join(new_pairs.withColumn("_new", F.lit(1)),
                             ["id_distribuidor", "id_venta"], "left")
                  .groupBy("id_distribuidor")
@@ -98,7 +97,7 @@ def first_sale_update(store: LayerStore, cutoff: str = CUTOFF):
         merged = delta if previous is None else previous.unionByName(delta)
         result = merged.groupBy("id_distribuidor").agg(
             F.min("first_sale").alias("first_sale"), F.sum("sales").cast("bigint").alias("sales"))
-        store.write(all_pairs, "state", "sale_pairs", run_id=epoch_id + 1)
+        store.write(new_pairs, "state", "sale_pairs", run_id=epoch_id + 1)
         store.write(result, "result", "first_sale", run_id=epoch_id + 1)
 
     return apply

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from helpers import DAY1, DAY2, staged
 from pyspark.sql import functions as F
 
@@ -70,3 +72,20 @@ def test_replaying_a_micro_batch_changes_nothing(spark, workdir):
     last = max(batches)
     handler(spark.createDataFrame(batches[last], sch), last)
     assert _rows(read_bronze(store, "ventas")) == before == _rows(_expected(spark))
+
+
+def test_first_sale_replay_counts_each_sale_once(spark, workdir):
+    from cauce.streaming.sales_streams import first_sale_update
+    pin_utc(spark)
+    rows = SALES + [dict(id_venta=9, fechaVenta="2024-01-02 08:00:00.0", cantidad=1,
+                         id_distribuidor=5, estatus="PAGADA", batch_time=DAY3)]
+    df = staged(spark, "ventas", rows)
+    store = LayerStore(spark, f"{workdir}/tables")
+    handler = first_sale_update(store)
+    by_day = [df.filter(F.col("batch_time") == F.lit(d)) for d in (DAY1, DAY2, DAY3)]
+    for epoch, batch in enumerate(by_day):
+        handler(batch, epoch)
+    handler(by_day[-1], len(by_day) - 1)
+    got = sorted(tuple(r) for r in store.read("result", "first_sale").collect())
+    assert got == [(5, dt.datetime(2024, 1, 2, 8, 0), 2),
+                   (6, dt.datetime(2024, 1, 11, 10, 0, 0, 500000), 1)]
