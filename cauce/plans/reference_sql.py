@@ -29,6 +29,7 @@ PARTIAL: dict[str, tuple[str, str]] = {}
 # statement defines the view).
 OVER = {
     "stream_ingest_ventas": (None, None, "bronze_ventas"),
+    "daily_refresh": (None, None, "prospect_activations"),
     "bronze_prospectos": ("current_prospects.sql", None, None),
     "stream_ingest_prospectos": ("current_prospects.sql", None, None),
     "stream_daily_sales_counts": ("daily_sales.sql", "current_sales", "bronze_ventas"),

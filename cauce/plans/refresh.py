@@ -5,7 +5,8 @@ of the tables earlier runs left.
 Rows are never deleted: a prospect that turns inactive keeps its last passing version
 in silver and its rows in gold, so an incremental history can differ from a rebuild
 from current bronze. A run may cover several extracts (a catch-up after missed days);
-bronze then takes, per key, the row of the newest of them.
+bronze then takes, per key, the row of the newest of them, and silver the newest of
+them that passes its rule, which is what running once per extract would leave.
 """
 
 from __future__ import annotations
@@ -67,10 +68,17 @@ class Refresh:
         return self.store.upsert(rows, "bronze", table, [spec.key], run_id,
                                  source_is_unique=True)
 
-    def silver(self, table: str, run_id: int) -> DataFrame:
+    def silver(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> DataFrame:
+        """Upsert, per key, the newest of the run's versions that passes the table's rule.
+
+        Keys the run does not touch already hold their last passing version from an
+        earlier run, so this equals running the daily job once per extract even when a
+        run covers several extracts, and it reads only the run's rows.
+        """
         spec = SPECS[table]
-        bronze = self.store.read("bronze", table, before_run=run_id + 1)
-        return self.store.upsert(to_silver(bronze, spec), "silver", table, [spec.key], run_id,
+        typed = to_bronze(self.staged_run(table, batch_times), spec)
+        passing = current(to_silver(typed, spec), spec)
+        return self.store.upsert(passing, "silver", table, [spec.key], run_id,
                                  source_is_unique=True)
 
     def gold(self, run_id: int) -> DataFrame:
@@ -85,7 +93,7 @@ class Refresh:
         """Carry the extracts of ``batch_times`` through every layer as run ``run_id``."""
         self.stage(extracts, batch_times)
         run_concurrently([lambda t=t: self.bronze(t, batch_times, run_id) for t in TABLES])
-        run_concurrently([lambda t=t: self.silver(t, run_id) for t in TABLES])
+        run_concurrently([lambda t=t: self.silver(t, batch_times, run_id) for t in TABLES])
         return self.gold(run_id)
 
 
