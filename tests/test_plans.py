@@ -22,3 +22,29 @@ def test_report_prunes_columns_and_stays_in_the_jvm(spark, small):
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_small_source_upsert_does_not_shuffle_the_target(spark, workdir):
+    from cauce.operators.merge import upsert
+    target_path = f"{workdir}/target"
+    spark.range(0, 50_000).selectExpr("id AS k", "CAST(id AS STRING) AS v") \
+        .write.parquet(target_path)
+    target = spark.read.parquet(target_path)
+    source = spark.createDataFrame([(1, "x"), (70_000, "y")], "k long, v string")
+    plan = _plan(upsert(target, source, ["k"]))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan and "FullOuter" not in plan
+
+
+def test_distributor_sequence_range_partitions(spark, small):
+    from cauce.plans.sales import running_sales
+    plan = _plan(running_sales(Layers(spark, small).silver("ventas")))
+    assert "rangepartitioning(id_distribuidor" in plan
+
+
+def test_null_lookup_keys_are_salted_not_split(spark):
+    from cauce.operators.transforms import enrich
+    left = spark.range(100).selectExpr("CASE WHEN id % 3 = 0 THEN NULL ELSE id END AS k", "id")
+    look = spark.range(100).selectExpr("id AS k", "id * 2 AS v")
+    plan = _plan(enrich(left, look, "k", ["v"], max_broadcast_rows=0))
+    assert "Union" not in plan and "_join_salt" in plan
