@@ -37,6 +37,7 @@ class Refresh:
         self.spark = spark
         self.staging_root = f"{work_root}/staging"
         self.store = LayerStore(spark, f"{work_root}/layers", fresh=fresh)
+        self._labels: dict[tuple[str, tuple], list[str]] = {}
 
     def stage(self, extracts: Callable[[str], DataFrame], batch_times: Sequence[dt.datetime]) -> None:
         lo, hi = min(batch_times), max(batch_times)
@@ -52,13 +53,19 @@ class Refresh:
         """The run's staged extracts of ``table``, read from their Avro folders only
         (the folder label is the partition column, so other batches are pruned)."""
         spec = SPECS[table]
-        staged_labels = {r.write_path.rsplit("=", 1)[1] for r in
-                         read_log(self.spark, self.staging_root, table).collect()
-                         if r.write_time in set(batch_times)}
+        memo = (table, tuple(batch_times))
+        if memo not in self._labels:
+            # The log has one short row per staged batch, so it is read to the driver.
+            wanted = set(batch_times)
+            self._labels[memo] = sorted({
+                r.write_path.rsplit("=", 1)[1]
+                for r in read_log(self.spark, self.staging_root, table).collect()
+                if r.write_time in wanted})
+        staged_labels = self._labels[memo]
         if not staged_labels:
             return self.spark.createDataFrame([], spec.staging_schema).withColumn(
                 BATCH, F.lit(None).cast("timestamp"))
-        staged = read_batches(self.spark, self.staging_root, table, sorted(staged_labels),
+        staged = read_batches(self.spark, self.staging_root, table, staged_labels,
                               spec.staging_schema)
         return staged.withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR)
 
