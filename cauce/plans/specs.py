@@ -46,12 +46,6 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.staging_schema.fieldNames()
 
-    def bronze_type(self, column: str) -> str:
-        kind = self.parse.get(column)
-        if kind is not None:
-            return kind
-        return self.staging_schema[column].dataType.simpleString()
-
 
 def _after_cutoff(column: str) -> Callable[[], Column]:
     return lambda: F.col(column) > cutoff_instant(CUTOFF)

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauce.plans.specs import SPECS
+from cauce.session import pin_utc
+from cauce.sources.extracts import conform
+from cauce.sources.staging import stage_batches
+
 
 def extract_table(spark: SparkSession, url: str, table: str, *,
                   partition_column: str | None = None, lower_bound: int | None = None,
@@ -34,7 +39,33 @@ def extract_table(spark: SparkSession, url: str, table: str, *,
                            properties=props)
 
 
-def staged_text(df: DataFrame, timestamp_columns: list[str]) -> DataFrame:
-    """Render timestamps the way staging keeps them: text with one fractional digit."""
-    return df.withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.S")
-                           for c in timestamp_columns})
+def staged_text(df: DataFrame) -> DataFrame:
+    """Render timestamp and date columns the way staging keeps them: text, timestamps
+    with one fractional digit (``2024-01-05 10:00:00.0``), dates as ``yyyy-MM-dd``."""
+    out = {}
+    for name, kind in df.dtypes:
+        if kind.startswith("timestamp"):
+            out[name] = F.date_format(name, "yyyy-MM-dd HH:mm:ss.S")
+        elif kind == "date":
+            out[name] = F.date_format(name, "yyyy-MM-dd")
+    return df.withColumns(out) if out else df
+
+
+def stage_extract(df: DataFrame, root: str, table: str, batch_time) -> DataFrame:
+    """Stage one extract of ``table`` read from the database: dates become staging text,
+    columns take the declared staging schema, and the rows go to the batch folder of
+    ``batch_time`` with a last-write log row. Returns the log row."""
+    pin_utc(df.sparkSession)
+    spec = SPECS[table]
+    rows = conform(staged_text(df), spec.staging_schema).withColumn(
+        "batch_time", F.lit(batch_time).cast("timestamp"))
+    return stage_batches(rows, root, table, spec.staging_schema)
+
+
+def extract_to_staging(spark: SparkSession, url: str, table: str, root: str, batch_time, *,
+                       partition_column: str | None = None, num_partitions: int = 8,
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Extract ``table`` over JDBC in parallel ranges and stage it as one batch."""
+    df = extract_table(spark, url, table, partition_column=partition_column,
+                       num_partitions=num_partitions, properties=properties)
+    return stage_extract(df, root, table, batch_time)

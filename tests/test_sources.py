@@ -96,3 +96,17 @@ def test_seed_round_trip(spark, workdir):
     assert '"01234"' in text and ',,' in text
     back = load_seed(spark, f"{workdir}/seed", schema)
     assert _rows(back) == _rows(df)
+
+
+def test_database_rows_are_staged_as_text(spark, workdir):
+    import datetime as dt
+
+    from cauce.sources.jdbc import stage_extract
+    # Made-up rows typed as the operational database returns them.
+    rows = spark.createDataFrame(
+        [(7, dt.datetime(2024, 1, 5, 10, 0, 0), 3, 11, dt.date(2024, 1, 2), "activo\r", "extra")],
+        "id_distribuidor int, created_at timestamp, id_perfil int, id_prospecto int, "
+        "fechaAlta date, estatus string, unused string")
+    log = stage_extract(rows, workdir, "distribuidores", DAY1).collect()
+    back = read_batch(spark, log[0].write_path, SPECS["distribuidores"].staging_schema).collect()
+    assert [tuple(r) for r in back] == [(7, "2024-01-05 10:00:00.0", 3, 11, "2024-01-02", "activo\r")]
