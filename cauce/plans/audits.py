@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cauce.functions.contact import normalise_curp
 from cauce.functions.time import parse_date, parse_timestamp
 from cauce.operators.transforms import fits_broadcast
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.specs import DATE, SPECS, TABLES
 from cauce.sources.extracts import BATCH
 

@@ -86,5 +86,5 @@ def prospect_activations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_from_extracts(spark: SparkSession, extracts: Callable[[str], DataFrame]) -> DataFrame:
     """The report over any source of staged extracts: ``extracts(table)`` returns a
     table's rows with its declared staging columns and ``batch_time``."""
-    from cauce.plans.pipeline import Layers
+    from cauce.plans.refine import Layers
     return report_rows(Layers(spark, extracts=extracts).silver)

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.plans.pipeline import Layers, current, to_bronze
+from cauce.plans.refine import Layers, current, to_bronze
 from cauce.plans.specs import SPECS, TABLES
 from cauce.session import new_work_dir, pin_utc
 from cauce.sources.extracts import BATCH

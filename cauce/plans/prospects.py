@@ -16,7 +16,7 @@ from cauce.functions.contact import (
 )
 from cauce.operators.components import connected_components
 from cauce.operators.versions import version_starts
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.specs import SPECS
 from cauce.session import new_work_dir
 from cauce.sources.extracts import BATCH

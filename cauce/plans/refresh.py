@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cauce.operators.merge import replace_groups
 from cauce.plans.gold import GOLD_KEY, GOLD_TABLE, report_rows
 from cauce.plans.layer_jobs import run_concurrently
-from cauce.plans.pipeline import Layers, current, to_bronze, to_silver
+from cauce.plans.refine import Layers, current, to_bronze, to_silver
 from cauce.plans.specs import SPECS, TABLES
 from cauce.session import new_work_dir, pin_utc
 from cauce.sources.extracts import BATCH

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.functions.time import month_utc
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 
 ATTRIBUTES = ("NOMBRE_PROSPECTO", "ORIGEN", "PERFIL", "SUCURSAL", "ZONA", "REGION",
               "FECHA_CAPTURA")

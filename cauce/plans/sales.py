@@ -17,7 +17,7 @@ from cauce.functions.text import strip_line_breaks
 from cauce.functions.time import month_utc
 from cauce.operators.sequence import sequence_within
 from cauce.operators.transforms import fits_broadcast
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.session import new_work_dir
 from cauce.sources.layers import LayerStore
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.plans.layer_jobs import run_concurrently
-from cauce.plans.pipeline import Layers, current, to_bronze
+from cauce.plans.refine import Layers, current, to_bronze
 from cauce.plans.specs import LOOKUP_TABLES, SPECS, TABLES
 from cauce.session import new_work_dir
 from cauce.sources.extracts import BATCH

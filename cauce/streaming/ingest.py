@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cauce.operators.versions import latest_per_key
-from cauce.plans.pipeline import to_bronze
+from cauce.plans.refine import to_bronze
 from cauce.plans.specs import SPECS
 from cauce.session import pin_utc
 from cauce.sources.extracts import BATCH

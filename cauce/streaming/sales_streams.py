@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cauce.functions.time import CUTOFF, cutoff_instant
 from cauce.operators.transforms import fits_broadcast
-from cauce.plans.pipeline import Layers, current, to_bronze
+from cauce.plans.refine import Layers, current, to_bronze
 from cauce.plans.specs import SPECS
 from cauce.session import new_work_dir, pin_utc
 from cauce.sources.extracts import BATCH

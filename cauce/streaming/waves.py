@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.specs import SPECS
 from cauce.sources.extracts import BATCH
 from cauce.sources.staging import stage_batches

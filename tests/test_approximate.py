@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cauce.functions.contact import normalise_curp, normalise_email, normalise_phone
 from cauce.plans import prospects, sales
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 
 
 @pytest.fixture(scope="module")

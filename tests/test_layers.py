@@ -3,7 +3,7 @@ import datetime as dt
 from helpers import DAY1, DAY2, extracts_from, lookups, prospect
 
 from cauce.plans.gold import report_from_extracts
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.refresh import Refresh
 
 

@@ -1,7 +1,7 @@
 """Physical plan checks: filters reach the scan, scans read only needed columns, no
 Python runs per row and no join pairs every row with every other."""
 
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.report import rate_by_region
 
 

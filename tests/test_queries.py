@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cauce.plans import audits, gold, layer_jobs, prospects, report, sales, staging_jobs
-from cauce.plans.pipeline import Layers
+from cauce.plans.refine import Layers
 from cauce.plans.specs import SPECS, TABLES
 from cauce.streaming import sales_streams
 

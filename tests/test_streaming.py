@@ -3,7 +3,7 @@ import datetime as dt
 from helpers import DAY1, DAY2, staged
 from pyspark.sql import functions as F
 
-from cauce.plans.pipeline import current, to_bronze
+from cauce.plans.refine import current, to_bronze
 from cauce.plans.specs import SPECS
 from cauce.session import pin_utc
 from cauce.sources.layers import LayerStore
