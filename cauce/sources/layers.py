@@ -45,6 +45,7 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.fresh = fresh
         self._written: dict[tuple[str, str], dict[int, str]] = {}
+        self._compacted: dict[tuple[str, str], dict[int, str]] = {}
         self._counts: dict[str, int] = {}
 
     def table_dir(self, layer: str, table: str) -> str:
@@ -107,17 +108,49 @@ class LayerStore:
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
-    def appended_paths(self, layer: str, table: str, before_run: int | None = None) -> list[str]:
-        """Folders of every run, older than ``before_run`` when given."""
+    def _runs_before(self, layer: str, table: str, before_run: int | None,
+                     compacted: bool = False) -> dict[int, str]:
         if self.fresh:
-            runs = self._written.get((layer, table), {})
-            return [p for r, p in sorted(runs.items()) if before_run is None or r < before_run]
-        runs = self.runs(layer, table)
-        if runs is None:
-            return []
-        if before_run is not None:
-            runs = runs.filter(F.col("run_id") < before_run)
-        return sorted({r.write_path for r in runs.select("write_path").collect()})
+            memo = self._compacted if compacted else self._written
+            runs = memo.get((layer, table), {})
+        else:
+            name = f"{table}-compacted" if compacted else table
+            log = self.runs(layer, name)
+            runs = {} if log is None else {r.run_id: r.write_path for r in
+                                           log.select("run_id", "write_path").collect()}
+        return {r: p for r, p in runs.items() if before_run is None or r < before_run}
+
+    def appended_paths(self, layer: str, table: str, before_run: int | None = None,
+                       base_below: int | None = None) -> list[str]:
+        """Folders holding an append-only table as of runs older than ``before_run``: the
+        newest compaction among them (older than ``base_below`` when given), then every
+        run after it."""
+        bases = self._runs_before(layer, table, before_run, compacted=True)
+        if base_below is not None:
+            bases = {r: p for r, p in bases.items() if r < base_below}
+        runs = self._runs_before(layer, table, before_run)
+        if bases:
+            upto = max(bases)
+            return [bases[upto]] + [p for r, p in sorted(runs.items()) if r > upto]
+        return [p for _, p in sorted(runs.items())]
+
+    def compact(self, layer: str, table: str, schema, upto_run: int) -> None:
+        """Fold runs up to ``upto_run`` of an append-only table into one folder, so
+        readers list one folder plus the runs after it. Rerunning it rewrites the same
+        folder with the same rows."""
+        # Built from older compactions and raw runs only, never from the folder it
+        # replaces; raw runs are kept, so a rerun rewrites the same rows.
+        paths = self.appended_paths(layer, table, before_run=upto_run + 1, base_below=upto_run)
+        if not paths:
+            return
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        path = f"{self.table_dir(layer, table)}/compacted={upto_run}"
+        rows.write.mode("overwrite").parquet(path)
+        (self.spark.createDataFrame([(int(upto_run), path)], "run_id BIGINT, write_path STRING")
+         .withColumn("write_time", F.current_timestamp().cast("string"))
+         .coalesce(1).write.mode("append").option("header", True)
+         .csv(self.log_dir(layer, f"{table}-compacted")))
+        self._compacted.setdefault((layer, table), {})[int(upto_run)] = path
 
     def read_appended(self, layer: str, table: str, schema,
                       before_run: int | None = None) -> DataFrame | None:

@@ -63,12 +63,13 @@ def _before(store: LayerStore, layer: str, table: str, epoch_id: int) -> DataFra
     return store.read(layer, table, before_run=epoch_id + 1)
 
 
-def first_sale_update(store: LayerStore, cutoff: str = CUTOFF):
+def first_sale_update(store: LayerStore, cutoff: str = CUTOFF, compact_every: int = 32):
     """``foreachBatch`` function maintaining (distributor, first sale, distinct sales).
 
     The distinct-sale state is the set of (distributor, sale) pairs seen so far, kept
     append-only: each micro-batch writes just the pairs it saw first. Only those add to
-    a distributor's count, so copies, versions and replays never count twice.
+    a distributor's count, so copies, versions and replays never count twice. Every
+    ``compact_every`` micro-batches the pair runs are folded into one folder.
     """
     spec = SPECS["ventas"]
     pair_schema = "id_distribuidor BIGINT, id_venta BIGINT"
@@ -98,6 +99,8 @@ def first_sale_update(store: LayerStore, cutoff: str = CUTOFF):
         result = merged.groupBy("id_distribuidor").agg(
             F.min("first_sale").alias("first_sale"), F.sum("sales").cast("bigint").alias("sales"))
         store.write(new_pairs, "state", "sale_pairs", run_id=epoch_id + 1)
+        if (epoch_id + 1) % compact_every == 0:
+            store.compact("state", "sale_pairs", pair_schema, upto_run=epoch_id + 1)
         store.write(result, "result", "first_sale", run_id=epoch_id + 1)
 
     return apply

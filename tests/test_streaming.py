@@ -89,3 +89,19 @@ def test_first_sale_replay_counts_each_sale_once(spark, workdir):
     got = sorted(tuple(r) for r in store.read("result", "first_sale").collect())
     assert got == [(5, dt.datetime(2024, 1, 2, 8, 0), 2),
                    (6, dt.datetime(2024, 1, 11, 10, 0, 0, 500000), 1)]
+
+
+def test_compacted_append_only_state_reads_the_same(spark, workdir):
+    schema = "k BIGINT"
+    for fresh in (True, False):
+        store = LayerStore(spark, f"{workdir}/state-{fresh}", fresh=fresh)
+        for run in (1, 2, 3):
+            store.write(spark.createDataFrame([(run * 10 + i,) for i in range(3)], schema),
+                        "state", "pairs", run_id=run)
+        store.compact("state", "pairs", schema, upto_run=2)
+        store.compact("state", "pairs", schema, upto_run=2)
+        assert len(store.appended_paths("state", "pairs")) == 2
+        for before, want in ((4, 9), (3, 6), (2, 3)):
+            got = store.read_appended("state", "pairs", schema, before_run=before)
+            assert sorted(r.k for r in got.collect()) == sorted(
+                r * 10 + i for r in range(1, before) for i in range(3))[:want]
