@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BUCKET_BITS = 13
+BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 16
 #: Labelled documents to train on: those whose ids have the smallest hashes.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 3_000
 EPOCHS = 12
 #: Share of the calibration documents that may score below the rejection limit.
 REJECTED_SHARE = 0.001
@@ -91,20 +91,22 @@ def fit(features: np.ndarray, labels: list[str], seed: int = 1) -> LanguageModel
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
     y = np.searchsorted(languages, labels)
     held = np.arange(len(y)) % 5 == 4
-    x, t = features[~held], np.eye(len(languages), dtype=np.float32)[y[~held]]
+    learned = np.flatnonzero(~held)
+    t = np.eye(len(languages), dtype=np.float32)[y]
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (features.shape[1], DIMENSIONS)).astype(np.float32)
     out = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     # Languages weigh alike, however many documents each has.
-    weight = (len(x) / len(languages) / np.maximum(t.sum(axis=0), 1))[y[~held]].astype(np.float32)
+    weight = (len(learned) / len(languages) / np.maximum(t[learned].sum(axis=0), 1))[y].astype(np.float32)
     for epoch in range(EPOCHS):
         step = 2.0 * (1 - epoch / EPOCHS)
-        order = rng.permutation(len(x))
+        order = rng.permutation(learned)
         for rows in np.array_split(order, max(1, len(order) // 32)):
-            hidden = x[rows] @ embed
+            x = features[rows]
+            hidden = x @ embed
             error = (_softmax(hidden @ out + bias) - t[rows]) * weight[rows, None] / max(1, len(rows))
-            grad = x[rows].T @ (error @ out.T)
+            grad = x.T @ (error @ out.T)
             out -= step * hidden.T @ error
             bias -= 0.1 * step * error.sum(axis=0)
             embed -= step * len(languages) * 8 * grad
