@@ -26,12 +26,15 @@ BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 16
 #: Labelled documents to train on: those whose ids have the smallest hashes.
-SAMPLE_DOCUMENTS = 3_000
+SAMPLE_DOCUMENTS = 2_000
 EPOCHS = 12
 #: Share of the calibration documents that may score below the rejection limit.
 REJECTED_SHARE = 0.001
 #: The rejection limit never exceeds this score.
 HIGHEST_LIMIT = 0.5
+#: Shares of subwords are sent to training as half-precision numbers times this, to keep
+#: small ones apart from 0.
+SHARE = 256
 #: Characters whose subwords are hashed at once, which bounds the memory of a long text.
 HASHED_AT_ONCE = 1_000_000
 
@@ -85,7 +88,7 @@ class LanguageModel:
 
 
 def fit(features: np.ndarray, labels: list[str], seed: int = 1) -> LanguageModel:
-    """Train on rows of average subword counts. Every fifth row calibrates the model."""
+    """Train on rows of subword shares times ``SHARE``. Every fifth row calibrates the model."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
@@ -103,14 +106,15 @@ def fit(features: np.ndarray, labels: list[str], seed: int = 1) -> LanguageModel
         step = 2.0 * (1 - epoch / EPOCHS)
         order = rng.permutation(learned)
         for rows in np.array_split(order, max(1, len(order) // 32)):
-            x = features[rows]
+            x = features[rows].astype(np.float32) / SHARE
             hidden = x @ embed
             error = (_softmax(hidden @ out + bias) - t[rows]) * weight[rows, None] / max(1, len(rows))
             grad = x.T @ (error @ out.T)
             out -= step * hidden.T @ error
             bias -= 0.1 * step * error.sum(axis=0)
             embed -= step * len(languages) * 8 * grad
-    logits, truth = features[held] @ embed @ out + bias, y[held]
+    logits = features[held].astype(np.float32) / SHARE @ embed @ out + bias
+    truth = y[held]
     temperature, limit = 1.0, 0.0
     if len(truth):
         def loss(t):
@@ -131,27 +135,18 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, langs, buckets, shares = [], [], [], []
-            for i, text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = subword_counts(text)
-                if counts is not None:
-                    used = np.flatnonzero(counts)
-                    ids.append(i)
-                    langs.append(lang)
-                    buckets.append(used.astype(np.int16))
-                    shares.append((counts[used] / counts.sum()).astype(np.float32))
+            rows = [(i, lang, subword_counts(text)) for i, text, lang in zip(*(c.to_pylist() for c in batch.columns))]
+            rows = [(i, lang, (SHARE * c / c.sum()).astype(np.float16).tobytes()) for i, lang, c in rows if c is not None]
+            ids, langs, shares = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(langs, pa.string()),
-                 pa.array(buckets, pa.list_(pa.int16())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["doc_id", "lang", "buckets", "shares"])
+                [pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(shares, pa.binary())],
+                names=["doc_id", "lang", "shares"])
 
     rows = (labelled.filter("lang IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
             .select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
-            .mapInArrow(counted, "doc_id long, lang string, buckets array<short>, shares array<float>")
+            .mapInArrow(counted, "doc_id long, lang string, shares binary")
             .toPandas().sort_values("doc_id", kind="stable"))
-    features = np.zeros((len(rows), BUCKETS), dtype=np.float32)
-    for i, (used, shares) in enumerate(zip(rows["buckets"], rows["shares"])):
-        features[i, used] = shares
+    features = np.frombuffer(b"".join(rows.pop("shares")), dtype=np.float16).reshape(-1, BUCKETS)
     return fit(features, rows["lang"].tolist())
 
 
