@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Digits, optionally followed by a dot and one or two decimals: no sign, symbol,
 # thousands separator or space.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -81,9 +81,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-NULL_KEY_SPREAD = 64
-
-
 def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
            lookup_rows: int | None = None) -> DataFrame:
@@ -97,9 +94,9 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
     count recorded when it was stored), replaces the counting job.
 
     Otherwise both sides are shuffled on the key. Rows whose key is NULL cannot match,
-    but would all hash to one partition; they are spread instead over
-    ``NULL_KEY_SPREAD`` partitions by a salt taken from a hash of the row, which the
-    lookup side (salt 0) never carries. The salt is deterministic, so a recomputed task
+    but would all hash to one partition; they are spread instead over all shuffle
+    partitions by a salt taken from a hash of the row, which the lookup side (salt 0)
+    never carries. The salt is deterministic, so a recomputed task
     routes every row the same way, and the plan stays a single join.
     """
     columns = list(columns)
@@ -107,10 +104,11 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
     small = (lookup_rows <= max_broadcast_rows if lookup_rows is not None
              else fits_broadcast(look, max_broadcast_rows))
     if small:
-        return df.join(F.broadcast(look), on, "left")
+        return df.join(F.broadcast(look), on, "left").select(*df.columns, *columns)
     key_type = dict(look.dtypes)[on]
+    spread = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(F.col(on).isNull(), 1 + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                                                 F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+                                                 F.lit(spread))).otherwise(F.lit(0))
     left = df.withColumns({"_join_key": F.coalesce(F.col(on), F.lit(0).cast(key_type)),
                            "_join_salt": salt})
     right = look.select(F.col(on).alias("_join_key"), F.lit(0).cast("bigint").alias("_join_salt"),

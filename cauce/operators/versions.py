@@ -25,16 +25,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = BATCH) -> Da
     (``WindowGroupLimit``): a key with many versions or copies sends one row per input
     partition through the exchange.
 
-    Rows with a NULL key never match another row, so they pass through unchanged and
-    never meet in one window partition.
+    Rows with a NULL key never match another row. Each gets a number of its own as a
+    further key, so all of them pass, from one scan, and they spread over all partitions.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
-    present = (df.filter(_keys_present(keys))
-               .withColumn("_version_rank", F.row_number().over(w))
-               .filter(F.col("_version_rank") == 1)
-               .drop("_version_rank"))
-    return present.unionByName(df.filter(~_keys_present(keys)))
+    alone = F.when(~_keys_present(keys), F.monotonically_increasing_id())
+    w = Window.partitionBy(*keys, "_alone").orderBy(F.col(order).desc_nulls_last())
+    return (df.withColumn("_alone", alone)
+            .withColumn("_version_rank", F.row_number().over(w))
+            .filter(F.col("_version_rank") == 1)
+            .drop("_version_rank", "_alone"))
 
 
 def version_starts(df: DataFrame, keys: Sequence[str], compare: Sequence[str],

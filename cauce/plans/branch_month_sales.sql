@@ -17,7 +17,7 @@ p AS (
 b AS (
   SELECT * FROM sucursales WHERE replace(replace(estatus, chr(13), ''), chr(10), '') = 'ACTIVO'
   QUALIFY row_number() OVER (PARTITION BY id_sucursal ORDER BY batch_time DESC) = 1)
-SELECT strftime(s.fecha, '%Y-%m') AS sale_month, p.id_sucursal, b.descripcionSucursal,
+SELECT strftime(s.fecha, '%Y-%m') AS sale_month, b.id_sucursal, b.descripcionSucursal,
        count(*) AS sales, count(DISTINCT s.id_distribuidor) AS distributors
 FROM s LEFT JOIN d ON d.id_distribuidor = s.id_distribuidor
 LEFT JOIN p ON p.id_prospecto = d.id_prospecto

@@ -3,6 +3,6 @@ SELECT id_distribuidor, strftime(fechaVenta, '%Y-%m') AS sale_month, count(*) AS
        coalesce(sum(cantidad), 0) AS units,
        coalesce(sum(CASE WHEN regexp_full_match(precioProducto, '[0-9]+([.][0-9]{1,2})?')
                           AND cantidad IS NOT NULL
-                         THEN CAST(precioProducto AS DECIMAL(12, 2)) * cantidad END), 0)
+                         THEN CAST(precioProducto AS DECIMAL(24, 2)) * cantidad END), 0)
          AS revenue
 FROM current_sales WHERE id_distribuidor IS NOT NULL AND fechaVenta IS NOT NULL GROUP BY ALL

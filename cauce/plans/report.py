@@ -155,17 +155,17 @@ def user_workload(assignments: DataFrame, users: DataFrame, prospects: DataFrame
     """Assignments per affiliation user (NULL user its own group) and the distinct active
     prospects reached through the assigned referral ids.
 
-    Assignments are reduced to distinct (user, referral) pairs before they meet the
-    prospects, so the join never multiplies repeated assignments.
+    Assignments are reduced to distinct (user, referral) pairs and prospects to a count per
+    referral before they meet. A prospect has one referral, so the counts add up.
     """
     counts = assignments.groupBy("id_usuarioAfiliacion").agg(
         F.count(F.lit(1)).alias("assignments"))
     pairs = (assignments.filter(F.col("id_referido").isNotNull())
              .select("id_usuarioAfiliacion", "id_referido").distinct())
-    reached = (pairs.join(prospects.select("id_referido", "id_prospecto")
-                          .filter(F.col("id_referido").isNotNull()), "id_referido")
-               .groupBy("id_usuarioAfiliacion")
-               .agg(F.countDistinct("id_prospecto").alias("prospects")))
+    per_referral = (prospects.filter(F.col("id_referido").isNotNull())
+                    .groupBy("id_referido").agg(F.count("id_prospecto").alias("_n")))
+    reached = (pairs.join(per_referral, "id_referido")
+               .groupBy("id_usuarioAfiliacion").agg(F.sum("_n").alias("prospects")))
     names = users.select("id_usuarioAfiliacion", "nombreUsuario")
     out = (counts.join(reached, counts["id_usuarioAfiliacion"].eqNullSafe(
         reached["id_usuarioAfiliacion"]), "left")

@@ -113,10 +113,10 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_distributor_sales(sales: DataFrame) -> DataFrame:
     """Sales, units and revenue per distributor and month; revenue is exact decimal
-    arithmetic over rows with a plain price and a quantity."""
-    price = price_to_decimal("precioProducto")
+    arithmetic over rows with a plain price and a quantity. A price or a sum that does not
+    fit its type fails the job rather than leave the revenue."""
     line = F.when(price_is_valid("precioProducto") & F.col("cantidad").isNotNull(),
-                  price * F.col("cantidad").cast("decimal(10,0)"))
+                  F.col("precioProducto").cast("decimal(24,2)") * F.col("cantidad").cast("decimal(10,0)"))
     return (sales.filter(F.col("id_distribuidor").isNotNull() & F.col("fechaVenta").isNotNull())
             .withColumn("sale_month", month_utc("fechaVenta"))
             .groupBy("id_distribuidor", "sale_month")
@@ -211,11 +211,12 @@ def sales_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sales(sales: DataFrame) -> DataFrame:
-    """Add ``reason`` (the first failing check, NULL when all pass) and ``precio``."""
+    """Add ``reason`` (the first failing check, NULL when all pass) and ``precio``. A price too
+    large for the type of ``precio`` is a bad price."""
     reason = (F.when(F.col("fechaVenta").isNull(), F.lit("bad_date"))
               .when(F.col("id_distribuidor").isNull(), F.lit("no_distributor"))
               .when(F.col("cantidad").isNull() | (F.col("cantidad") < 1), F.lit("bad_quantity"))
-              .when(~price_is_valid("precioProducto"), F.lit("bad_price")))
+              .when(price_to_decimal("precioProducto").isNull(), F.lit("bad_price")))
     return sales.withColumns({"reason": reason,
                               "precio": price_to_decimal("precioProducto")})
 
@@ -258,7 +259,9 @@ def monthly_branch_sales(sales: DataFrame, distributors: DataFrame, prospects: D
                        .agg(F.count(F.lit(1)).alias("_n")))
     chain = (distributors.select("id_distribuidor", "id_prospecto")
              .join(prospects.select("id_prospecto", "id_sucursal"), "id_prospecto", "left")
-             .join(branches.select("id_sucursal", "descripcionSucursal"), "id_sucursal", "left")
+             .withColumnRenamed("id_sucursal", "_branch")
+             .join(branches.select("id_sucursal", "descripcionSucursal"),
+                   F.col("_branch") == F.col("id_sucursal"), "left")
              .select("id_distribuidor", "id_sucursal", "descripcionSucursal"))
     return (per_distributor.join(chain, "id_distribuidor", "left")
             .groupBy("sale_month", "id_sucursal", "descripcionSucursal")

@@ -96,6 +96,8 @@ class LayerStore:
               partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as run ``run_id`` of the table, log it, and return the stored rows."""
         path = f"{self.table_dir(layer, table)}/run={run_id}"
+        if partition_by:  # else every task could write a file for every value
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

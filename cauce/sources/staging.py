@@ -55,7 +55,7 @@ def stage_batches(extracts: DataFrame, root: str, table: str, schema: StructType
     """
     tdir = table_dir(root, table)
     staged = extracts.select(*schema.fieldNames(), batch_label(F.col(BATCH)).alias(BATCH_DIR))
-    (staged.write.mode("overwrite")
+    (staged.hint("rebalance", BATCH_DIR).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_DIR).format(AVRO).save(tdir))
     # One log row per extract just written: taken from the extracts themselves, so the

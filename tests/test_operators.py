@@ -4,10 +4,12 @@ from collections import defaultdict
 
 import pytest
 
+from cauce.operators import components
 from cauce.operators.components import connected_components
 from cauce.operators.sequence import sequence_within
 from cauce.operators.transforms import enrich, first_event
 from cauce.operators.versions import latest_per_key, version_starts
+from cauce.session import stored
 
 
 def test_latest_per_key_matches_brute_force(spark):
@@ -37,13 +39,22 @@ def test_version_starts(spark):
     assert got == [(1, 1), (1, 3), (1, 4), (2, 2), (2, 5)]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_sequence_within_splits_a_hot_group(spark, partitions):
+@pytest.mark.parametrize("partitions, reuse", [(1, "true"), (3, "true"), (8, "false")])
+def test_sequence_within_splits_a_hot_group(spark, partitions, reuse):
+    """Also where Spark plans the range partitioning anew for each use."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        check_sequence(spark, partitions)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def check_sequence(spark, partitions):
     rnd = random.Random(partitions)
     base = dt.datetime(2024, 1, 1)
     rows = []
     for i in range(600):
-        group = 1 if i % 3 else rnd.randint(2, 12)  # group 1 holds two thirds of the rows
+        group = 1 if i % 3 else rnd.choice([None, *range(2, 12)])  # group 1 holds two thirds
         rows.append((i, group, base + dt.timedelta(minutes=rnd.randint(0, 50))))
     df = spark.createDataFrame(rows, "id int, g int, t timestamp")
     out = sequence_within(df, "g", ["t", "id"], carry=["id", "t"], partitions=partitions)
@@ -94,13 +105,23 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda df, purpose: rounds.append(1) or stored(df, purpose))
+    ids = list(range(1_000))
+    random.Random(1).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = components.link_components(links).collect()
+    assert {r.a for r in got} == set(ids) and {r.component for r in got} == {0}
+    assert len(rounds) <= 20
+
+
 def test_enrich_keeps_unmatched_and_null_keys_both_ways(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (1, "d")], "k int, x string")
     lookup = spark.createDataFrame([(1, "one"), (1, "uno"), (None, "nothing")], "k int, y string")
     for limit in (500_000, 0):
         got = sorted(repr(tuple(r)) for r in enrich(left, lookup, "k", ["y"],
-                                                    max_broadcast_rows=limit)
-                     .select("k", "x", "y").collect())
+                                                    max_broadcast_rows=limit).collect())
         assert got == sorted(repr(t) for t in [(1, "a", "one"), (1, "a", "uno"), (1, "d", "one"),
                                                (1, "d", "uno"), (2, "b", None), (None, "c", None)])
 

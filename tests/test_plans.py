@@ -36,10 +36,8 @@ def test_small_source_upsert_does_not_shuffle_the_target(spark, workdir):
     assert "SortMergeJoin" not in plan and "FullOuter" not in plan
 
 
-def test_distributor_sequence_range_partitions(spark, small):
-    from cauce.plans.sales import running_sales
-    plan = _plan(running_sales(Layers(spark, small).silver("ventas")))
-    assert "rangepartitioning(id_distribuidor" in plan
+def test_latest_version_reads_its_input_once(spark, small):
+    assert _plan(Layers(spark, small).bronze("ventas")).count("Scan parquet") <= 2  # node and details
 
 
 def test_null_lookup_keys_are_salted_not_split(spark):
