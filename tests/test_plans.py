@@ -37,7 +37,7 @@ def test_small_source_upsert_does_not_shuffle_the_target(spark, workdir):
 
 
 def test_latest_version_reads_its_input_once(spark, small):
-    assert _plan(Layers(spark, small).bronze("ventas")).count("Scan parquet") <= 2  # node and details
+    assert _plan(Layers(spark, small).bronze("ventas")).count("Scan parquet") <= 2  # the plan and its details
 
 
 def test_null_lookup_keys_are_salted_not_split(spark):
