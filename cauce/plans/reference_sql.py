@@ -18,6 +18,7 @@ STATEMENTS = {
     "top_distributors_by_sales": "top_distributors.sql",
     "repeat_purchase_gaps": "purchase_gaps.sql",
     "prospect_funnel": "funnel_stages.sql",
+    "sales_as_of_month_close": "month_close_sales.sql",
 }
 
 # Statements that state a part of a job's rows; the tests compare them with the
@@ -61,6 +62,10 @@ OVER = {
     "approx_top_products": ("heavy_products.sql", "current_sales", "bronze_ventas"),
     "referral_source_conversion": ("origin_rates.sql", "gold", "prospect_activations"),
     "branch_monthly_sales": ("branch_month_sales.sql", None, None),
+    "distributor_monthly_retention": ("distributor_retention.sql", "current_sales",
+                                      "bronze_ventas"),
+    "products_bought_together": ("product_affinity.sql", "current_sales", "bronze_ventas"),
+    "sale_recruiter_attribution": ("sale_recruiters.sql", "current_sales", "bronze_ventas"),
 }
 
 
@@ -242,7 +247,29 @@ def orphan_statement() -> str:
     return _union(parts)
 
 
+def blank_cells_statement() -> str:
+    """Per lookup column of the report and id that leaves it blank: cause and prospects."""
+    from cauce.plans.blank_cells import LOOKUPS
+    tables = ",\n".join(f"{t}_silver AS ({silver_statement(t)})"
+                        for t in ["prospectos", *[t for t, _, _ in LOOKUPS.values()]])
+    parts = []
+    for name, (table, key, text) in LOOKUPS.items():
+        parts.append(
+            f"SELECT '{name}' AS column_name, r.{key} AS missing_id, "
+            f"CASE WHEN r.{key} IS NULL THEN 'no_id' "
+            f"WHEN r.{key} NOT IN (SELECT {key} FROM {table}) THEN 'unknown_id' "
+            f"WHEN r.{key} NOT IN (SELECT {key} FROM {table}_silver) THEN 'filtered' "
+            f"ELSE 'no_text' END AS cause, count(*) AS prospects "
+            f"FROM reached r LEFT JOIN {table}_silver l ON l.{key} = r.{key} "
+            f"WHERE l.{text} IS NULL GROUP BY r.{key}")
+    return (f"WITH {tables},\nreached AS (SELECT p.id_origen, p.id_perfil, p.id_sucursal, "
+            f"b.id_zona, z.id_region FROM prospectos_silver p "
+            f"LEFT JOIN sucursales_silver b ON b.id_sucursal = p.id_sucursal "
+            f"LEFT JOIN zonas_silver z ON z.id_zona = b.id_zona)\n{_union(parts)}")
+
+
 GENERATED = {
+    "report_blank_causes": blank_cells_statement,
     "batch_change_summary": change_counts_statement,
     "orphan_foreign_keys": orphan_statement,
     "timestamp_parse_audit": parse_audit_statement,

@@ -16,7 +16,7 @@ table; it is not a table format.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +81,10 @@ class LayerStore:
         """Row count of the table's newest run. Parquet answers a count from its file
         footers, and a run never changes once written, so each is counted once."""
         path = self.current_path(layer, table, before_run)
-        if path is None:
-            return None
+        return None if path is None else self.count(path)
+
+    def count(self, path: str) -> int:
+        """Row count of one stored folder, read once until the folder is written again."""
         if path not in self._counts:
             self._counts[path] = self.spark.read.parquet(path).count()
         return self._counts[path]
@@ -92,6 +94,13 @@ class LayerStore:
         path = self.current_path(layer, table, before_run)
         return None if path is None else self.spark.read.parquet(path)
 
+    def _log(self, layer: str, table: str, run_id: int, path: str) -> None:
+        """Append one row to a run log. It is made of literals, so no Python worker starts."""
+        (self.spark.range(0, 1, 1, 1)
+         .select(F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(path).alias("write_path"),
+                 F.current_timestamp().cast("string").alias("write_time"))
+         .write.mode("append").option("header", True).csv(self.log_dir(layer, table)))
+
     def write(self, df: DataFrame, layer: str, table: str, run_id: int = 0,
               partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as run ``run_id`` of the table, log it, and return the stored rows."""
@@ -102,10 +111,8 @@ class LayerStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        (self.spark.createDataFrame([(int(run_id), path)], "run_id BIGINT, write_path STRING")
-         .withColumn("write_time", F.current_timestamp().cast("string"))
-         .coalesce(1).write.mode("append").option("header", True)
-         .csv(self.log_dir(layer, table)))
+        self._counts.pop(path, None)
+        self._log(layer, table, run_id, path)
         self._written.setdefault((layer, table), {})[int(run_id)] = path
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
@@ -136,22 +143,21 @@ class LayerStore:
             return [bases[upto]] + [p for r, p in sorted(runs.items()) if r > upto]
         return [p for _, p in sorted(runs.items())]
 
-    def compact(self, layer: str, table: str, schema, upto_run: int) -> None:
+    def compact(self, layer: str, table: str, schema, upto_run: int,
+                fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Fold runs up to ``upto_run`` of an append-only table into one folder, so
-        readers list one folder plus the runs after it. Rerunning it rewrites the same
-        folder with the same rows."""
+        readers list one folder plus the runs after it. ``fold`` may drop rows that later
+        ones replace. Rerunning it rewrites the same folder with the same rows."""
         # Built from older compactions and raw runs only, never from the folder it
         # replaces; raw runs are kept, so a rerun rewrites the same rows.
         paths = self.appended_paths(layer, table, before_run=upto_run + 1, base_below=upto_run)
         if not paths:
             return
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = fold(self.spark.read.schema(schema).parquet(*paths))
         path = f"{self.table_dir(layer, table)}/compacted={upto_run}"
         rows.write.mode("overwrite").parquet(path)
-        (self.spark.createDataFrame([(int(upto_run), path)], "run_id BIGINT, write_path STRING")
-         .withColumn("write_time", F.current_timestamp().cast("string"))
-         .coalesce(1).write.mode("append").option("header", True)
-         .csv(self.log_dir(layer, f"{table}-compacted")))
+        self._counts.pop(path, None)
+        self._log(layer, f"{table}-compacted", upto_run, path)
         self._compacted.setdefault((layer, table), {})[int(upto_run)] = path
 
     def read_appended(self, layer: str, table: str, schema,
@@ -166,6 +172,11 @@ class LayerStore:
             return None
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_runs(self, layer: str, table: str, schema) -> DataFrame:
+        """The rows of every run of an append-only table, without its compactions."""
+        runs = self._runs_before(layer, table, before_run=None)
+        return self.spark.read.schema(schema).parquet(*[runs[r] for r in sorted(runs)])
+
     def upsert(self, df: DataFrame, layer: str, table: str, keys: Sequence[str],
                run_id: int = 0, *, partition_by: Sequence[str] = (),
                change_column: str | None = None, source_is_unique: bool = False,
