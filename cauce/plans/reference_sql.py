@@ -60,6 +60,7 @@ OVER = {
     "prospect_history_scd2": ("prospect_versions.sql", None, None),
     "distributor_sales_rank_in_zone": ("zone_sales_ranks.sql", None, None),
     "approx_top_products": ("heavy_products.sql", "current_sales", "bronze_ventas"),
+    "gold_upsert_by_group": ("merged_report.sql", "gold", "prospect_activations"),
     "referral_source_conversion": ("origin_rates.sql", "gold", "prospect_activations"),
     "branch_monthly_sales": ("branch_month_sales.sql", None, None),
     "distributor_monthly_retention": ("distributor_retention.sql", "current_sales",
