@@ -45,12 +45,11 @@ def parse_audit(layers: Layers) -> DataFrame:
             parsed = parse_date(c) if SPECS[table].parse[c] == DATE else parse_timestamp(c)
             aggs += [F.sum(F.col(c).isNull().cast("bigint")).alias(f"{c}__null"),
                      F.sum(parsed.isNotNull().cast("bigint")).alias(f"{c}__parsed")]
-        counts = staged.agg(*aggs)
-        for c in columns:
-            parts.append(counts.select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                "row_count", F.coalesce(F.col(f"{c}__null"), F.lit(0)).alias("null_text"),
-                F.coalesce(F.col(f"{c}__parsed"), F.lit(0)).alias("parsed")))
+        columns_counted = [F.struct(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("row_count"),
+            F.coalesce(F.col(f"{c}__null"), F.lit(0)).alias("null_text"),
+            F.coalesce(F.col(f"{c}__parsed"), F.lit(0)).alias("parsed")) for c in columns]
+        parts.append(staged.agg(*aggs).select(F.inline(F.array(*columns_counted))))
     return _union_all(parts).withColumn(
         "unparsed", F.col("row_count") - F.col("null_text") - F.col("parsed"))
 
@@ -107,27 +106,31 @@ def orphan_counts(layers: Layers) -> DataFrame:
     """For each link, non-NULL references, those with no parent row, and the distinct
     dangling values.
 
-    References are first counted per value (a partial aggregate, so a value used by a
-    third of the rows is one row per partition), then anti-joined with the parent's
-    distinct keys.
+    Each table is read once: a row gives a reference for every link it is the child of, and
+    a key for every link it is the parent of. Both are counted per link and value, with a
+    partial aggregate, so a value used by a third of the rows is one row per partition.
     """
     parts = []
-    for child, column, parent, parent_column in LINKS:
-        refs = (layers.bronze(child).filter(F.col(column).isNotNull())
-                .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n")))
-        keys = (layers.bronze(parent).select(F.col(parent_column).alias("_ref"))
-                .filter(F.col("_ref").isNotNull()).distinct())
-        marked = refs.join(keys.withColumn("_found", F.lit(True)), "_ref", "left")
-        dangling = F.col("_found").isNull()
-        parts.append(marked.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).cast("bigint")
-            .alias("orphan_rows"),
-            F.count(F.when(dangling, F.lit(1))).cast("bigint").alias("orphan_values"))
-            .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-                    F.lit(parent).alias("parent_table"), "checked", "orphan_rows",
-                    "orphan_values"))
-    return _union_all(parts)
+    for table in TABLES:
+        ends = [F.struct(F.lit(i).alias("link"), F.col(column).cast("bigint").alias("value"),
+                         F.lit(int(is_child)).cast("bigint").alias("refs"))
+                for i, (child, child_column, parent, parent_column) in enumerate(LINKS)
+                for is_child, owner, column in ((True, child, child_column), (False, parent, parent_column))
+                if owner == table]
+        if ends:
+            parts.append(layers.bronze(table).select(F.inline(F.array(*ends))).filter("value IS NOT NULL"))
+    values = (_union_all(parts).groupBy("link", "value")
+              .agg(F.sum("refs").alias("n"), F.min("refs").alias("least")))
+    dangling = F.col("least") == 1  # no parent's key among them
+    counts = values.groupBy("link").agg(
+        F.sum("n").alias("checked"), F.sum(F.when(dangling, F.col("n"))).alias("orphan_rows"),
+        F.count(F.when(dangling, F.lit(1))).alias("orphan_values"))
+    names = [F.struct(F.lit(i).alias("link"), F.lit(child).alias("child_table"),
+                      F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"))
+             for i, (child, column, parent, _) in enumerate(LINKS)]
+    links = layers.spark.range(1).select(F.inline(F.array(*names)))
+    return (links.join(counts, "link", "left").drop("link")
+            .fillna(0, ["checked", "orphan_rows", "orphan_values"]))
 
 
 def orphan_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Jobs that load the bronze and silver tables from all staged extracts of a folder.
 
-Each job writes its layer table as Parquet into a fresh folder under the cluster's
-shared checkpoint root and returns the stored table.
+Each job stores its layer table as Parquet in a fresh folder under the cluster's shared
+checkpoint root, one upsert per extract, and returns the stored table. The upserts hold only
+the rows of their extract, so one job writes them all. The silver jobs read the stored bronze
+table.
 """
 
 from __future__ import annotations
@@ -12,18 +14,38 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.plans.refine import Layers, current, to_bronze
+from cauce.plans.refine import Layers, current, to_bronze, to_silver
 from cauce.plans.specs import SPECS, TABLES
 from cauce.session import new_work_dir, pin_utc
+from cauce.sources.changes import RUN, ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
 from cauce.sources.staging import BATCH_DIR, batch_time_of, read_staged, table_dir
 
 
-def load_bronze(layers: Layers, store: LayerStore, table: str, run_id: int = 0) -> DataFrame:
-    """Upsert the current row of every key onto the stored bronze table."""
-    return store.upsert(layers.bronze(table), "bronze", table, [SPECS[table].key], run_id,
-                        source_is_unique=True)
+def layer_table(store: LayerStore, layer: str, table: str) -> ChangeTable:
+    """The stored ``bronze`` or ``silver`` version of a source table."""
+    spec = SPECS[table]
+    rows = to_bronze(store.spark.createDataFrame([], spec.staging_schema), spec)
+    if layer == "silver":
+        rows = to_silver(rows, spec)
+    return ChangeTable(store, layer, table, [spec.key], rows.schema)
+
+
+def stored_bronze(layers: Layers, store: LayerStore, table: str) -> ChangeTable:
+    """The bronze table with every extract upserted onto it."""
+    bronze = layer_table(store, "bronze", table)
+    bronze.load(layers.versions(table))
+    return bronze
+
+
+def stored_silver(bronze: ChangeTable, store: LayerStore, table: str) -> ChangeTable:
+    """The silver table with, for every extract that ``bronze`` stored, the rows that pass the
+    table's rule upserted onto it."""
+    silver = layer_table(store, "silver", table)
+    versions = bronze.history().withColumn(BATCH, F.timestamp_micros(RUN))
+    silver.load(to_silver(versions, SPECS[table]))
+    return silver
 
 
 def load_silver(layers: Layers, store: LayerStore, table: str, run_id: int = 0) -> DataFrame:
@@ -33,15 +55,14 @@ def load_silver(layers: Layers, store: LayerStore, table: str, run_id: int = 0)
 
 
 def bronze_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    layers = Layers(spark, tables_dir)
     store = LayerStore(spark, new_work_dir(spark, f"bronze-{table}"), fresh=True)
-    return load_bronze(layers, store, table)
+    return stored_bronze(Layers(spark, tables_dir), store, table).read()
 
 
 def silver_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    layers = Layers(spark, tables_dir)
     store = LayerStore(spark, new_work_dir(spark, f"silver-{table}"), fresh=True)
-    return load_silver(layers, store, table)
+    bronze = stored_bronze(Layers(spark, tables_dir), store, table)
+    return stored_silver(bronze, store, table).read()
 
 
 def silver_store(spark: SparkSession, tables_dir: str, purpose: str,

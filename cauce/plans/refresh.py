@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from cauce.operators.merge import replace_groups
 from cauce.plans.gold import GOLD_KEY, GOLD_TABLE, report_rows
-from cauce.plans.layer_jobs import run_concurrently
+from cauce.plans.layer_jobs import layer_table, run_concurrently
 from cauce.plans.refine import Layers, current, to_bronze, to_silver
 from cauce.plans.specs import SPECS, TABLES
 from cauce.session import new_work_dir, pin_utc
+from cauce.sources.changes import ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
 from cauce.sources.staging import BATCH_DIR, batch_time_of, read_batches, read_log, stage_batches
@@ -69,13 +70,16 @@ class Refresh:
                               spec.staging_schema)
         return staged.withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR)
 
-    def bronze(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> DataFrame:
+    def table(self, layer: str, table: str) -> ChangeTable:
+        """The stored ``bronze`` or ``silver`` table. A run writes only the rows it brings."""
+        return layer_table(self.store, layer, table)
+
+    def bronze(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> None:
         spec = SPECS[table]
         rows = current(to_bronze(self.staged_run(table, batch_times), spec), spec)
-        return self.store.upsert(rows, "bronze", table, [spec.key], run_id,
-                                 source_is_unique=True)
+        self.table("bronze", table).upsert(rows, run_id)
 
-    def silver(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> DataFrame:
+    def silver(self, table: str, batch_times: Sequence[dt.datetime], run_id: int) -> None:
         """Upsert, per key, the newest of the run's versions that passes the table's rule.
 
         Keys the run does not touch already hold their last passing version from an
@@ -85,12 +89,11 @@ class Refresh:
         spec = SPECS[table]
         typed = to_bronze(self.staged_run(table, batch_times), spec)
         passing = current(to_silver(typed, spec), spec)
-        return self.store.upsert(passing, "silver", table, [spec.key], run_id,
-                                 source_is_unique=True)
+        self.table("silver", table).upsert(passing, run_id)
 
     def gold(self, run_id: int) -> DataFrame:
-        report = report_rows(lambda t: self.store.read("silver", t, before_run=run_id + 1),
-                             lambda t: self.store.rows("silver", t, before_run=run_id + 1))
+        report = report_rows(lambda t: self.table("silver", t).read(before_run=run_id + 1),
+                             lambda t: self.table("silver", t).most_rows(before_run=run_id + 1))
         previous = self.store.read("gold", GOLD_TABLE, before_run=run_id)
         return self.store.write(replace_groups(previous, report, [GOLD_KEY]), "gold",
                                 GOLD_TABLE, run_id)
@@ -122,5 +125,3 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     if len(times) > 1:
         gold = refresh.run(layers.read_extracts, times[1:], run_id=2)
     return gold
-
-

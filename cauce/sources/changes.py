@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cauce.operators.versions import latest_per_key
+from cauce.operators.versions import BATCH, latest_per_key
 from cauce.sources.layers import LayerStore
 
 RUN = "_run"
@@ -21,11 +21,14 @@ class ChangeTable:
     runs since the last fold hold as many rows as the folded table, they are folded into it.
     Each fold therefore writes at most twice the rows that arrived since the one before, and
     all writes together stay within three times the rows that ever arrived.
+
+    ``order`` names a column that decides instead of the run which row of a key is newest,
+    for rows that do not arrive in time order.
     """
 
     def __init__(self, store: LayerStore, layer: str, table: str, keys: Sequence[str],
-                 schema: StructType):
-        self.store, self.layer, self.table = store, layer, table
+                 schema: StructType, order: str = RUN):
+        self.store, self.layer, self.table, self.order = store, layer, table, order
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self.schema = StructType([*schema.fields, StructField(RUN, LongType(), True)])
@@ -33,26 +36,60 @@ class ChangeTable:
     def upsert(self, rows: DataFrame, run_id: int) -> int:
         """Store ``rows`` (one per key) as run ``run_id`` and return how many rows were written,
         folded ones included. Repeating a run replaces its rows."""
+        self._check_kept(run_id - 1)
         stamped = rows.select(*self.columns, F.lit(run_id).cast("bigint").alias(RUN))
         self.store.write(stamped, self.layer, self.table, run_id)
         written = self.store.count(f"{self.store.table_dir(self.layer, self.table)}/run={run_id}")
         base, *later = self.store.appended_paths(self.layer, self.table, before_run=run_id + 1)
         repeated = base.endswith(f"/compacted={run_id}")
         if repeated or later and sum(map(self.store.count, later)) >= self.store.count(base):
-            self.store.compact(self.layer, self.table, self.schema, run_id,
-                               fold=lambda df: latest_per_key(df, self.keys, RUN))
+            self._fold(run_id)
             written += self.store.count(
                 f"{self.store.table_dir(self.layer, self.table)}/compacted={run_id}")
         return written
 
+    def load(self, extracts: DataFrame, time: str = BATCH) -> None:
+        """Upsert every extract of ``extracts`` onto the table, which must be new, all in one
+        write. Each becomes a run of its own, numbered by its ``time`` in microseconds. Copies
+        of a row within an extract are stored, and count once when the table is read."""
+        if self.store.run_ids(self.layer, self.table):
+            raise ValueError(f"{self.layer}.{self.table} has runs already; upsert onto them")
+        rows = extracts.select(*self.columns, F.unix_micros(time).alias(RUN))
+        if not self.store.write_runs(rows, self.layer, self.table, RUN):
+            self.upsert(rows.drop(RUN), 0)
+
+    def _fold(self, run_id: int) -> None:
+        self.store.compact(self.layer, self.table, self.schema, run_id,
+                           fold=lambda df: latest_per_key(df, self.keys, self.order))
+
+    def _check_kept(self, run_id: int) -> None:
+        oldest = self.store.oldest_kept(self.layer, self.table)
+        if oldest is not None and run_id < oldest:
+            raise ValueError(f"{self.layer}.{self.table} before run {oldest} has expired")
+
+    def versions(self) -> list[int]:
+        """The runs after which the table can be read, oldest first."""
+        oldest = self.store.oldest_kept(self.layer, self.table)
+        return [r for r in self.store.run_ids(self.layer, self.table) if oldest is None or r >= oldest]
+
+    def expire(self, upto_run: int) -> None:
+        """Delete what only versions older than the one current at ``upto_run`` need. That one
+        and all later ones stay readable. Repeating it deletes nothing."""
+        base = max((r for r in self.versions() if r <= upto_run), default=None)
+        if base is not None and base != self.store.oldest_kept(self.layer, self.table):
+            self._fold(base)
+            self.store.expire(self.layer, self.table, base)
+
     def history(self) -> DataFrame:
         """The rows every run brought, with the run's number in ``_run``."""
         return self.store.read_runs(self.layer, self.table, self.schema)
 
     def read(self, before_run: int | None = None) -> DataFrame | None:
         """The current row of every key, as of runs older than ``before_run`` when given."""
+        if before_run is not None:
+            self._check_kept(before_run - 1)
         rows = self.store.read_appended(self.layer, self.table, self.schema, before_run)
-        return None if rows is None else latest_per_key(rows, self.keys, RUN).drop(RUN)
+        return None if rows is None else latest_per_key(rows, self.keys, self.order).drop(RUN)
 
     def most_rows(self, before_run: int | None = None) -> int:
         """An upper bound of the rows ``read`` returns, from the counts in the file footers."""

@@ -45,7 +45,6 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.fresh = fresh
         self._written: dict[tuple[str, str], dict[int, str]] = {}
-        self._compacted: dict[tuple[str, str], dict[int, str]] = {}
         self._counts: dict[str, int] = {}
 
     def table_dir(self, layer: str, table: str) -> str:
@@ -94,12 +93,15 @@ class LayerStore:
         path = self.current_path(layer, table, before_run)
         return None if path is None else self.spark.read.parquet(path)
 
-    def _log(self, layer: str, table: str, run_id: int, path: str) -> None:
-        """Append one row to a run log. It is made of literals, so no Python worker starts."""
-        (self.spark.range(0, 1, 1, 1)
-         .select(F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(path).alias("write_path"),
-                 F.current_timestamp().cast("string").alias("write_time"))
-         .write.mode("append").option("header", True).csv(self.log_dir(layer, table)))
+    def _log(self, layer: str, name: str, paths: dict[int, str]) -> None:
+        """Append a row per run to a run log. They are made of literals, so no Python worker
+        starts."""
+        rows = [F.struct(F.lit(int(run)).cast("bigint").alias("run_id"), F.lit(path).alias("write_path"))
+                for run, path in paths.items()]
+        (self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+         .withColumn("write_time", F.current_timestamp().cast("string"))
+         .write.mode("append").option("header", True).csv(self.log_dir(layer, name)))
+        self._written.setdefault((layer, name), {}).update({int(r): p for r, p in paths.items()})
 
     def write(self, df: DataFrame, layer: str, table: str, run_id: int = 0,
               partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,29 +114,45 @@ class LayerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._counts.pop(path, None)
-        self._log(layer, table, run_id, path)
-        self._written.setdefault((layer, table), {})[int(run_id)] = path
+        self._log(layer, table, {run_id: path})
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
-    def _runs_before(self, layer: str, table: str, before_run: int | None,
-                     compacted: bool = False) -> dict[int, str]:
+    def write_runs(self, df: DataFrame, layer: str, table: str, run_column: str) -> list[int]:
+        """Write the rows of every value of ``run_column`` as a run of its own, all in one job.
+        Returns the runs. Rows in which it is NULL belong to no run, so there must be none."""
+        # One number per run, which the log needs too.
+        runs = [r[0] for r in df.select(run_column).distinct().orderBy(run_column).collect()]
+        if runs:
+            folder = self.table_dir(layer, table)
+            (df.withColumn("run", F.col(run_column)).hint("rebalance", "run")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run").parquet(folder))
+            paths = {run: f"{folder}/run={run}" for run in runs}
+            for path in paths.values():
+                self._counts.pop(path, None)
+            self._log(layer, table, paths)
+        return runs
+
+    def _runs_before(self, layer: str, name: str, before_run: int | None) -> dict[int, str]:
         if self.fresh:
-            memo = self._compacted if compacted else self._written
-            runs = memo.get((layer, table), {})
+            runs = self._written.get((layer, name), {})
         else:
-            name = f"{table}-compacted" if compacted else table
             log = self.runs(layer, name)
             runs = {} if log is None else {r.run_id: r.write_path for r in
                                            log.select("run_id", "write_path").collect()}
         return {r: p for r, p in runs.items() if before_run is None or r < before_run}
 
+    def run_ids(self, layer: str, table: str) -> list[int]:
+        """Every run of the table, oldest first."""
+        return sorted(self._runs_before(layer, table, None))
+
     def appended_paths(self, layer: str, table: str, before_run: int | None = None,
                        base_below: int | None = None) -> list[str]:
         """Folders holding an append-only table as of runs older than ``before_run``: the
         newest compaction among them (older than ``base_below`` when given), then every
         run after it."""
-        bases = self._runs_before(layer, table, before_run, compacted=True)
+        bases = self._runs_before(layer, f"{table}-compacted", before_run)
         if base_below is not None:
             bases = {r: p for r, p in bases.items() if r < base_below}
         runs = self._runs_before(layer, table, before_run)
@@ -157,8 +175,40 @@ class LayerStore:
         path = f"{self.table_dir(layer, table)}/compacted={upto_run}"
         rows.write.mode("overwrite").parquet(path)
         self._counts.pop(path, None)
-        self._log(layer, f"{table}-compacted", upto_run, path)
-        self._compacted.setdefault((layer, table), {})[int(upto_run)] = path
+        self._log(layer, f"{table}-compacted", {upto_run: path})
+
+    def oldest_kept(self, layer: str, table: str) -> int | None:
+        """The oldest run that ``expire`` left readable; None if it never ran."""
+        return max(self._runs_before(layer, f"{table}-expired", None), default=None)
+
+    def expire(self, layer: str, table: str, run: int) -> list[str]:
+        """Give up the versions of an append-only table before ``run``, which must be compacted.
+
+        Deletes the folders that no later version needs, if this store wrote them. Returns
+        those that other processes wrote, which stay for their owner to delete.
+        """
+        if run not in self._runs_before(layer, f"{table}-compacted", None):
+            raise ValueError(f"run {run} of {layer}.{table} is not compacted")
+        known = self.oldest_kept(layer, table)
+        if known is not None and run <= known:
+            return []
+        needless = {(table, r): p for r, p in self._runs_before(layer, table, run + 1).items()
+                    if known is None or r > known}
+        needless |= {(f"{table}-compacted", r): p for r, p in
+                     self._runs_before(layer, f"{table}-compacted", run).items()
+                     if known is None or r >= known}
+        # Logged first, so no reader looks for a folder that is already gone.
+        self._log(layer, f"{table}-expired", {run: self.table_dir(layer, table)})
+        left = []
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for (name, r), path in needless.items():
+            if self._written.get((layer, name), {}).get(r) != path:
+                left.append(path)
+                continue
+            folder = hadoop.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._counts.pop(path, None)
+        return left
 
     def read_appended(self, layer: str, table: str, schema,
                       before_run: int | None = None) -> DataFrame | None:
@@ -173,8 +223,11 @@ class LayerStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_runs(self, layer: str, table: str, schema) -> DataFrame:
-        """The rows of every run of an append-only table, without its compactions."""
-        runs = self._runs_before(layer, table, before_run=None)
+        """The rows of every run of an append-only table that has not expired, without its
+        compactions."""
+        oldest = self.oldest_kept(layer, table)
+        runs = {r: p for r, p in self._runs_before(layer, table, before_run=None).items()
+                if oldest is None or r > oldest}
         return self.spark.read.schema(schema).parquet(*[runs[r] for r in sorted(runs)])
 
     def upsert(self, df: DataFrame, layer: str, table: str, keys: Sequence[str],

@@ -2,9 +2,8 @@
 
 The stream's checkpoint records which files were read, so a restart on the same
 checkpoint reads only files that arrived since; removed files are ignored. Each
-micro-batch writes run ``epoch + 1`` of its tables and merges onto the newest run older
-than that, so replaying a micro-batch after a failure rewrites the same run with the
-same rows instead of merging onto its own output.
+micro-batch writes its rows as run ``epoch + 1`` of its table, so replaying a micro-batch
+after a failure rewrites the same run with the same rows.
 """
 
 from __future__ import annotations
@@ -13,12 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cauce.operators.versions import latest_per_key
+from cauce.plans.layer_jobs import layer_table
 from cauce.plans.refine import to_bronze
 from cauce.plans.specs import SPECS
 from cauce.session import pin_utc
+from cauce.sources.changes import ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
 from cauce.sources.staging import AVRO, BATCH_DIR, batch_time_of, table_dir
@@ -37,27 +38,30 @@ def staged_stream(spark: SparkSession, staging_root: str, table: str,
     return stream.withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR)
 
 
+def streamed_table(store: LayerStore, table: str) -> ChangeTable:
+    """The streamed bronze table. A file stream does not promise to deliver extracts in time
+    order, so the rows keep ``batch_time``, and it decides which row of a key is newest."""
+    bronze = layer_table(store, "bronze", table)
+    schema = StructType([*(bronze.schema[c] for c in bronze.columns), StructField(BATCH, TimestampType())])
+    return ChangeTable(store, "bronze", table, bronze.keys, schema, order=BATCH)
+
+
 def bronze_upsert(store: LayerStore, table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: type the micro-batch, keep per key the row of its
-    greatest batch time, and upsert that onto the stored bronze table.
-
-    A file stream does not promise to deliver extracts in time order, so the stored
-    table keeps ``batch_time`` and a row only replaces a stored row that is not newer.
-    ``read_bronze`` drops the column again.
-    """
+    greatest batch time, and upsert that onto the stored bronze table. Only the
+    micro-batch's rows are written."""
     spec = SPECS[table]
+    bronze = streamed_table(store, table)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = latest_per_key(to_bronze(batch, spec), [spec.key], BATCH)
-        store.upsert(rows, "bronze", table, [spec.key], run_id=epoch_id + 1,
-                     source_is_unique=True, order_column=BATCH)
+        bronze.upsert(latest_per_key(to_bronze(batch, spec), [spec.key], BATCH), run_id=epoch_id + 1)
 
     return apply
 
 
 def read_bronze(store: LayerStore, table: str) -> DataFrame | None:
     """The streamed bronze table with the declared bronze columns."""
-    stored = store.read("bronze", table)
+    stored = streamed_table(store, table).read()
     return None if stored is None else stored.drop(BATCH)
 
 

@@ -1,5 +1,9 @@
 """Tables stored as changes, on made-up rows."""
 
+import os
+
+import pytest
+
 from cauce.sources.changes import ChangeTable
 from cauce.sources.layers import LayerStore
 
@@ -37,3 +41,31 @@ def test_a_repeated_run_replaces_its_rows_even_after_a_fold(spark, workdir):
     assert _read(table) == [(1, "b"), (None, "x"), (None, "x")]
     table.upsert(_rows(spark, (1, "c"), (2, "c")), 2)
     assert _read(table) == [(1, "c"), (2, "c"), (None, "x")]
+
+
+def test_loaded_extracts_are_versions_and_old_ones_expire(spark, workdir):
+    table = _table(spark, workdir, fresh=True)
+    extracts = spark.sql("""SELECT k, v, timestamp_micros(t) AS batch_time FROM VALUES
+        (1L, 'a', 10L), (1L, 'a', 10L), (2L, 'a', 10L), (1L, 'b', 20L), (3L, 'c', 30L), (1L, NULL, 40L)
+        AS r(k, v, t)""")
+    table.load(extracts)
+    assert table.versions() == [10, 20, 30, 40]
+    states = {v: _read(table, v + 1) for v in table.versions()}
+    assert states[10] == [(1, "a"), (2, "a")] and states[40] == [(1, None), (2, "a"), (3, "c")]
+    folder = table.store.table_dir("bronze", "t")
+    for _ in range(2):  # the second time changes nothing
+        table.expire(25)
+        assert table.versions() == [20, 30, 40]
+        assert {v: _read(table, v + 1) for v in table.versions()} == {v: states[v] for v in (20, 30, 40)}
+        assert {f for f in os.listdir(folder) if "=" in f} == {"compacted=20", "run=30", "run=40"}
+    for expired in (lambda: table.read(before_run=11), lambda: table.upsert(_rows(spark, (1, "z")), 20)):
+        with pytest.raises(ValueError):
+            expired()
+    table.expire(5)
+    assert table.versions() == [20, 30, 40]
+
+
+def test_loading_no_extract_gives_an_empty_table(spark, workdir):
+    table = _table(spark, workdir, fresh=True)
+    table.load(spark.sql("SELECT 1L AS k, 'a' AS v, current_timestamp() AS batch_time WHERE false"))
+    assert _read(table) == []

@@ -74,6 +74,6 @@ def test_refresh_over_two_runs_keeps_stale_and_missing_rows(spark, workdir):
     assert sorted(r.ID for r in first.collect()) == [1, 2]
     second = refresh.run(read, [DAY2], run_id=2)
     assert sorted(r.ID for r in second.collect()) == [1, 2]
-    bronze = {r.id_prospecto: r.estatus for r in refresh.store.read("bronze", "prospectos").collect()}
+    bronze = {r.id_prospecto: r.estatus for r in refresh.table("bronze", "prospectos").read().collect()}
     assert bronze == {1: "INACTIVO\r", 2: "ACTIVO\r"}
-    assert refresh.store.read("silver", "prospectos").count() == 2
+    assert refresh.table("silver", "prospectos").read().count() == 2
