@@ -1,24 +1,10 @@
 """DataFrame operators the layer jobs are composed of."""
 
 from cauce.operators.merge import collapse_copies, upsert
-from cauce.operators.transforms import (
-    after,
-    after_text,
-    derive,
-    enrich,
-    fill_nulls,
-    first_event,
-    fits_broadcast,
-    keep_status,
-    project,
-    rename,
-    status_matches,
-    where,
-)
+from cauce.operators.transforms import enrich, first_event, fits_broadcast, rename, status_matches
 from cauce.operators.versions import latest_per_key, version_starts
 
 __all__ = [
-    "after", "after_text", "collapse_copies", "derive", "enrich", "fill_nulls",
-    "first_event", "fits_broadcast", "keep_status", "latest_per_key", "project", "rename",
-    "status_matches", "upsert", "version_starts", "where",
+    "collapse_copies", "enrich", "first_event", "fits_broadcast", "latest_per_key", "rename",
+    "status_matches", "upsert", "version_starts",
 ]

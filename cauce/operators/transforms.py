@@ -8,28 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce.functions.text import strip_line_breaks
-from cauce.functions.time import CUTOFF, cutoff_instant
 
 # Largest lookup (in rows) that a join may broadcast. The count is checked before the
 # hint is given; a larger lookup is joined by shuffle instead.
 MAX_BROADCAST_ROWS = 500_000
 
 
-def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in that order."""
-    return df.select(*columns)
-
-
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select ``mapping``'s keys, renamed to its values, in mapping order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def derive(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
-    """Replace columns in place or append new ones."""
-    return df.withColumns(dict(expressions))
-
-
 def status_matches(column: str, value: str, clean: str | None = None) -> Column:
     """The status predicate of a silver rule.
 
@@ -44,38 +33,6 @@ def status_matches(column: str, value: str, clean: str | None = None) -> Column:
     return c == F.lit(value)
 
 
-def keep_status(df: DataFrame, column: str, value: str, clean: str | None = None) -> DataFrame:
-    """Keep rows whose status equals ``value``.
-
-    ``clean="rewrite"`` also overwrites the column with its cleaned value.
-    """
-    if clean == "rewrite":
-        df = df.withColumn(column, strip_line_breaks(column))
-    return df.filter(status_matches(column, value, clean))
-
-
-def after(df: DataFrame, column: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Strictly after the cutoff instant; the boundary and NULL are dropped."""
-    return df.filter(F.col(column) > cutoff_instant(cutoff))
-
-
-def after_text(df: DataFrame, column: str, cutoff: str = CUTOFF) -> DataFrame:
-    """The same predicate on unparsed text: a string comparison, so
-    ``"2024-01-01 00:00:00.0"`` and ``"N/D"`` pass while NULL fails."""
-    return df.filter(F.col(column) > F.lit(cutoff))
-
-
-def where(df: DataFrame, *predicates: Column) -> DataFrame:
-    """Keep rows passing every predicate (chained filters are ANDed)."""
-    for p in predicates:
-        df = df.filter(p)
-    return df
-
-
-def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    return df.fillna(dict(defaults))
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

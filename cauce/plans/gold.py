@@ -38,10 +38,9 @@ def activations(sales: DataFrame) -> DataFrame:
 
 
 def report_rows(silver: Callable[[str], DataFrame],
-                rows: Callable[[str], int | None] = lambda table: None) -> DataFrame:
-    """Build the report from the silver tables (``silver(name)`` returns one;
-    ``rows(name)``, when known, its recorded row count, which bounds a lookup's size
-    without counting it again).
+                rows: Callable[[str], int]) -> DataFrame:
+    """Build the report from the silver tables. ``silver(name)`` returns one, and
+    ``rows(name)`` an upper bound of its rows, so no lookup is computed to measure it.
 
     All joins are left outer on one column; NULL keys never match. The lookups
     (branch, zone, region, origin, profile) are broadcast when their checked size
@@ -67,7 +66,7 @@ def report_rows(silver: Callable[[str], DataFrame],
     df = lookup(df, "referidos_asignaciones", "id_referido", ["fechaAsignacion"])
     distributors = enrich(silver("distribuidores").select("id_distribuidor", "id_prospecto"),
                           activations(silver("ventas")), "id_distribuidor",
-                          ["FechaActivacion"])
+                          ["FechaActivacion"], lookup_rows=rows("ventas"))
     # One activation per distributor, so this lookup has at most one row per distributor.
     df = enrich(df, distributors, "id_prospecto", ["id_distribuidor", "FechaActivacion"],
                 lookup_rows=rows("distribuidores"))
@@ -87,4 +86,4 @@ def report_from_extracts(spark: SparkSession, extracts: Callable[[str], DataFram
     """The report over any source of staged extracts: ``extracts(table)`` returns a
     table's rows with its declared staging columns and ``batch_time``."""
     from cauce.plans.refine import Layers
-    return report_rows(Layers(spark, extracts=extracts).silver)
+    return Layers(spark, extracts=extracts).gold

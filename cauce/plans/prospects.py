@@ -99,8 +99,12 @@ FEATURES = ("id_origen", "id_perfil", "id_sucursal", "resultado_historialCredito
 
 
 def propensity_frame(silver_prospects: DataFrame, bronze_prospects: DataFrame,
-                     gold: DataFrame) -> DataFrame:
-    """Active prospects with their categorical features and whether they activated."""
+                     gold: DataFrame, branches: DataFrame) -> DataFrame:
+    """Active prospects with their categorical features and whether they activated.
+
+    Branch ids that are not in ``branches`` share one category, so the model has at most one
+    weight per branch, however many dangling ids the prospects hold.
+    """
     activated = (gold.groupBy("ID").agg(
         F.max(F.col("FECHA_ACTIVACION").isNotNull().cast("double")).alias("activated"))
         .withColumnRenamed("ID", "id_prospecto"))
@@ -109,8 +113,13 @@ def propensity_frame(silver_prospects: DataFrame, bronze_prospects: DataFrame,
             .join(credit, "id_prospecto", "left")
             .join(activated, "id_prospecto", "left")
             .fillna({"activated": 0.0}))
-    return base.withColumns({f"{c}_cat": F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
-                             for c in FEATURES})
+    known = branches.select("id_sucursal", F.lit(True).alias("_known")).distinct()
+    rows = base.join(known, "id_sucursal", "left")
+    categories = {f"{c}_cat": F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in FEATURES}
+    categories["id_sucursal_cat"] = (
+        F.when(F.col("id_sucursal").isNull() | F.col("_known"), categories["id_sucursal_cat"])
+        .otherwise("unknown"))
+    return rows.withColumns(categories).drop("_known")
 
 
 def fit_propensity(frame: DataFrame):
@@ -143,7 +152,7 @@ def activation_propensity_model(spark: SparkSession, tables_dir: str) -> DataFra
     from origin, profile, branch and credit result."""
     layers = Layers(spark, tables_dir)
     frame = propensity_frame(layers.silver("prospectos"), layers.bronze("prospectos"),
-                             layers.gold)
+                             layers.gold, layers.bronze("sucursales"))
     store = LayerStore(spark, new_work_dir(spark, "propensity"), fresh=True)
     frame = store.write(frame, "work", "propensity_frame")
     return score(fit_propensity(frame), frame)

@@ -67,6 +67,7 @@ class Layers:
             extracts = Extracts(spark, tables_dir).read
         self.read_extracts = extracts
         self._cache: dict[tuple[str, str], DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def _memo(self, kind: str, table: str, build) -> DataFrame:
         key = (kind, table)
@@ -88,7 +89,14 @@ class Layers:
         return self._memo("silver", table,
                           lambda: current(to_silver(self.versions(table), spec), spec))
 
+    def most_rows(self, table: str) -> int:
+        """An upper bound of the rows of any layer of ``table``: its staged rows, which Parquet
+        counts from its file footers."""
+        if table not in self._counts:
+            self._counts[table] = self.read_extracts(table).count()
+        return self._counts[table]
+
     @cached_property
     def gold(self) -> DataFrame:
         from cauce.plans.gold import report_rows
-        return report_rows(self.silver)
+        return report_rows(self.silver, self.most_rows)

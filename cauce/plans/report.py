@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from cauce.functions.time import month_utc
 from cauce.plans.refine import Layers
 
-ATTRIBUTES = ("NOMBRE_PROSPECTO", "ORIGEN", "PERFIL", "SUCURSAL", "ZONA", "REGION",
-              "FECHA_CAPTURA")
 
-
-def per_prospect(gold: DataFrame) -> DataFrame:
-    """One row per ID: its attributes, first assignment and first activation."""
-    return gold.groupBy("ID", *ATTRIBUTES).agg(
+def per_prospect(gold: DataFrame, *attributes: str) -> DataFrame:
+    """One row per ID: the named attributes, first assignment and first activation."""
+    return gold.groupBy("ID", *attributes).agg(
         F.min("FECHA_ASIGNACION").alias("first_assigned"),
         F.min("FECHA_ACTIVACION").alias("first_activation"))
 
@@ -30,7 +27,7 @@ def _activated() -> F.Column:
 
 
 def rate_by_region(gold: DataFrame) -> DataFrame:
-    return (per_prospect(gold).groupBy("REGION")
+    return (per_prospect(gold, "REGION").groupBy("REGION")
             .agg(F.count(F.lit(1)).alias("prospects"), F.sum(_activated()).alias("activated"))
             .withColumn("rate", (F.col("activated") / F.col("prospects")).cast("double")))
 
@@ -88,7 +85,7 @@ def origin_profile_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def by_branch(gold: DataFrame) -> DataFrame:
-    return (per_prospect(gold).groupBy("SUCURSAL", "ZONA", "REGION")
+    return (per_prospect(gold, "SUCURSAL", "ZONA", "REGION").groupBy("SUCURSAL", "ZONA", "REGION")
             .agg(F.count(F.lit(1)).alias("prospects"), F.sum(_activated()).alias("activated")))
 
 
@@ -103,7 +100,7 @@ COHORT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])"
 def cohorts(gold: DataFrame) -> DataFrame:
     cohort = F.when(F.col("FECHA_CAPTURA").rlike(COHORT_PATTERN),
                     F.substring("FECHA_CAPTURA", 1, 7))
-    return (per_prospect(gold)
+    return (per_prospect(gold, "FECHA_CAPTURA")
             .select(cohort.alias("cohort_month"),
                     month_utc("first_activation").alias("activation_month"))
             .groupBy("cohort_month", "activation_month")
@@ -208,10 +205,8 @@ def gold_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                          layers.silver("distribuidores"), layers.silver("prospectos"))
 
 
-
-
 def rate_by_origin(gold: DataFrame) -> DataFrame:
-    return (per_prospect(gold).groupBy("ORIGEN")
+    return (per_prospect(gold, "ORIGEN").groupBy("ORIGEN")
             .agg(F.count(F.lit(1)).alias("prospects"), F.sum(_activated()).alias("activated"))
             .withColumn("rate", (F.col("activated") / F.col("prospects")).cast("double")))
 

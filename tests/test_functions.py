@@ -16,7 +16,8 @@ from cauce.functions import (
     price_to_decimal,
     strip_line_breaks,
 )
-from cauce.operators.transforms import after_text, status_matches
+from cauce.operators.transforms import status_matches
+from cauce.plans.specs import SPECS
 
 
 def test_timestamp_needs_exactly_one_fraction_digit(spark):
@@ -62,8 +63,8 @@ def test_status_rules(spark):
 def test_text_cutoff_compares_strings(spark):
     values = ["2024-01-01 00:00:00.0", "2024-01-01 00:00:00", "2023-12-31 23:59:59.0", "N/D",
               "junk", "0000-00-00 00:00:00", None]
-    df = spark.createDataFrame([(v,) for v in values], "u string")
-    kept = {r[0] for r in after_text(df, "u").collect()}
+    df = spark.createDataFrame([(v, "ACTIVO") for v in values], "updated_at string, estatus string")
+    kept = {r[0] for r in df.filter(SPECS["prospectos"].silver_rule()).collect()}
     assert kept == {"2024-01-01 00:00:00.0", "N/D", "junk"}
 
 

@@ -46,3 +46,18 @@ def test_null_lookup_keys_are_salted_not_split(spark):
     look = spark.range(100).selectExpr("id AS k", "id * 2 AS v")
     plan = _plan(enrich(left, look, "k", ["v"], max_broadcast_rows=0))
     assert "Union" not in plan and "_join_salt" in plan
+
+
+def test_reports_run_no_lookup_to_measure_it(spark, small, monkeypatch):
+    def measured(*args, **kwargs):
+        raise AssertionError("a lookup was computed to measure it")
+    monkeypatch.setattr("cauce.operators.transforms.fits_broadcast", measured)
+    assert rate_by_region(Layers(spark, small).gold).count() > 0
+
+
+def test_dangling_references_read_each_table_once(spark, small):
+    from cauce.plans.audits import orphan_counts, parse_audit
+    layers = Layers(spark, small)
+    optimized = orphan_counts(layers)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("parquet") == 10
+    assert parse_audit(layers)._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 5

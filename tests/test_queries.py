@@ -138,14 +138,26 @@ def test_history_versions_end_with_current_bronze(spark, small):
     assert hist.filter("valid_to <= valid_from").count() == 0
 
 
-def test_propensity_scores_rank_held_out_prospects(spark, small):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    layers = Layers(spark, f"{small}/../sf0.01")
-    frame = prospects.propensity_frame(layers.silver("prospectos"), layers.bronze("prospectos"),
-                                       layers.gold).cache()
-    train, test = frame.randomSplit([0.8, 0.2], seed=11)
-    scored = prospects.score(prospects.fit_propensity(train), test)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="activated") \
-        .evaluate(scored.withColumn("activated", F.col("activated").cast("double")))
-    assert auc > 0.5
+def test_propensity_scores_find_a_planted_signal(spark):
+    """Made-up prospects: those of origin 1 activate four times as often as the others."""
+    ids = spark.range(2000).selectExpr(
+        "id AS id_prospecto", "id % 2 AS id_origen", "id % 3 AS id_perfil", "id % 7 AS id_sucursal",
+        "IF(id % 5 = 0, NULL, 'BUENO') AS resultado_historialCredito",
+        "pmod(xxhash64(id), 10) < IF(id % 2 = 1, 8, 2) AS active")
+    gold = ids.selectExpr("id_prospecto AS ID", "IF(active, timestamp'2024-02-01', NULL) AS FECHA_ACTIVACION")
+    branches = spark.range(5).selectExpr("id AS id_sucursal")
+    frame = prospects.propensity_frame(ids, ids, gold, branches).cache()
+    categories = {r[0] for r in frame.select("id_sucursal_cat").distinct().collect()}
+    assert categories == {"0", "1", "2", "3", "4", "unknown"}
+    test = F.pmod(F.xxhash64("id_prospecto", F.lit(1)), F.lit(5)) == 0
+    scored = prospects.score(prospects.fit_propensity(frame.filter(~test)), frame.filter(test)).toPandas()
     frame.unpersist()
+
+    def auc(labels):
+        ranks = scored["score"].rank()
+        n = labels.sum()
+        return (ranks[labels].sum() - n * (n + 1) / 2) / (n * (len(labels) - n))
+
+    truth = scored["activated"] == 1
+    shuffled = truth.sample(frac=1, random_state=1).reset_index(drop=True)
+    assert auc(truth) > 0.7 and auc(truth) > auc(shuffled) + 0.15
