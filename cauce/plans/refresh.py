@@ -1,6 +1,6 @@
-"""The daily refresh: stage the new extracts, upsert them into bronze, rebuild silver
-from bronze and upsert it, then rebuild the report and upsert it into gold, all on top
-of the tables earlier runs left.
+"""The daily refresh: stage the new extracts, upsert them into bronze and, where they pass
+the row rules, into silver, then rebuild the report rows of the prospects they touch, all on
+top of the tables earlier runs left.
 
 Rows are never deleted: a prospect that turns inactive keeps its last passing version
 in silver and its rows in gold, so an incremental history can differ from a rebuild
@@ -17,12 +17,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.operators.merge import replace_groups
-from cauce.plans.gold import GOLD_KEY, GOLD_TABLE, report_rows
+from cauce.plans.gold import GOLD_INPUTS, GOLD_KEY, GOLD_TABLE, report_rows
 from cauce.plans.layer_jobs import layer_table, run_concurrently
 from cauce.plans.refine import Layers, current, to_bronze, to_silver
 from cauce.plans.specs import SPECS, TABLES
-from cauce.session import new_work_dir, pin_utc
+from cauce.plans.touched import touched_prospects
+from cauce.session import new_work_dir, pin_utc, stored
 from cauce.sources.changes import ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
@@ -92,11 +92,20 @@ class Refresh:
         self.table("silver", table).upsert(passing, run_id)
 
     def gold(self, run_id: int) -> DataFrame:
-        report = report_rows(lambda t: self.table("silver", t).read(before_run=run_id + 1),
-                             lambda t: self.table("silver", t).most_rows(before_run=run_id + 1))
+        """Rebuild the report rows of the prospects that the run touched, and keep all others."""
+        tables = {t: self.table("silver", t) for t in GOLD_INPUTS}
+        silver = {t: table.read(before_run=run_id + 1) for t, table in tables.items()}
         previous = self.store.read("gold", GOLD_TABLE, before_run=run_id)
-        return self.store.write(replace_groups(previous, report, [GOLD_KEY]), "gold",
-                                GOLD_TABLE, run_id)
+        kept = None
+        if previous is not None:
+            touched = stored(touched_prospects(
+                lambda t: tables[t].read(before_run=run_id), silver.__getitem__,
+                lambda t: tables[t].brought(run_id)), "touched-prospects")
+            kept = previous.join(touched, F.col(GOLD_KEY) == F.col("id_prospecto"), "left_anti")
+            silver["prospectos"] = silver["prospectos"].join(touched, "id_prospecto", "left_semi")
+        report = report_rows(silver.__getitem__, lambda t: tables[t].most_rows(before_run=run_id + 1))
+        rows = report if kept is None else kept.unionByName(report)
+        return self.store.write(rows, "gold", GOLD_TABLE, run_id)
 
     def run(self, extracts: Callable[[str], DataFrame], batch_times: Sequence[dt.datetime],
             run_id: int) -> DataFrame:

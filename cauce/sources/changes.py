@@ -84,6 +84,11 @@ class ChangeTable:
         """The rows every run brought, with the run's number in ``_run``."""
         return self.store.read_runs(self.layer, self.table, self.schema)
 
+    def brought(self, run_id: int) -> DataFrame:
+        """The rows that run ``run_id`` upserted."""
+        return self.store.spark.read.schema(self.schema).parquet(
+            f"{self.store.table_dir(self.layer, self.table)}/run={run_id}").drop(RUN)
+
     def read(self, before_run: int | None = None) -> DataFrame | None:
         """The current row of every key, as of runs older than ``before_run`` when given."""
         if before_run is not None:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from helpers import DAY1, DAY2, extracts_from, lookups, prospect
+from pyspark.sql import functions as F
 
 from cauce.plans.gold import report_from_extracts
 from cauce.plans.refine import Layers
@@ -77,3 +78,42 @@ def test_refresh_over_two_runs_keeps_stale_and_missing_rows(spark, workdir):
     bronze = {r.id_prospecto: r.estatus for r in refresh.table("bronze", "prospectos").read().collect()}
     assert bronze == {1: "INACTIVO\r", 2: "ACTIVO\r"}
     assert refresh.table("silver", "prospectos").read().count() == 2
+
+
+def test_each_refresh_equals_the_report_of_all_extracts_so_far(spark, workdir):
+    """Made-up changes that reach a prospect from every table, some moving off another one."""
+    day3 = DAY2 + dt.timedelta(days=1)
+    tables = lookups()
+    tables["prospectos"] = [prospect(i, id_sucursal=1 + i % 2) for i in range(1, 7)]
+    sent = "2024-02-01 10:00:00.0"
+    tables["referidos_asignaciones"] = [
+        dict(id_asignacion=7, fechaAsignacion=sent, id_referido=1001, batch_time=DAY1),
+        dict(id_asignacion=7, fechaAsignacion=sent, id_referido=1002, batch_time=DAY2)]
+    tables["distribuidores"] = [
+        dict(id_distribuidor=50, id_prospecto=3, estatus="activo", batch_time=DAY1),
+        dict(id_distribuidor=51, id_prospecto=4, estatus="activo", batch_time=DAY1),
+        dict(id_distribuidor=50, id_prospecto=5, estatus="activo", batch_time=day3)]
+    tables["ventas"] = [
+        dict(id_venta=1, fechaVenta=sent, id_distribuidor=50, batch_time=DAY1),
+        dict(id_venta=1, fechaVenta=sent, id_distribuidor=51, batch_time=DAY2)]
+    tables["sucursales"].append(dict(id_sucursal=2, descripcionSucursal="SUC DOS", id_zona=10,
+                                     estatus="ACTIVO", batch_time=DAY2))
+    tables["regiones"].append(dict(id_region=2, descripcionRegion="DOS B", batch_time=day3))
+    tables["prospectos"] += [prospect(6, status="INACTIVO", day=DAY2), prospect(6, day=day3, primerNombre="EVA")]
+    read = extracts_from(spark, tables)
+    refresh = Refresh(spark, workdir, fresh=True)
+    for run, day in enumerate((DAY1, DAY2, day3), start=1):
+        got = refresh.run(read, [day], run_id=run)
+        want = report_from_extracts(spark, lambda t: read(t).filter(F.col("batch_time") <= F.lit(day)))
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_only_touched_prospects_are_rebuilt(spark):
+    from cauce.plans.touched import touched_prospects
+    tables = lookups()
+    tables["prospectos"] = [prospect(1), prospect(2, id_sucursal=2), prospect(3, id_sucursal=None)]
+    silver = Layers(spark, extracts=extracts_from(spark, tables)).silver
+
+    def brought(table):
+        return silver(table).filter("id_sucursal = 1") if table == "sucursales" else silver(table).limit(0)
+    assert [tuple(r) for r in touched_prospects(silver, silver, brought).collect()] == [(1,)]
