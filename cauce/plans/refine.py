@@ -11,9 +11,10 @@ once per extract.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cauce.functions.time import parse_date, parse_timestamp
 from cauce.operators.versions import latest_per_key
@@ -67,7 +68,6 @@ class Layers:
             extracts = Extracts(spark, tables_dir).read
         self.read_extracts = extracts
         self._cache: dict[tuple[str, str], DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     def _memo(self, kind: str, table: str, build) -> DataFrame:
         key = (kind, table)
@@ -89,14 +89,16 @@ class Layers:
         return self._memo("silver", table,
                           lambda: current(to_silver(self.versions(table), spec), spec))
 
-    def most_rows(self, table: str) -> int:
-        """An upper bound of the rows of any layer of ``table``: its staged rows, which Parquet
-        counts from its file footers."""
-        if table not in self._counts:
-            self._counts[table] = self.read_extracts(table).count()
-        return self._counts[table]
+    @cached_property
+    def report_input_rows(self) -> dict[str, int]:
+        """The staged rows of each table the report reads, which bound the rows of its layers.
+        One job counts them all, and Parquet answers it from its file footers."""
+        from cauce.plans.gold import GOLD_INPUTS
+        counts = [self.versions(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+                  for t in GOLD_INPUTS]
+        return {r.t: r.n for r in reduce(DataFrame.union, counts).collect()}
 
     @cached_property
     def gold(self) -> DataFrame:
         from cauce.plans.gold import report_rows
-        return report_rows(self.silver, self.most_rows)
+        return report_rows(self.silver, self.report_input_rows.__getitem__)

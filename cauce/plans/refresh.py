@@ -99,7 +99,7 @@ class Refresh:
         kept = None
         if previous is not None:
             touched = stored(touched_prospects(
-                lambda t: tables[t].read(before_run=run_id), silver.__getitem__,
+                lambda t: tables[t].stored_rows(before_run=run_id),
                 lambda t: tables[t].brought(run_id)), "touched-prospects")
             kept = previous.join(touched, F.col(GOLD_KEY) == F.col("id_prospecto"), "left_anti")
             silver["prospectos"] = silver["prospectos"].join(touched, "id_prospecto", "left_semi")

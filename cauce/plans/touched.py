@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from cauce.plans.specs import SPECS
 
 
-def touched_prospects(before: Callable[[str], DataFrame], after: Callable[[str], DataFrame],
-                      brought: Callable[[str], DataFrame]) -> DataFrame:
+def touched_prospects(before: Callable[[str], DataFrame], brought: Callable[[str], DataFrame]) -> DataFrame:
     """The distinct ids of prospects that a run's rows reach, as ``id_prospecto``.
 
-    ``before`` and ``after`` give a silver table as it was and is, and ``brought`` the rows
+    ``before`` gives the rows stored of a silver table before the run, and ``brought`` those
     that the run upserted onto it. A row that moved from one prospect to another touches both,
-    so the stored rows that the run replaced count as well. Every table is matched on the few
-    values that changed, so a small run reads a few columns and shuffles little.
+    so the rows that the run replaced count as well. ``before`` may hold older versions too:
+    they can only add prospects, and rebuilding one more changes nothing. So no table has to
+    be reduced to its current rows, and each is matched on the few values that changed.
     """
+    def after(table: str) -> DataFrame:
+        return before(table).unionByName(brought(table))
+
     def changed(table: str, column: str) -> DataFrame:
         key, rows = SPECS[table].key, brought(table)
         replaced = before(table).join(rows.select(key), key, "left_semi")

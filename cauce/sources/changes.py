@@ -89,6 +89,11 @@ class ChangeTable:
         return self.store.spark.read.schema(self.schema).parquet(
             f"{self.store.table_dir(self.layer, self.table)}/run={run_id}").drop(RUN)
 
+    def stored_rows(self, before_run: int) -> DataFrame:
+        """What is stored of runs older than ``before_run``: the current row of every key then,
+        and some that it had replaced."""
+        return self.store.read_appended(self.layer, self.table, self.schema, before_run).drop(RUN)
+
     def read(self, before_run: int | None = None) -> DataFrame | None:
         """The current row of every key, as of runs older than ``before_run`` when given."""
         if before_run is not None:

@@ -116,4 +116,4 @@ def test_only_touched_prospects_are_rebuilt(spark):
 
     def brought(table):
         return silver(table).filter("id_sucursal = 1") if table == "sucursales" else silver(table).limit(0)
-    assert [tuple(r) for r in touched_prospects(silver, silver, brought).collect()] == [(1,)]
+    assert [tuple(r) for r in touched_prospects(silver, brought).collect()] == [(1,)]
