@@ -1,16 +1,18 @@
-"""Remove passages that repeat across documents, by hashing lines and their sentences.
+"""Remove passages that repeat across documents, by hashing runs of lines and sentences.
 
 A line is cut after each sentence and before each capitalised word, so a passage falls into
-the same units wherever it was pasted in. Units are normalised and hashed, and every digest keeps its earliest
-occurrence, by document id and then place. Other occurrences are repeats; a run of
-neighbouring repeats with enough words is a repeated passage and is removed. Single short
-lines, which unrelated documents share, are therefore left alone.
+the same units wherever it was pasted in. The shortest runs of units with enough words for a
+passage are normalised and hashed, and every digest keeps its earliest occurrence, by
+document id and then place. Other occurrences are repeats, and are removed. What is removed
+therefore stands elsewhere word for word, however short its units are, and lines that
+unrelated documents share are left alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,63 +23,87 @@ from pyspark.sql import functions as F
 
 from cauce.session import stored
 
-#: Words of a run of repeated units from which it is removed.
+#: Words from which a run of units that repeats is removed.
 PASSAGE_WORDS = 30
-#: Units with fewer words are too common to tell anything, and only bridge their neighbours.
-UNIT_WORDS = 3
 
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞΑ-ΩА-Я", "a-zß-öø-ÿα-ωа-я"
 _START = re.compile(rf"(?:^|\n|(?<=[{_LOWER}0-9][.!?])\s|\s(?=[{_UPPER}][^{_UPPER}]))\s*(?=\S)")
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit, start, end, n_words, digest) of each unit that counts; ``unit`` numbers
-    them from 0, and offsets are code points, ``end`` exclusive. White space and case do not
-    change a digest."""
+def shortest_runs(sizes: list[int], least_words: int) -> list[tuple[int, int]]:
+    """(first, last) of the runs of units, of ``sizes`` words each, that have ``least_words``
+    words but not without their first or not without their last unit. They cover every longer run."""
+    runs, first, words = set(), 0, 0
+    for last, size in enumerate(sizes):
+        words += size
+        while words >= least_words:  # not without the last unit
+            runs.add((first, last))
+            words -= sizes[first]
+            first += 1
+    last, words = len(sizes) - 1, 0
+    for first in range(len(sizes) - 1, -1, -1):
+        words += sizes[first]
+        while words >= least_words:  # not without the first unit
+            runs.add((first, last))
+            words -= sizes[last]
+            last -= 1
+    return sorted(runs)
+
+
+def passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """(doc_id, start, end, word, n_words, digest) of each shortest run of units with
+    ``least_words`` words. Offsets are code points, ``end`` exclusive, and ``word`` is the
+    number of words before it. White space and case do not change a digest."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 starts = [m.end() for m in _START.finditer(text)]
-                n = 0
-                for start, end in zip(starts, [*starts[1:], len(text)]):
-                    words = text[start:end].lower().split()
-                    if len(words) >= UNIT_WORDS:
-                        digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        rows.append((doc_id, n, start, end, len(words), digest))
-                        n += 1
+                bounds = [*starts, len(text)]
+                units = [text[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
+                written = [" ".join(u).encode("utf-8", "surrogatepass") for u in units]
+                joined = b" ".join(written)
+                at = [0, *accumulate(len(w) + 1 for w in written)]
+                word = [0, *accumulate(map(len, units))]
+                for a, b in shortest_runs([len(u) for u in units], least_words):
+                    rows.append((doc_id, bounds[a], bounds[b + 1], word[a], word[b + 1] - word[a],
+                                 xxhash.xxh3_64_intdigest(joined[at[a]:at[b + 1] - 1])))
             columns = list(zip(*rows)) or [()] * 6
             types = [np.int64, np.int32, np.int32, np.int32, np.int32, np.uint64]
             arrays = [np.array(c, dtype=t) for c, t in zip(columns, types)]
             arrays[5] = arrays[5].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays],
-                                             names=["doc_id", "unit", "start", "end", "n_words", "digest"])
+                                             names=["doc_id", "start", "end", "word", "n_words", "digest"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(cut, "doc_id long, unit int, start int, end int, n_words int, digest long"))
+            .mapInArrow(cut, "doc_id long, start int, end int, word int, n_words int, digest long"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """One row per passage to remove: doc_id, start, end (code points), n_words, and
-    kept_doc_id, a document in which the passage's first unit stays.
+    kept_doc_id, the first document that holds the words the passage begins with.
 
     ``docs`` holds doc_id and text; other columns are not read. NULL and empty texts repeat
     nothing. Rows that repeat a doc_id and its text count as one document. A document whose
     text repeats inside itself loses the later occurrences too.
     """
-    cut = stored(units(docs), "text-units")
-    first = (cut.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"),
-                                       F.max(F.struct("doc_id", "unit")).alias("last"))
+    cut = stored(passages(docs, least_words), "text-passages")
+    first = (cut.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                       F.max(F.struct("doc_id", "start")).alias("last"))
              .filter("first <> last").select("digest", "first"))
-    repeats = (cut.join(first, "digest").filter(F.struct("doc_id", "unit") != F.col("first"))
-               .select("doc_id", "unit", "start", "end", "n_words", F.col("first.doc_id").alias("kept"))
+    repeats = (cut.join(first, "digest").filter(F.struct("doc_id", "start") != F.col("first"))
+               .select("doc_id", "start", "end", "word", "n_words", F.col("first.doc_id").alias("kept"))
                .distinct())
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
-    return (repeats.withColumn("run", run).groupBy("doc_id", "run")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    return (repeats.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order))
+            .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.sum("n_words").alias("n_words"), F.min_by("kept", "unit").alias("kept_doc_id"))
-            .filter(F.col("n_words") >= least_words).drop("run"))
+                 (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"),
+                 F.min_by("kept", F.struct("start", "end")).alias("kept_doc_id"))
+            .drop("run"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:

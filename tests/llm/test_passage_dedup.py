@@ -2,7 +2,7 @@
 
 import random
 
-from cauce.llm.passage_dedup import repeated_passages, without_repeats
+from cauce.llm.passage_dedup import repeated_passages, shortest_runs, without_repeats
 
 
 def sentences(rnd, n):
@@ -32,3 +32,24 @@ def test_planted_passages_are_removed_and_clean_documents_left(spark):
         assert r.text == (None if whole is None else "".join(whole[k.start:k.end] for k in r.kept))
         assert (whole == r.text) == (r.doc_id not in holders[1:]) and r.start == 1
     assert repeated_passages(df.limit(0)).count() == 0
+
+
+def test_unique_short_lines_between_repeated_ones_stay(spark):
+    rnd = random.Random(3)
+    above, below = sentences(rnd, 8), sentences(rnd, 8)
+    table = "\n".join(f"Row{i} x{i}" for i in range(40))
+    df = spark.createDataFrame([(1, f"{above}\n{below}"), (2, f"{above}\n{table}\n{below}")],
+                               "doc_id long, text string")
+    assert {r.doc_id: r.text.strip() for r in without_repeats(df).collect()} == {1: f"{above}\n{below}", 2: table}
+
+
+def test_shortest_runs_cover_every_longer_run():
+    rnd = random.Random(5)
+    for _ in range(300):
+        sizes = [rnd.randint(1, 14) for _ in range(rnd.randint(0, 12))]
+        runs = shortest_runs(sizes, 20)
+        assert all(sum(sizes[a:b + 1]) >= 20 for a, b in runs)
+        for a in range(len(sizes)):
+            for b in range(a, len(sizes)):
+                covered = {i for x, y in runs if a <= x and y <= b for i in range(x, y + 1)}
+                assert covered == (set(range(a, b + 1)) if sum(sizes[a:b + 1]) >= 20 else set())
