@@ -43,6 +43,15 @@ def test_unique_short_lines_between_repeated_ones_stay(spark):
     assert {r.doc_id: r.text.strip() for r in without_repeats(df).collect()} == {1: f"{above}\n{below}", 2: table}
 
 
+def test_passages_of_short_lines_are_found_only_where_their_order_repeats(spark):
+    names = [f"Ann{i} Lee{i}" for i in range(40)]
+    shuffled = random.Random(4).sample(names, len(names))
+    df = spark.createDataFrame([(1, "\n".join(names)), (2, "\n".join(["Own line here", *names, "Last one"])),
+                                (3, "\n".join(shuffled))], "doc_id long, text string")
+    (r,) = repeated_passages(df).collect()
+    assert (r.doc_id, r.n_words, r.kept_doc_id) == (2, 80, 1)
+
+
 def test_shortest_runs_cover_every_longer_run():
     rnd = random.Random(5)
     for _ in range(300):
