@@ -4,11 +4,16 @@ A mask such as ``1101011`` slides over the words; words under a 0 are ignored, s
 passage in which single words were substituted still shares most of its seeds (Ma et al.,
 "PatternHunter", 2002). Seeds of documents and benchmark items are joined on their hash.
 Hits of one item on one alignment mark an overlap, which counts if enough of its words are
-equal. Everything runs as DataFrame operations.
+equal. Where too few are, the longest part between two hits that has enough counts.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +48,39 @@ def seeds(rows: DataFrame, key: str, masks: tuple[str, ...] = MASKS) -> DataFram
             .select(key, (F.col("p") % F.col("n")).alias("at"), "seed"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` that computes ``value`` once, also where lambdas inside read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _parts(same: Column, masks: tuple[str, ...]) -> Column:
+    """(n_words, equal, place) of the parts of an overlap that begin and end with a hit, where
+    ``same`` says which of its words are equal and ``place`` is minus the part's first word.
+    Parts that could grow by a hit one word further are left out: the longer ones are at
+    least as equal."""
+    span = len(masks[0])
+
+    def hit(i: Column) -> Column:
+        seen = [reduce(and_, [F.get(same, i + k) for k, bit in enumerate(mask) if bit == "1"])
+                for mask in masks]
+        return reduce(or_, seen)
+
+    def edges(hits: Column, step: int, width: int) -> Column:
+        """Where unbroken rows of hits end in one direction, with the equal words before."""
+        outer = F.filter(hits, lambda i: ~F.array_contains(hits, i + step))
+        return F.transform(outer, lambda i: F.struct(
+            (i + width).alias("at"), F.size(F.filter(F.slice(same, 1, i + width), lambda x: x)).alias("before")))
+
+    def between(starts: Column, ends: Column) -> Column:
+        return F.flatten(F.transform(starts, lambda a: F.transform(
+            F.filter(ends, lambda b: b["at"] > a["at"]), lambda b: F.struct(
+                (b["at"] - a["at"]).alias("n_words"), (b["before"] - a["before"]).alias("equal"),
+                (-a["at"]).alias("place")))))
+
+    return _with(F.filter(F.sequence(F.lit(0), F.size(same) - span), hit), lambda hits: _with(
+        edges(hits, 1, span), lambda ends: between(edges(hits, -1, 0), ends)))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
                   similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per document and benchmark item that overlap: doc_id, item_id, start_word and
@@ -70,14 +108,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
         item_words = F.broadcast(item_words)
     compared = (docs.join(hit_rows, "doc_id").withColumn("doc", words(F.col("text"))).drop("text")
                 .join(item_words, "item_id")
-                .withColumn("n_words", F.col("last") - F.col("first") + 1)
-                .withColumn("equal", F.size(F.filter(
+                .withColumn("least", F.least(F.lit(least_words), F.size("item")))
+                .filter(F.col("last") - F.col("first") + 1 >= F.col("least"))
+                .withColumn("same", F.transform(
                     F.sequence("first", "last"),
-                    lambda i: F.get("doc", i) == F.get("item", i - F.col("shift"))))))
-    enough = ((F.col("equal") >= similarity * F.col("n_words"))
-              & (F.col("n_words") >= F.least(F.lit(least_words), F.size("item"))))
+                    lambda i: F.get("doc", i) == F.get("item", i - F.col("shift"))))
+                .select("doc_id", "item_id", "first", "least", "same"))
+    whole = F.struct(F.size("same").alias("n_words"), F.size(F.filter("same", lambda x: x)).alias("equal"),
+                     F.lit(0).alias("place"))
+
+    def enough(part: Column) -> Column:
+        return (part["equal"] >= similarity * part["n_words"]) & (part["n_words"] >= F.col("least"))
+
+    longest = F.when(enough(whole), whole).otherwise(
+        F.array_max(F.filter(_parts(F.col("same"), masks), enough)))
+    overlaps = (compared.withColumn("part", longest).filter("part IS NOT NULL")
+                .select("doc_id", "item_id", "part.n_words", "part.equal",
+                        (F.col("first") - F.col("part.place")).alias("first")))
     best = F.max(F.struct("n_words", "equal", (-F.col("first")).alias("place"))).alias("best")
-    return (compared.filter(enough).groupBy("doc_id", "item_id").agg(best)
+    return (overlaps.groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.place")).alias("start_word"), "best.n_words",
                     (F.col("best.equal") / F.col("best.n_words")).alias("similarity")))
 

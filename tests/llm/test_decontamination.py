@@ -41,3 +41,17 @@ def test_planted_passages_are_found_and_clean_documents_left(spark):
     assert {r.doc_id for r in kept.collect()} == {d for _, d, _ in rows} - {d for d, _ in planted} - {1_002, 1_003}
     assert decon.find_passages(docs.limit(0), bench).count() == 0
     assert decon.find_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_exact_parts_count_where_the_whole_overlap_does_not(spark):
+    item = [f"item{i}" for i in range(59)]
+    own = [f"own{i}" for i in range(59)]
+    gap = item[:30] + own[30:44] + item[44:]
+    ragged = [w if i < 12 or "1101011"[(i - 12) % 7] == "1" else own[i] for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(["x", "y", *gap])), (2, " ".join(ragged)),
+                                  (3, " ".join(item[:8] + own[8:50] + item[50:58]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in decon.find_passages(docs, bench).collect()}
+    assert set(found) == {1, 2}
+    assert (found[1].start_word, found[1].n_words, found[1].similarity) == (2, 30, 1.0)
+    assert found[2].start_word == 0 and found[2].n_words >= 12 and found[2].similarity >= 0.8
