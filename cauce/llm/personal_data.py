@@ -5,8 +5,9 @@ A skip-chain conditional random field adds those that a pattern misses but the r
 document gives away, such as a number that is written as a phone number elsewhere in it.
 
 The field's nodes are a document's words that hold a digit or an at sign. Neighbouring
-nodes are linked, and so is each node with the next one that is written alike (Sutton and
-McCallum, "Collective Segmentation and Labeling of Distant Entities", 2004). Loopy sum-product
+nodes are linked, and so are those that are written alike (Sutton and McCallum, "Collective
+Segmentation and Labeling of Distant Entities", 2004). All occurrences of a word are linked to
+one shared node, so the last is labelled with the same certainty as the first. Loopy sum-product
 message passing over these links makes labels consistent across the document. Weights are
 trained by pseudo-likelihood on the pattern labels of a bounded sample of documents.
 """
@@ -32,7 +33,9 @@ SAMPLE_DOCUMENTS = 5_000
 CONTEXTS = 20_000
 #: Probability from which the field adds a span.
 CONFIDENT = 0.9
-ROUNDS = 12
+#: Messages have settled when none changes by more; loops that never settle end after so many rounds.
+SETTLED = 1e-3
+MOST_ROUNDS = 200
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -87,13 +90,15 @@ def pattern_spans(text: str) -> list[Span]:
 @dataclass
 class Nodes:
     """The words to label in some documents. ``label`` is -1 where no pattern covers the
-    word; ``links`` holds (node, later node, alike) rows."""
+    word; ``word`` numbers the different words of each document; ``links`` holds (node, later
+    node, sort) rows, with each word linked to its next occurrence only."""
 
     doc: np.ndarray
     start: np.ndarray
     end: np.ndarray
     shape: np.ndarray
     label: np.ndarray
+    word: np.ndarray
     links: np.ndarray
 
 
@@ -106,7 +111,7 @@ def _shape(word: str) -> str:
 
 
 def nodes_of(texts: list[str], spans: list[list[Span]]) -> Nodes:
-    rows, links = [], []
+    rows, links, words = [], [], {}
     for doc, (text, known) in enumerate(zip(texts, spans)):
         if not _MARKED.search(text):
             continue
@@ -122,19 +127,19 @@ def nodes_of(texts: list[str], spans: list[list[Span]]) -> Nodes:
                 at += 1
             covered = next((k for a, k, b in known[at:at + len(KINDS)] if a < end and b > start), -1)
             node = len(rows)
-            rows.append((doc, start, end, _shape(word), covered))
+            bare = re.sub(r"\W", "", word.lower())
+            rows.append((doc, start, end, _shape(word), covered, words.setdefault((doc, bare), len(words))))
             if before is not None and before == i - 1:
                 links.append((node - 1, node, 0))
             before = i
-            bare = re.sub(r"\W", "", word.lower())
             for key in {f"={bare}", f"~{_shape(word)}"}:
                 if key in alike:
                     links.append((alike[key], node, 1 if key[0] == "=" else 2))
                 alike[key] = node
-    doc, start, end, shape, label = zip(*rows) if rows else ((), (), (), (), ())
+    doc, start, end, shape, label, number = zip(*rows) if rows else ((), (), (), (), (), ())
     return Nodes(np.array(doc, dtype=np.int64), np.array(start, dtype=np.int64),
                  np.array(end, dtype=np.int64), np.array(shape, dtype=object),
-                 np.array(label, dtype=np.int64),
+                 np.array(label, dtype=np.int64), np.array(number, dtype=np.int64),
                  np.array(sorted(set(links)), dtype=np.int64).reshape(-1, 3))
 
 
@@ -147,29 +152,42 @@ class Field:
     pairs: np.ndarray
 
     def probabilities(self, nodes: Nodes) -> np.ndarray:
-        """Label probabilities of every node, by message passing over all links at once."""
+        """Label probabilities of every node, by message passing over all links at once.
+
+        Occurrences of a word are linked to a node that they share. It has the labels that
+        patterns gave the word in the document, if any did."""
         unknown = np.zeros(LABELS)
         own = np.array([self.shapes.get(s, unknown) for s in nodes.shape]).reshape(-1, LABELS)
         known = nodes.label >= 0
         own[known] = -30.0
         own[known, nodes.label[known]] = 0.0
-        a, b, sort = nodes.links.T
+        given = np.zeros((nodes.word.max(initial=-1) + 1, LABELS))
+        np.add.at(given, (nodes.word[known], nodes.label[known]), 1.0)
+        sure = given.any(axis=1)
+        given[sure] = np.log(np.maximum(given[sure] / given[sure].sum(axis=1, keepdims=True), np.exp(-30.0)))
+        own = np.concatenate((own, given))
+        repeated = np.flatnonzero(~known & (np.bincount(nodes.word)[nodes.word] > 1))
+        to_shared = np.stack((repeated, len(known) + nodes.word[repeated], np.ones_like(repeated)), axis=1)
+        a, b, sort = np.concatenate((nodes.links[nodes.links[:, 2] != 1], to_shared)).T
         source, target = np.concatenate((a, b)), np.concatenate((b, a))
         potential = np.exp(self.pairs[np.concatenate((sort, sort))])
         back = np.concatenate((np.arange(len(a), 2 * len(a)), np.arange(len(a))))
         messages = np.zeros((len(source), LABELS))
-        for _ in range(ROUNDS):
+        for _ in range(MOST_ROUNDS):
             belief = own.copy()
             np.add.at(belief, target, messages)
             sent = belief[source] - messages[back]
             sent = np.exp(sent - sent.max(axis=1, keepdims=True, initial=-1e9))
             fresh = np.log(np.einsum("ei,eij->ej", sent, potential))
             fresh -= fresh.mean(axis=1, keepdims=True)
+            change = np.abs(fresh - messages).max(initial=0.0)
             messages = 0.5 * messages + 0.5 * fresh
+            if change <= SETTLED:
+                break
         belief = own
         np.add.at(belief, target, messages)
         p = np.exp(belief - belief.max(axis=1, keepdims=True, initial=-1e9))
-        return p / p.sum(axis=1, keepdims=True)
+        return (p / p.sum(axis=1, keepdims=True))[:len(known)]
 
 
 def fit(contexts: pd.DataFrame, steps: int = 300) -> Field:

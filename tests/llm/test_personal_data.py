@@ -61,11 +61,15 @@ def test_result_rows(spark):
     assert pii.find(df.limit(0), pii.train(df.limit(0))).count() == 0
 
 
-def test_distant_words_written_alike_share_a_label():
-    """The second number lacks its plus sign, but is a phone number elsewhere in the text."""
+def field_of_equal_words():
     shapes = {s: np.zeros(pii.LABELS) for s in ("9", "94")}
     same = np.full((pii.LABELS, pii.LABELS), -2.0) + 4.0 * np.eye(pii.LABELS)
-    field = pii.Field(shapes, np.stack([np.zeros_like(same), same, np.zeros_like(same)]))
+    return pii.Field(shapes, np.stack([np.zeros_like(same), same, np.zeros_like(same)]))
+
+
+def test_distant_words_written_alike_share_a_label():
+    """The second number lacks its plus sign, but is a phone number elsewhere in the text."""
+    field = field_of_equal_words()
     text = "call +34600123456 today " + "and then " * 500 + "again 34600123456 please, not 77"
     certain = [pii.pattern_spans(text)]
     (span,), = pii.added_spans([text], certain, field)
@@ -73,6 +77,14 @@ def test_distant_words_written_alike_share_a_label():
     assert "34600123456" not in pii.redact(text, certain[0] + [span])
 
 
+def test_every_repeat_of_a_known_number_is_found():
+    text = "34600123456 or call +34600123456 today " + "and again 34600123456 please " * 20 + "not 77"
+    certain = [pii.pattern_spans(text)]
+    (added,) = pii.added_spans([text], certain, field_of_equal_words())
+    assert len(added) == 21 and {text[a:b] for a, _, b in added} == {"34600123456"}
+    assert "34600123456" not in pii.redact(text, certain[0] + added)
+
+
 def test_redacted_documents(spark):
     df = spark.createDataFrame([(1, "write to a.b@example.org now", 28, "s"), (2, None, None, "s"),
                                 (3, "plain", 5, None)], "doc_id long, text string, n_chars long, source string")
