@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators.transforms import fits_broadcast
-from cauce.session import stored
+from cauce.session import numbered, stored
 
 #: No position is ignored by both masks. They have one length and begin and end with a 1.
 MASKS = ("1101011", "1011101")
@@ -132,9 +132,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that overlap no benchmark item."""
-    found = stored(find_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(F.broadcast(found) if fits_broadcast(found) else found, "doc_id", "left_anti")
+    """The rows of ``docs`` that overlap no benchmark item. Each row is judged by its own text,
+    also where its doc_id is NULL or another row has it too."""
+    rows = numbered(docs, "numbered-documents", "_row")
+    found = find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    found = stored(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    found = F.broadcast(found) if fits_broadcast(found) else found
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.operators.components import link_components
-from cauce.session import stored
+from cauce.session import numbered, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -181,7 +181,15 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS,
                         max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each near-duplicate group of ``docs``: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so one that was delivered many times stays
+    once, and different texts with one doc_id all stay. A row whose doc_id is NULL is treated
+    like any other, but stands for its group only if no row there has an id."""
+    rows = numbered(docs, "numbered-documents", "_row")
+    groups = near_duplicate_groups(rows, words, max_bits, id_column="_row")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    kept = (groups.join(rows.select(F.col("_row").alias("row"), F.col("doc_id").alias("id")),
+                        F.col("row") == groups["doc_id"])
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

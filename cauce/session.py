@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -47,6 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/cauce/rdd-checkpoints")
 
 
+def numbered(df: DataFrame, purpose: str, column: str) -> DataFrame:
+    """``stored``, with a number in ``column`` that no two rows share. It stays the same
+    however often the result is read."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), purpose)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a table under the shared root and read it back.
 

@@ -55,3 +55,10 @@ def test_exact_parts_count_where_the_whole_overlap_does_not(spark):
     assert set(found) == {1, 2}
     assert (found[1].start_word, found[1].n_words, found[1].similarity) == (2, 30, 1.0)
     assert found[2].start_word == 0 and found[2].n_words >= 12 and found[2].similarity >= 0.8
+
+
+def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
+    item = " ".join(f"item{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (3, item), (3, "clean too")], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert {(r.doc_id, r.text) for r in decon.without_passages(docs, bench).collect()} == {(None, "clean"), (3, "clean too")}

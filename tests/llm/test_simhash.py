@@ -81,5 +81,16 @@ def test_first_of_each_group_and_empty_table(spark):
     df = spark.createDataFrame([(2, "same text here now", 1), (1, "same text here now", 2),
                                 (1, "same text here now", 2), (7, None, 3)],
                                "doc_id long, text string, fp long")
-    assert sorted(r.doc_id for r in simhash.first_of_each_group(df).collect()) == [1, 1, 7]
+    assert sorted(r.doc_id for r in simhash.first_of_each_group(df).collect()) == [1, 7]
     assert simhash.near_duplicate_groups(df.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_ids_keep_one_row_per_group(spark):
+    rows = [(None, "a text that nothing else resembles"), (4, "delivered again and again")] + \
+        [(4, "delivered again and again")] * 50 + [(4, "another text under the same id"), (None, "one two three four"),
+                                                  (9, "one two three four"), (None, "no id here"), (None, "no id here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    kept = sorted(((r.doc_id, r.text) for r in simhash.first_of_each_group(df).collect()), key=str)
+    assert kept == sorted({(None, "a text that nothing else resembles"), (4, "delivered again and again"),
+                           (4, "another text under the same id"), (9, "one two three four"),
+                           (None, "no id here")}, key=str)
