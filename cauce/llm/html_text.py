@@ -40,14 +40,18 @@ popup promo promotion related replies respond share sharing sidebar social spons
 widget""".split())
 #: Elements that hold the article; sections within which labels are inherited.
 ARTICLE = frozenset("article main".split())
+#: Elements whose class, id and role tell nothing about their text.
+WHOLE = ARTICLE | {"html", "body"}
 
 MOST_LINKED = 0.5
 LEAST_STOP_WORDS = 0.2
 LEAST_WORDS = 10
+#: Letters of a block that is long in any language, also in those without spaces.
+LONG_LETTERS = 50
 
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -57,33 +61,68 @@ class Block:
     linked: float  # share of its characters that are link text
     section: int  # 0 outside of articles, else the article's number
     beside: bool  # in a menu, footer, advert or the like
+    mark: int = -1  # number of the innermost element around it whose names mark it as such
 
 
-def _stands_beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BESIDE or name == "header" and not in_article:
-        return True
-    if "=" not in attributes and "hidden" not in attributes:
+def _stands_beside(name: str, attributes: dict[str, str], in_article: bool) -> bool:
+    return (name in BESIDE or name == "header" and not in_article or "hidden" in attributes
+            or _UNSHOWN.search(attributes.get("style", "")) is not None)
+
+
+def _is_marked(name: str, attributes: dict[str, str]) -> bool:
+    if name in WHOLE:
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    marks = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    marks = re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower()
-    return not BESIDE_WORDS.isdisjoint(re.split("[^a-z]+", marks))
+    names = " ".join(attributes.get(a, "") for a in ("class", "id", "role"))
+    names = re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()
+    return not BESIDE_WORDS.isdisjoint(re.split("[^a-z]+", names))
+
+
+def _is_long(block: Block) -> bool:
+    return block.linked <= MOST_LINKED and sum(map(len, _WORD.findall(block.text))) >= LONG_LETTERS
+
+
+def _apply_marks(found: list[Block], outer: list[int], around: list[int]) -> None:
+    """Set ``beside`` for blocks in marked elements, except those that hold the article: the
+    article or main element with the most text or, in a page without one, all long blocks.
+    ``outer`` has each marked element's next marked one outwards, ``around`` each article's."""
+    held = [0] * len(outer)
+    if around:
+        sizes = [0] * len(around)
+        for b in found:
+            if b.section and not b.beside:
+                sizes[b.section - 1] += len(b.text)
+        all_, inner = 1, [around[sizes.index(max(sizes))]]
+    else:
+        inner = [b.mark for b in found if not b.beside and _is_long(b)]
+        all_ = len(inner)
+    for mark in inner:
+        if mark >= 0:
+            held[mark] += 1
+    for mark in range(len(outer) - 1, -1, -1):
+        if outer[mark] >= 0:
+            held[outer[mark]] += held[mark]
+    counts: list[bool] = []
+    for mark, n in zip(outer, held):
+        counts.append(n < max(all_, 1) or mark >= 0 and counts[mark])
+    for b in found:
+        b.beside = b.beside or b.mark >= 0 and counts[b.mark]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks that hold text, in page order."""
     found: list[Block] = []
-    open_: list[tuple[str, bool, int]] = []  # element, stands beside, section
+    open_: list[tuple[str, bool, int, int]] = []  # element, stands beside, section, mark
+    outer: list[int] = []
+    around: list[int] = []
     parts: list[str] = []
-    linked = links = sections = at = 0
+    linked = links = at = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, beside, section = open_[-1] if open_ else ("", False, 0)
-            found.append(Block(text, linked / len(text), section, beside))
+            _, beside, section, mark = open_[-1] if open_ else ("", False, 0, -1)
+            found.append(Block(text, linked / len(text), section, beside, mark))
         parts.clear()
         linked = 0
 
@@ -137,12 +176,17 @@ def blocks(html: str) -> list[Block]:
             continue
         if name == "p" and open_ and open_[-1][0] == "p":
             open_.pop()
-        _, beside, section = open_[-1] if open_ else ("", False, 0)
+        _, beside, section, mark = open_[-1] if open_ else ("", False, 0, -1)
         if name in ARTICLE and not section:
-            sections += 1
-            section = sections
-        open_.append((name, beside or _stands_beside(name, attributes, section > 0), section))
+            around.append(mark)
+            section = len(around)
+        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        if _is_marked(name, named):
+            outer.append(mark)
+            mark = len(outer) - 1
+        open_.append((name, beside or _stands_beside(name, named, section > 0), section, mark))
     end_block()
+    _apply_marks(found, outer, around)
     return found
 
 

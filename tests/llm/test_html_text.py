@@ -24,6 +24,16 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"Title here {PROSE} Yes. {MORE}"
 
 
+def test_marks_around_the_article_do_not_hide_it():
+    beside = f'<div class="sidebar"><p>{MORE}</p></div><p hidden>{MORE}</p><p style="display: none">{MORE}</p>'
+    for attributes in ('class="has-sidebar"', 'style="overflow:hidden"', 'class="overflow-hidden"',
+                       'aria-hidden="false"', 'id=page-with-comments', 'data-role="banner"'):
+        for name in ("body", "div", "main", "article"):
+            assert main_text(f"<{name} {attributes}><p>{PROSE}</p>{beside}</{name}>") == PROSE, (name, attributes)
+        page = f"<body><div {attributes}><article><p>{PROSE}</p></article>{beside}</div></body>"
+        assert main_text(page) == PROSE, attributes
+
+
 def test_inline_tags_keep_words_whole():
     assert main_text(f"<article><p>{PROSE} un<b>brok</b>en\n\n  words</p></article>") == f"{PROSE} unbroken words"
 
