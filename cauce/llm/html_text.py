@@ -1,7 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks by where
-they stand, by their share of link text, and by their length and share of stop words. The
+they stand, by their share of link text, and by their length and share of stop words. In a
+page whose language has none of the stop words, long blocks count as article text. The
 second pass lets each undecided block inherit the label of the nearest decided block of
 its section (after Pomikálek, "Removing Boilerplate and Duplicate Content from Web
 Corpora", 2011).
@@ -208,6 +209,8 @@ def main_text(html: str | None) -> str:
     has_article = any(b.section for b in page)
     if has_article:  # what stands outside of the page's articles is not article text
         decided = [d if b.section else False for b, d in zip(page, decided)]
+    if True not in decided:
+        decided = [d is None and _is_long(b) or d for b, d in zip(page, decided)]
     before, after = list(decided), list(decided)
     reach_before, reach_after = [0] * len(page), [0] * len(page)
     for order, label, reach, step in ((range(len(page)), before, reach_before, -1),

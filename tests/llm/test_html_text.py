@@ -34,6 +34,14 @@ def test_marks_around_the_article_do_not_hide_it():
         assert main_text(page) == PROSE, attributes
 
 
+def test_pages_in_other_languages():
+    polish = "Wczoraj wieczorem dzieci poszły nad rzekę, gdzie czekał stary rybak ze swoją łodzią."
+    chinese = "昨天晚上孩子们走到河边那里有一位老渔夫带着他的小船等着他们" * 2 + "。"
+    for prose in (polish, chinese):
+        page = f"<body><nav><a href=/>Dom</a></nav><h1>Rzeka</h1><p>{prose}</p><footer>{prose}</footer></body>"
+        assert main_text(page) == f"Rzeka {prose}"
+
+
 def test_inline_tags_keep_words_whole():
     assert main_text(f"<article><p>{PROSE} un<b>brok</b>en\n\n  words</p></article>") == f"{PROSE} unbroken words"
 
