@@ -25,12 +25,14 @@ KINDS = {
 WINDOW = 20
 CANDIDATE = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Bits per character from which a window looks random, by class: pattern of the whole
-#: string, limit. The first class that matches counts.
-CLASSES = (("[0-9]+", 3.6), ("[0-9a-fA-F]+", 3.2), ("[A-Za-z_-]+", 4.2), (".+", 3.9))
-#: Strings that only look random: ordered alphabets, placeholders, words joined by dashes
-#: or slashes.
+#: string, limit. The first class that matches counts. Of random strings of ``WINDOW``
+#: characters of a class (10, 16, 26, 52, 36 and 62 different ones), 95% reach its limit.
+CLASSES = (("[0-9]+", 2.64), ("[0-9a-fA-F]+", 3.04), ("(?:[a-z_-]+|[A-Z_-]+)", 3.38), ("[A-Za-z_-]+", 3.68),
+           ("(?:[a-z0-9]+|[A-Z0-9]+)", 3.54), (".+", 3.78))
+#: Strings that only look random: ordered alphabets, placeholders, words joined by dashes,
+#: slashes or capitals.
 ALLOWED = ("(?i)abcdefgh|12345678|example|placeholder|changeme",
-           "^[A-Za-z]+([-_/][A-Za-z]+)+$")
+           "^[A-Za-z]+([-_/][A-Za-z]+)+$", "^(?!.*[A-Z]{2})(?=.*[A-Z])[A-Za-z]*[a-z]$")
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
