@@ -74,7 +74,7 @@ def origin_profile_cube(gold: DataFrame) -> DataFrame:
     level = F.lit(None).cast("string")
     for gid, name in sorted(LEVELS.items(), reverse=True):
         level = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(level)
-    return (per_prospect(gold).cube("ORIGEN", "PERFIL")
+    return (per_prospect(gold, "ORIGEN", "PERFIL").cube("ORIGEN", "PERFIL")
             .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("prospects"))
             .select(level.alias("level"), "ORIGEN", "PERFIL", "prospects"))
 
