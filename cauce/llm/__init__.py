@@ -13,6 +13,9 @@ applies it to a folder of tables:
 * ``passage_dedup`` - remove passages that repeat across documents
 * ``secrets`` - find credentials
 * ``simhash`` - group near-duplicate documents
+* ``lexical_search`` - rank documents for text queries, with an index stratified by length
+* ``url_filter`` - judge URLs by rules on hosts and path prefixes
+* ``token_alignment`` - align the tokens of two tokenizers
 
 Nothing else in the library imports this package.
 """
