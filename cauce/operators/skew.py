@@ -16,7 +16,7 @@ from cauce.session import stored
 #: Rows of one key that may go to one task.
 SLICE_ROWS = 500_000
 
-_SLICE, _SLICES = "_slice", "_slices"
+_KEY, _SLICE, _SLICES = "_key", "_slice", "_slices"
 
 
 def heavy_keys(df: DataFrame, on: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -33,17 +33,21 @@ def _dealt(columns: list[str], slices: Column) -> Column:
 
 
 def spread_join(df: DataFrame, other: DataFrame, on: str, how: str = "left",
-                slice_rows: int = SLICE_ROWS) -> DataFrame:
+                slice_rows: int = SLICE_ROWS, *, where: Column | None = None,
+                counted_in: DataFrame | None = None) -> DataFrame:
     """``df`` joined to ``other`` on the column ``on`` of both, ``how`` being left or inner.
+    ``where`` is a further condition on columns of either side.
 
     A key with more than ``slice_rows`` rows in ``df`` is dealt over as many tasks as it needs.
-    ``on`` holds whole numbers or text. Rows are dealt by a hash of all their columns, so exact copies of one row stay together;
-    give rows that repeat a number of their own. NULL keys match nothing, and are dealt over
-    all shuffle partitions. Other columns of the two sides must not share names.
+    Keys are counted in ``counted_in``, or in ``df``, which is then computed twice. ``on`` holds
+    whole numbers or text. Rows are dealt by a hash of all their columns, so exact copies of one
+    row stay together; give rows that repeat a number of their own. NULL keys match nothing, and
+    are dealt over all shuffle partitions. Other columns of the two sides must not share names.
     """
-    heavy = stored(heavy_keys(df, on, slice_rows), "heavy-keys")
+    heavy = stored(heavy_keys(df if counted_in is None else counted_in, on, slice_rows), "heavy-keys")
     if how == "inner":
         df = df.filter(F.col(on).isNotNull())
+    other = other.filter(F.col(on).isNotNull())
     if heavy.isEmpty():
         sliced, copied = df.withColumn(_SLICES, F.lit(None).cast("int")), other.withColumn(_SLICE, F.lit(0))
     else:  # few keys: each stands for slice_rows rows
@@ -54,9 +58,10 @@ def spread_join(df: DataFrame, other: DataFrame, on: str, how: str = "left",
     nulls = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = (F.when(F.col(on).isNull(), -1 - _dealt(df.columns, F.lit(nulls)))
            .when(F.col(_SLICES).isNotNull(), _dealt(df.columns, F.col(_SLICES))).otherwise(0))
+    # With a value in place of NULL, such rows are placed by their slice.
+    filler = F.lit("" if dict(df.dtypes)[on] == "string" else 0).cast(df.schema[on].dataType)
+    left = sliced.withColumn(_SLICE, own).withColumn(_KEY, F.coalesce(on, filler)).drop(_SLICES)
+    right = copied.withColumnsRenamed({on: "_other_key", _SLICE: "_other_slice"})
+    same = (F.col(_KEY) == F.col("_other_key")) & (F.col(_SLICE) == F.col("_other_slice"))
     added = [c for c in other.columns if c != on]
-    # A NULL never equals a NULL, so the key of such rows is left out of their hash by a value.
-    filler = F.lit(0 if dict(df.dtypes)[on] != "string" else "").cast(df.schema[on].dataType)
-    left = sliced.withColumn(_SLICE, own).withColumn("_key", F.coalesce(on, filler)).drop(_SLICES)
-    right = copied.filter(F.col(on).isNotNull()).withColumnRenamed(on, "_key")
-    return left.join(right, ["_key", _SLICE], how).select(*df.columns, *added)
+    return left.join(right, same if where is None else same & where, how).select(*df.columns, *added)

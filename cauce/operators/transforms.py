@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cauce.functions.text import strip_line_breaks
+from cauce.operators.skew import spread_join
 
 # Largest lookup (in rows) that a join may broadcast. The count is checked before the
 # hint is given; a larger lookup is joined by shuffle instead.
@@ -40,7 +41,7 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-           lookup_rows: int | None = None) -> DataFrame:
+           lookup_rows: int | None = None, counted_in: DataFrame | None = None) -> DataFrame:
     """Left outer equi-join on one same-named column, adding ``columns`` from ``lookup``.
 
     The key appears once; NULL keys never match and unmatched rows keep NULL attributes.
@@ -50,11 +51,9 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
     shuffled. ``lookup_rows``, a known upper bound of the lookup's rows (such as the
     count recorded when it was stored), replaces the counting job.
 
-    Otherwise both sides are shuffled on the key. Rows whose key is NULL cannot match,
-    but would all hash to one partition; they are spread instead over all shuffle
-    partitions by a salt taken from a hash of the row, which the lookup side (salt 0)
-    never carries. The salt is deterministic, so a recomputed task
-    routes every row the same way, and the plan stays a single join.
+    Otherwise both sides are shuffled on the key, with NULL keys and keys that hold many rows
+    dealt over several tasks (see ``spread_join``). ``counted_in`` is a table in which keys are
+    about as frequent as in ``df``, to find these without computing ``df``.
     """
     columns = list(columns)
     look = lookup.select(on, *columns).filter(F.col(on).isNotNull())
@@ -62,16 +61,7 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Iterable[str], *,
              else fits_broadcast(look, max_broadcast_rows))
     if small:
         return df.join(F.broadcast(look), on, "left").select(*df.columns, *columns)
-    key_type = dict(look.dtypes)[on]
-    spread = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(F.col(on).isNull(), 1 + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                                                 F.lit(spread))).otherwise(F.lit(0))
-    left = df.withColumns({"_join_key": F.coalesce(F.col(on), F.lit(0).cast(key_type)),
-                           "_join_salt": salt})
-    right = look.select(F.col(on).alias("_join_key"), F.lit(0).cast("bigint").alias("_join_salt"),
-                        *columns)
-    return (left.join(right, ["_join_key", "_join_salt"], "left")
-            .select(*df.columns, *columns))
+    return spread_join(df, look, on, counted_in=counted_in)
 
 
 def first_event(df: DataFrame, key: str, time: str, alias: str) -> DataFrame:

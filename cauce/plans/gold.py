@@ -7,8 +7,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cauce.operators.transforms import enrich, first_event, rename
+from cauce.sources.changes import GroupTable
+from cauce.sources.layers import LayerStore
 
 GOLD_TABLE = "Prospectos_Activaciones"
 GOLD_KEY = "ID"
@@ -54,10 +57,13 @@ def report_rows(silver: Callable[[str], DataFrame],
     joined row by row and a distributor with a large share of the sales costs nothing
     extra.
     """
+    prospects = silver("prospectos")
+
     def lookup(df, table, on, columns):
-        return enrich(df, silver(table), on, columns, lookup_rows=rows(table))
+        return enrich(df, silver(table), on, columns, lookup_rows=rows(table),
+                      counted_in=prospects if on in prospects.columns else None)
 
-    df = silver("prospectos")
+    df = prospects
     df = lookup(df, "sucursales", "id_sucursal", ["descripcionSucursal", "id_zona"])
     df = lookup(df, "zonas", "id_zona", ["descripcionZona", "id_region"])
     df = lookup(df, "regiones", "id_region", ["descripcionRegion"])
@@ -69,10 +75,15 @@ def report_rows(silver: Callable[[str], DataFrame],
                           ["FechaActivacion"], lookup_rows=rows("ventas"))
     # One activation per distributor, so this lookup has at most one row per distributor.
     df = enrich(df, distributors, "id_prospecto", ["id_distribuidor", "FechaActivacion"],
-                lookup_rows=rows("distribuidores"))
+                lookup_rows=rows("distribuidores"), counted_in=prospects)
     return rename(df, GOLD_COLUMNS)
 
 
+def report_table(store: LayerStore, schema: StructType) -> GroupTable:
+    """The stored report, to which each run brings the whole groups of some IDs."""
+    return GroupTable(store, "gold", GOLD_TABLE, [GOLD_KEY], schema)
+
+
 def prospect_activations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of the gold report onto an empty gold table, from the silver tables of
     every extract under ``tables_dir``. Returns the stored report."""

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.plans.gold import GOLD_INPUTS, GOLD_KEY, GOLD_TABLE, report_rows
+from cauce.plans.gold import GOLD_INPUTS, GOLD_TABLE, report_rows, report_table
 from cauce.plans.layer_jobs import layer_table, run_concurrently
 from cauce.plans.refine import Layers, current, to_bronze, to_silver
 from cauce.plans.specs import SPECS, TABLES
@@ -92,20 +92,19 @@ class Refresh:
         self.table("silver", table).upsert(passing, run_id)
 
     def gold(self, run_id: int) -> DataFrame:
-        """Rebuild the report rows of the prospects that the run touched, and keep all others."""
+        """Rebuild the report rows of the prospects that the run touched. Only these are written;
+        together they hide the rows that earlier runs stored for the same prospects."""
         tables = {t: self.table("silver", t) for t in GOLD_INPUTS}
         silver = {t: table.read(before_run=run_id + 1) for t, table in tables.items()}
-        previous = self.store.read("gold", GOLD_TABLE, before_run=run_id)
-        kept = None
-        if previous is not None:
+        if self.store.current_path("gold", GOLD_TABLE, before_run=run_id) is not None:
             touched = stored(touched_prospects(
                 lambda t: tables[t].stored_rows(before_run=run_id),
                 lambda t: tables[t].brought(run_id)), "touched-prospects")
-            kept = previous.join(touched, F.col(GOLD_KEY) == F.col("id_prospecto"), "left_anti")
             silver["prospectos"] = silver["prospectos"].join(touched, "id_prospecto", "left_semi")
         report = report_rows(silver.__getitem__, lambda t: tables[t].most_rows(before_run=run_id + 1))
-        rows = report if kept is None else kept.unionByName(report)
-        return self.store.write(rows, "gold", GOLD_TABLE, run_id)
+        gold = report_table(self.store, report.schema)
+        gold.upsert(report, run_id)
+        return gold.read(before_run=run_id + 1)
 
     def run(self, extracts: Callable[[str], DataFrame], batch_times: Sequence[dt.datetime],
             run_id: int) -> DataFrame:

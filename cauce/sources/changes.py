@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -58,9 +58,12 @@ class ChangeTable:
         if not self.store.write_runs(rows, self.layer, self.table, RUN):
             self.upsert(rows.drop(RUN), 0)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """What the table holds once all of ``rows`` have been brought."""
+        return latest_per_key(rows, self.keys, self.order)
+
     def _fold(self, run_id: int) -> None:
-        self.store.compact(self.layer, self.table, self.schema, run_id,
-                           fold=lambda df: latest_per_key(df, self.keys, self.order))
+        self.store.compact(self.layer, self.table, self.schema, run_id, fold=self._newest)
 
     def _check_kept(self, run_id: int) -> None:
         oldest = self.store.oldest_kept(self.layer, self.table)
@@ -99,8 +102,20 @@ class ChangeTable:
         if before_run is not None:
             self._check_kept(before_run - 1)
         rows = self.store.read_appended(self.layer, self.table, self.schema, before_run)
-        return None if rows is None else latest_per_key(rows, self.keys, self.order).drop(RUN)
+        return None if rows is None else self._newest(rows).drop(RUN)
 
     def most_rows(self, before_run: int | None = None) -> int:
         """An upper bound of the rows ``read`` returns, from the counts in the file footers."""
         return sum(map(self.store.count, self.store.appended_paths(self.layer, self.table, before_run)))
+
+
+class GroupTable(ChangeTable):
+    """A change table whose keys have several rows each.
+
+    A run brings all rows of a key or none, identical ones included. The newest run of a key
+    hides the rows that earlier ones brought for it. A NULL key is a key like any other.
+    """
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        by_run = Window.partitionBy(*self.keys).orderBy(F.desc(self.order))
+        return rows.withColumn("_age", F.rank().over(by_run)).filter("_age = 1").drop("_age")

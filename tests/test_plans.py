@@ -45,7 +45,7 @@ def test_null_lookup_keys_are_salted_not_split(spark):
     left = spark.range(100).selectExpr("CASE WHEN id % 3 = 0 THEN NULL ELSE id END AS k", "id")
     look = spark.range(100).selectExpr("id AS k", "id * 2 AS v")
     plan = _plan(enrich(left, look, "k", ["v"], max_broadcast_rows=0))
-    assert "Union" not in plan and "_join_salt" in plan
+    assert "Union" not in plan and "_slice" in plan
 
 
 def test_reports_run_no_lookup_to_measure_it(spark, small, monkeypatch):
