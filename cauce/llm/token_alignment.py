@@ -247,9 +247,9 @@ def token_links(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                     F.col("groups").alias("groups_sha256")))
 
 
-def document_token_links(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token links of every document in ``folder``. The tokenizers are byte_bpe_50k.json and
-    piece_bpe_32k.model in ``tokenizer_dir``, or in the folder that TOKENIZER_DIR names."""
-    root = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Token links of every document in ``folder``, between byte_bpe_50k.json and
+    piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names."""
+    root = os.environ["TOKENIZER_DIR"]
     tokenizers = Tokenizers.read(f"{root}/byte_bpe_50k.json", f"{root}/piece_bpe_32k.model")
     return token_links(spark.read.parquet(f"{folder}/documents.parquet"), tokenizers)
