@@ -20,7 +20,7 @@ from cauce.session import new_work_dir, pin_utc
 from cauce.sources.changes import RUN, ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
-from cauce.sources.staging import BATCH_DIR, batch_time_of, read_staged, table_dir
+from cauce.sources.staging import BATCH_DIR, batch_time_of, read_logged
 
 
 def layer_table(store: LayerStore, layer: str, table: str) -> ChangeTable:
@@ -168,13 +168,12 @@ def silver_referidos_asignaciones(spark: SparkSession, tables_dir: str) -> DataF
 def bronze_from_staging(spark: SparkSession, staging_root: str, table: str) -> DataFrame:
     """The bronze table rebuilt from every Avro batch staged under ``staging_root``.
 
-    Each batch is read with the full declared staging schema, so a column a later
-    extract lacks reads as NULL there and overwrites the stored value, as it would in
-    the daily upsert.
+    Each batch is read with the types it was staged with, then cast to the declared ones. A
+    column that a later extract lacks reads as NULL there and overwrites the stored value, as it
+    would in the daily upsert.
     """
     pin_utc(spark)
     spec = SPECS[table]
-    staged = (read_staged(spark, table_dir(staging_root, table), spec.staging_schema,
-                          with_batch=True)
+    staged = (read_logged(spark, staging_root, table, spec.staging_schema)
               .withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR))
     return current(to_bronze(staged, spec), spec)

@@ -26,7 +26,7 @@ from cauce.session import new_work_dir, pin_utc, stored
 from cauce.sources.changes import ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
-from cauce.sources.staging import BATCH_DIR, batch_time_of, read_batches, read_log, stage_batches
+from cauce.sources.staging import BATCH_DIR, batch_time_of, read_logged, stage_batches
 
 
 class Refresh:
@@ -38,7 +38,7 @@ class Refresh:
         self.spark = spark
         self.staging_root = f"{work_root}/staging"
         self.store = LayerStore(spark, f"{work_root}/layers", fresh=fresh)
-        self._labels: dict[tuple[str, tuple], list[str]] = {}
+        self._staged: dict[tuple[str, tuple], DataFrame | None] = {}
 
     def stage(self, extracts: Callable[[str], DataFrame], batch_times: Sequence[dt.datetime]) -> None:
         lo, hi = min(batch_times), max(batch_times)
@@ -55,19 +55,12 @@ class Refresh:
         (the folder label is the partition column, so other batches are pruned)."""
         spec = SPECS[table]
         memo = (table, tuple(batch_times))
-        if memo not in self._labels:
-            # The log has one short row per staged batch, so it is read to the driver.
-            wanted = set(batch_times)
-            self._labels[memo] = sorted({
-                r.write_path.rsplit("=", 1)[1]
-                for r in read_log(self.spark, self.staging_root, table).collect()
-                if r.write_time in wanted})
-        staged_labels = self._labels[memo]
-        if not staged_labels:
+        if memo not in self._staged:
+            self._staged[memo] = read_logged(self.spark, self.staging_root, table, spec.staging_schema, batch_times)
+        staged = self._staged[memo]
+        if staged is None:
             return self.spark.createDataFrame([], spec.staging_schema).withColumn(
                 BATCH, F.lit(None).cast("timestamp"))
-        staged = read_batches(self.spark, self.staging_root, table, staged_labels,
-                              spec.staging_schema)
         return staged.withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))).drop(BATCH_DIR)
 
     def table(self, layer: str, table: str) -> ChangeTable:

@@ -3,7 +3,10 @@
 Layout under a staging root::
 
     <root>/<table>/batch=<yyyyMMdd'T'HHmmss'Z'>/part-*.avro   one folder per extract
-    <root>/logs/<table>/part-*.csv                          write_path, write_time
+    <root>/logs/<table>/part-*.csv                          write_path, write_time, columns
+
+``columns`` names the types an extract was staged with, so it is still read right after the
+source database has changed a column's type.
 
 The log lives outside the table folders, so a file stream over ``<root>/<table>`` never
 sees it. A log row is appended only after its folders are committed, so a reader that
@@ -12,6 +15,10 @@ resolves the latest batch through the log never sees a half-written folder.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +31,7 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 BATCH_DIR = "batch"
 BATCH_DIR_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
-LOG_SCHEMA = "write_path STRING, write_time TIMESTAMP"
+LOG_SCHEMA = "write_path STRING, write_time TIMESTAMP, columns STRING"
 
 
 def table_dir(root: str, table: str) -> str:
@@ -44,6 +51,11 @@ def batch_time_of(label: Column) -> Column:
     return F.to_timestamp(label, BATCH_DIR_FORMAT)
 
 
+def types_of(schema: StructType) -> str:
+    """The columns of ``schema`` as Spark SQL declares them."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def stage_batches(extracts: DataFrame, root: str, table: str, schema: StructType) -> DataFrame:
     """Write every extract in ``extracts`` (rows carrying ``batch_time``) to its own
     Avro folder, then append one log row per folder. Returns the log rows written.
@@ -62,7 +74,7 @@ def stage_batches(extracts: DataFrame, root: str, table: str, schema: StructType
     # cost follows the new data, not the staging history.
     log_rows = (extracts.select(BATCH).distinct().select(
         F.concat(F.lit(f"{tdir}/{BATCH_DIR}="), batch_label(F.col(BATCH))).alias("write_path"),
-        F.col(BATCH).alias("write_time")))
+        F.col(BATCH).alias("write_time"), F.lit(types_of(schema)).alias("columns")))
     log_rows.coalesce(1).write.mode("append").option("header", True).csv(log_dir(root, table))
     return log_rows
 
@@ -85,14 +97,37 @@ def read_staged(spark: SparkSession, tdir: str, schema: StructType,
 
 
 def read_batches(spark: SparkSession, root: str, table: str, labels: list[str],
-                 schema: StructType) -> DataFrame:
+                 schema: StructType, columns: str | None = None) -> DataFrame:
     """The named batch folders of a table, with the folder label as column ``batch``.
-    Only those folders are listed and read."""
+    Only those folders are listed and read.
+
+    ``columns`` are the types these batches were staged with, if they can differ from ``schema``.
+    Values are then cast: a number becomes its digits, and text its number or NULL.
+    """
     tdir = table_dir(root, table)
-    fields = list(schema.fields) + [StructField(BATCH_DIR, StringType(), True)]
+    written = types_of(schema) if columns is None else columns
     paths = [f"{tdir}/{BATCH_DIR}={label}" for label in labels]
-    return (spark.read.format(AVRO).schema(StructType(fields))
-            .option("basePath", tdir).load(paths))
+    staged = (spark.read.format(AVRO).schema(f"{written}, `{BATCH_DIR}` string")
+              .option("basePath", tdir).load(paths))
+    if written == types_of(schema):
+        return staged
+    return staged.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in staged.columns
+                            else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields], BATCH_DIR)
+
+
+def read_logged(spark: SparkSession, root: str, table: str, schema: StructType,
+                batch_times: Iterable[dt.datetime] | None = None) -> DataFrame | None:
+    """The extracts that the last-write log of a table names, or those of ``batch_times``, each
+    read with the types it was staged with and cast to ``schema``. The folder label comes along
+    as ``batch``. None if the log names none of them."""
+    wanted = None if batch_times is None else set(batch_times)
+    labels: dict[str | None, set[str]] = {}
+    for r in read_log(spark, root, table).collect():  # one short row per staged extract
+        if wanted is None or r.write_time in wanted:
+            labels.setdefault(r.columns, set()).add(r.write_path.rsplit("=", 1)[1])
+    parts = [read_batches(spark, root, table, sorted(names), schema, columns)
+             for columns, names in sorted(labels.items(), key=lambda p: p[0] or "")]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def read_log(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_replaying_a_micro_batch_changes_nothing(spark, workdir):
 
 
 def test_first_sale_replay_counts_each_sale_once(spark, workdir):
-    from cauce.streaming.sales_streams import first_sale_update
+    from cauce.streaming.sales_streams import first_sale_update, first_sales
     pin_utc(spark)
     rows = SALES + [dict(id_venta=9, fechaVenta="2024-01-02 08:00:00.0", cantidad=1,
                          id_distribuidor=5, estatus="PAGADA", batch_time=DAY3)]
@@ -86,7 +86,7 @@ def test_first_sale_replay_counts_each_sale_once(spark, workdir):
     for epoch, batch in enumerate(by_day):
         handler(batch, epoch)
     handler(by_day[-1], len(by_day) - 1)
-    got = sorted(tuple(r) for r in store.read("result", "first_sale").collect())
+    got = sorted(tuple(r) for r in first_sales(store).read().collect())
     assert got == [(5, dt.datetime(2024, 1, 2, 8, 0), 2),
                    (6, dt.datetime(2024, 1, 11, 10, 0, 0, 500000), 1)]
 
@@ -105,3 +105,22 @@ def test_compacted_append_only_state_reads_the_same(spark, workdir):
             got = store.read_appended("state", "pairs", schema, before_run=before)
             assert sorted(r.k for r in got.collect()) == sorted(
                 r * 10 + i for r in range(1, before) for i in range(3))[:want]
+
+
+def test_daily_counts_write_only_changes(spark, workdir):
+    """A sale changes its day and quantity, an older version of it comes late, and the last
+    micro-batch is replayed."""
+    from cauce.streaming.sales_streams import daily_counts_update, daily_sales
+    pin_utc(spark)
+
+    def sale(key, day, quantity, sent):
+        return dict(id_venta=key, fechaVenta=f"2024-01-{day:02d} 08:00:00.0", cantidad=quantity, batch_time=sent)
+    batches = [[sale(k, 2, 1, DAY1) for k in range(20)] + [sale(0, 2, 1, DAY1)],
+               [sale(0, 3, 5, DAY3), sale(1, 2, None, DAY3)], [sale(0, 9, 9, DAY2), sale(30, 3, 1, DAY2)]]
+    store = LayerStore(spark, f"{workdir}/tables", fresh=True)
+    handler = daily_counts_update(store, compact_every=2)
+    for epoch, rows in [*enumerate(batches), (2, batches[2])]:
+        handler(staged(spark, "ventas", rows), epoch)
+    got = {str(r.sale_day): (r.sales, r.units) for r in daily_sales(store).read().collect()}
+    assert got == {"2024-01-02": (19, 18), "2024-01-03": (2, 6)}
+    assert [store.count(f"{store.table_dir('state', 'sale_days')}/run={r}") for r in (1, 2, 3)] == [20, 2, 1]
