@@ -10,10 +10,13 @@ pattern matches it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauce.llm.decontamination import _with
+
 _NAMED = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?")
 #: Pattern of each kind, and what a match must satisfy besides.
 KINDS = {
@@ -32,9 +35,37 @@ CLASSES = (("[0-9]+", 2.64), ("[0-9a-fA-F]+", 3.04), ("(?:[a-z_-]+|[A-Z_-]+)", 3
 #: Strings that only look random: ordered alphabets, placeholders, words joined by dashes,
 #: slashes or capitals.
 ALLOWED = ("(?i)abcdefgh|12345678|example|placeholder|changeme",
-           "^[A-Za-z]+([-_/][A-Za-z]+)+$", "^(?!.*[A-Z]{2})(?=.*[A-Z])[A-Za-z]*[a-z]$")
+           "^(?=[A-Za-z]+[-_/])(?!.*[-_/]{2})[A-Za-z_/-]+(?<=[A-Za-z])$", "^(?!.*[A-Z]{2})(?=.*[A-Z])[A-Za-z]*[a-z]$")
+
+_SPAN = "struct<start:int,kind:int,end:int>"
+#: Items that ``_running`` takes through one inner loop.
+_BLOCK = 128
+
+
+def _running(items: Column, zero: Column, step: Callable[[Column, Column], tuple[Column, Column]],
+             kind: str) -> Column:
+    """One value of type ``kind`` per item: ``step`` makes it, and what the next item starts with,
+    from what the one before left and the item.
+
+    Adding to an array copies it. Values are therefore gathered in blocks, whose arrays are put
+    together at the end, so the time stays in proportion to the number of items.
+    """
+    def add(seen: Column, item: Column) -> Column:
+        carry, value = step(seen["carry"], item)
+        return F.struct(carry.alias("carry"), F.concat(seen["out"], F.array(value)).alias("out"))
+
+    def add_block(seen: Column, block: Column) -> Column:
+        start = F.struct(seen["carry"].alias("carry"), F.array().cast(f"array<{kind}>").alias("out"))
+        return _with(F.aggregate(block, start, add), lambda done: F.struct(
+            done["carry"].alias("carry"), F.concat(seen["out"], F.array(done["out"])).alias("out")))
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+    def in_blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
+        empty = F.struct(zero.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.aggregate(F.transform(starts, lambda i: F.slice(items, i, _BLOCK)), empty, add_block,
+                           lambda seen: F.flatten(seen["out"]))
+
+    return _with(items, in_blocks)
 
 
 def _spans(text: Column, pattern: str, kind: int, keep: object = None) -> Column:
@@ -44,19 +75,33 @@ def _spans(text: Column, pattern: str, kind: int, keep: object = None) -> Column
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(cut), F.lit(1)).alias("gap"),
                          F.regexp_extract_all(text, F.lit(cut), F.lit(2)).alias("match"))
 
-    def step(seen: Column, pair: Column) -> Column:
-        gap, match = pair["gap"], pair["match"]
-        start = seen["at"] + F.length(gap)
-        wanted = (match != "") & (keep(match) if keep else F.lit(True))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"),
-                        (start + F.length(match)).alias("end"))
-        return F.struct((start + F.length(match)).alias("at"),
-                        F.when(wanted, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
+        end = start + F.length(pair["match"])
+        wanted = (pair["match"] != "") & (keep(pair["match"]) if keep else F.lit(True))
+        return end, F.when(wanted, F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+
+    found = F.array_compact(_running(pairs, F.lit(0), step, _SPAN))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that no span of ``base`` touches. All are ordered by start; one pass
+    remembers the furthest end of a base span so far, one from the back the next start."""
+    kind = len(KINDS)
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(pairs, empty, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    def touched_before(reached: Column, s: Column) -> tuple[Column, Column]:
+        own = s["kind"] == kind
+        return (F.when(own, reached).otherwise(F.greatest(reached, s["end"])),
+                F.when(~own | (s["start"] >= reached), s))
+
+    def touched_after(following: Column, s: Column) -> tuple[Column, Column]:
+        own = s["kind"] == kind
+        return F.when(own, following).otherwise(s["start"]), F.when(own & (s["end"] <= following), s)
+
+    left = F.array_compact(_running(F.array_sort(F.concat(base, spans)), F.lit(0), touched_before, _SPAN))
+    free = F.array_compact(_running(F.reverse(left), F.lit(2**31 - 1), touched_after, _SPAN))
+    return F.when((F.size(spans) == 0) | (F.size(base) == 0), spans).otherwise(free)
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -64,29 +109,31 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
     Sliding on by one character changes two counts, and only their terms of the sum.
     """
-    chars = F.split(string, "")
-
     def term(n: Column) -> Column:
         return n * F.log2(F.greatest(n, F.lit(1)))
 
-    def step(seen: Column, i: Column) -> Column:
-        new, old = F.get(chars, i), F.when(i >= window, F.get(chars, i - window))
-        n_new = F.element_at(seen["counts"], new)
-        n_old = F.element_at(seen["counts"], old)
-        change = (term(n_new + 1) - term(n_new)
-                  + F.coalesce(term(n_old - 1) - term(n_old), F.lit(0.0)))
-        total = seen["total"] + F.when(new.eqNullSafe(old), F.lit(0.0)).otherwise(change)
-        counts = F.transform_values(seen["counts"], lambda c, n: (
-            n + (c == new).cast("int") - F.coalesce((c == old).cast("int"), F.lit(0))))
-        here = F.lit(math.log2(window)) - total / window
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(i >= window - 1, F.greatest(seen["best"], here))
-                        .otherwise(seen["best"]).alias("best"))
-
-    alphabet = F.array_distinct(chars)
-    start = F.struct(F.map_from_arrays(alphabet, F.transform(alphabet, lambda c: F.lit(0))).alias("counts"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step, lambda seen: seen["best"])
+    def scanned(chars: Column) -> Column:
+        def step(seen: Column, i: Column) -> Column:
+            new, old = F.get(chars, i), F.when(i >= window, F.get(chars, i - window))
+            n_new = F.element_at(seen["counts"], new)
+            n_old = F.element_at(seen["counts"], old)
+            change = (term(n_new + 1) - term(n_new)
+                      + F.coalesce(term(n_old - 1) - term(n_old), F.lit(0.0)))
+            total = seen["total"] + F.when(new.eqNullSafe(old), F.lit(0.0)).otherwise(change)
+            counts = F.transform_values(seen["counts"], lambda c, n: (
+                n + (c == new).cast("int") - F.coalesce((c == old).cast("int"), F.lit(0))))
+            here = F.lit(math.log2(window)) - total / window
+            return F.struct(F.when(new.eqNullSafe(old), seen["counts"]).otherwise(counts).alias("counts"),
+                            total.alias("total"),
+                            F.when(i >= window - 1, F.greatest(seen["best"], here))
+                            .otherwise(seen["best"]).alias("best"))
+
+        alphabet = F.array_distinct(chars)
+        start = F.struct(F.map_from_arrays(alphabet, F.transform(alphabet, lambda c: F.lit(0))).alias("counts"),
+                         F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step, lambda seen: seen["best"])
+
+    return _with(F.split(string, ""), scanned)
 
 
 def looks_random(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -115,8 +162,7 @@ def find(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     base = F.concat(*[_spans(text, p, i, keep) for i, (p, keep) in enumerate(KINDS.values())])
     more = _spans(text, CANDIDATE, len(KINDS), lambda m: looks_random(m, allowed))
     found = (rows.select("doc_id", F.array_sort(base).alias("base"), more.alias("more"))
-             .withColumn("more", F.filter("more", lambda m: ~F.exists(
-                 "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))))
+             .withColumn("more", _apart(F.col("more"), F.col("base"))))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}")
               for i, k in enumerate(KINDS)]
