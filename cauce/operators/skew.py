@@ -22,9 +22,15 @@ _KEY, _SLICE, _SLICES = "_key", "_slice", "_slices"
 def heavy_keys(df: DataFrame, on: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """(``on``, ``_slices``) for each non-NULL key with more than ``slice_rows`` rows. There is
     at most one such key per ``slice_rows`` rows of ``df``."""
-    return (df.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > slice_rows)
-            .select(on, F.ceil(F.col("_rows") / slice_rows).cast("int").alias(_SLICES)))
+    counts = df.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_rows"))
+    return heavy_from(counts, on, "_rows", slice_rows)
+
+
+def heavy_from(counts: DataFrame, on: str, rows: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """``heavy_keys`` from counts that are known already. A key that stands in several rows of
+    ``counts`` gets the slices of its largest."""
+    return (counts.filter(F.col(rows) > slice_rows).groupBy(on)
+            .agg(F.max(F.ceil(F.col(rows) / slice_rows)).cast("int").alias(_SLICES)))
 
 
 def _dealt(columns: list[str], slices: Column) -> Column:
@@ -34,17 +40,20 @@ def _dealt(columns: list[str], slices: Column) -> Column:
 
 def spread_join(df: DataFrame, other: DataFrame, on: str, how: str = "left",
                 slice_rows: int = SLICE_ROWS, *, where: Column | None = None,
-                counted_in: DataFrame | None = None) -> DataFrame:
+                counted_in: DataFrame | None = None, heavy: DataFrame | None = None) -> DataFrame:
     """``df`` joined to ``other`` on the column ``on`` of both, ``how`` being left or inner.
     ``where`` is a further condition on columns of either side.
 
     A key with more than ``slice_rows`` rows in ``df`` is dealt over as many tasks as it needs.
-    Keys are counted in ``counted_in``, or in ``df``, which is then computed twice. ``on`` holds
+    These keys are ``heavy`` (see ``heavy_from``), or counted in ``counted_in``, or in ``df``, which
+    is then computed twice. ``on`` holds
     whole numbers or text. Rows are dealt by a hash of all their columns, so exact copies of one
     row stay together; give rows that repeat a number of their own. NULL keys match nothing, and
     are dealt over all shuffle partitions. Other columns of the two sides must not share names.
     """
-    heavy = stored(heavy_keys(df if counted_in is None else counted_in, on, slice_rows), "heavy-keys")
+    if heavy is None:
+        heavy = heavy_keys(df if counted_in is None else counted_in, on, slice_rows)
+    heavy = stored(heavy, "heavy-keys")
     if how == "inner":
         df = df.filter(F.col(on).isNotNull())
     other = other.filter(F.col(on).isNotNull())
