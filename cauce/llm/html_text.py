@@ -29,10 +29,12 @@ al como con del el ella en entre era es esta la las lo los más me mi muy no par
 
 #: Elements whose content is never text, elements that hold no article text, and the
 #: inline elements, which do not end a block.
-UNSEEN = frozenset("script style noscript template svg math iframe object canvas head title".split())
+UNSEEN = frozenset("script style noscript template svg iframe object canvas head title".split())
 BESIDE = frozenset("nav footer aside form button select textarea menu dialog".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s
-samp small span strike strong sub sup time tt u var wbr""".split())
+samp small span strike strong sub sup time tt u var wbr
+math mfrac mi mn mo mover mroot mrow ms msqrt msub msubsup msup mtext munder munderover""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark what is not article text.
 BESIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments
@@ -63,6 +65,7 @@ class Block:
     section: int  # 0 outside of articles, else the article's number
     beside: bool  # in a menu, footer, advert or the like
     mark: int = -1  # number of the innermost element around it whose names mark it as such
+    heading: bool = False
 
 
 def _stands_beside(name: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -70,12 +73,27 @@ def _stands_beside(name: str, attributes: dict[str, str], in_article: bool) -> b
             or _UNSHOWN.search(attributes.get("style", "")) is not None)
 
 
-def _is_marked(name: str, attributes: dict[str, str]) -> bool:
+def _is_marked(name: str, attributes: dict[str, str], in_article: bool) -> bool:
     if name in WHOLE:
         return False
     names = " ".join(attributes.get(a, "") for a in ("class", "id", "role"))
-    names = re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()
-    return not BESIDE_WORDS.isdisjoint(re.split("[^a-z]+", names))
+    words = re.split("[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())
+    # An article's own header holds its title.
+    return not BESIDE_WORDS.isdisjoint(words) or "header" in words and not in_article
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(written)}
+
+
+def _end_of(html: str, name: str, at: int) -> int:
+    """Where the element ``name`` that begins before ``at`` ends, or -1."""
+    depth = 1
+    for m in re.compile(f"<(/?){name}(?=[\\s/>])[^>]*>", re.IGNORECASE).finditer(html, at):
+        depth += -1 if m[1] else 1
+        if not depth:
+            return m.end()
+    return -1
 
 
 def _is_long(block: Block) -> bool:
@@ -116,6 +134,7 @@ def blocks(html: str) -> list[Block]:
     outer: list[int] = []
     around: list[int] = []
     parts: list[str] = []
+    unclosed: set[str] = set()  # inline elements without an end in the rest of the page
     linked = links = at = 0
 
     def end_block() -> None:
@@ -123,7 +142,8 @@ def blocks(html: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             _, beside, section, mark = open_[-1] if open_ else ("", False, 0, -1)
-            found.append(Block(text, linked / len(text), section, beside, mark))
+            heading = any(name in HEADINGS for name, *_ in open_[-2:])
+            found.append(Block(text, linked / len(text), section, beside, mark, heading))
         parts.clear()
         linked = 0
 
@@ -163,11 +183,17 @@ def blocks(html: str) -> list[Block]:
             continue
         if name == "a":
             links = 0 if closing else 1
-        if name in INLINE and (closing or not attributes):
+        if name in INLINE:
+            if attributes and not closing and name != "a" and name not in VOID and name not in unclosed:
+                named = _attributes(attributes)
+                if _stands_beside(name, named, True) or _is_marked(name, named, True):
+                    end = _end_of(html, name, at)
+                    if end < 0:
+                        unclosed.add(name)
+                    at = max(at, end)
             continue
-        if name not in INLINE:
-            end_block()
-        if name in VOID or name in INLINE:
+        end_block()
+        if name in VOID:
             continue
         if closing:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
@@ -181,8 +207,8 @@ def blocks(html: str) -> list[Block]:
         if name in ARTICLE and not section:
             around.append(mark)
             section = len(around)
-        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-        if _is_marked(name, named):
+        named = _attributes(attributes)
+        if _is_marked(name, named, section > 0):
             outer.append(mark)
             mark = len(outer) - 1
         open_.append((name, beside or _stands_beside(name, named, section > 0), section, mark))
@@ -191,26 +217,47 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def _first_pass(block: Block) -> bool | None:
+def _first_pass(page: list[Block], i: int) -> bool | None:
     """True for article text, False for anything else, None where the rules cannot tell."""
-    if block.beside or block.linked > MOST_LINKED:
+    block = page[i]
+    if block.beside:
         return False
+    if block.linked > MOST_LINKED:
+        # Within an article a single linked block belongs to the text; lists of links do not.
+        near = [b for b in page[max(i - 1, 0):i] + page[i + 1:i + 2] if b.section == block.section and not b.beside]
+        alone = block.section and near and all(b.linked <= MOST_LINKED for b in near)
+        return None if alone else False
     words = _WORD.findall(block.text.lower())
     if len(words) >= LEAST_WORDS and sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
         return True
     return None
 
 
+def _within_articles(page: list[Block]) -> bool:
+    """Whether the page's article elements hold its article: most of its long text. Others hold
+    teasers, and stand among text that is the article."""
+    inside, outside = (sum(len(b.text) for b in page if bool(b.section) == within and not b.beside and _is_long(b))
+                       for within in (True, False))
+    return any(b.section for b in page) and inside >= outside
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, each with single spaces, joined by one space. A page without
-    article text, a NULL page included, gives an empty text."""
+    article text, a NULL page included, gives an empty text.
+
+    Of the blocks that the first pass leaves undecided, long ones stay, and so do headings and
+    other short ones of an article unless all around them is something else; elsewhere the
+    nearest decided block tells."""
     page = blocks(html or "")
-    decided = [_first_pass(b) for b in page]
-    has_article = any(b.section for b in page)
-    if has_article:  # what stands outside of the page's articles is not article text
-        decided = [d if b.section else False for b, d in zip(page, decided)]
+    decided = [_first_pass(page, i) for i in range(len(page))]
+    if _within_articles(page):  # what stands outside is not article text, but for a title just before
+        first = next(i for i, b in enumerate(page) if b.section)
+        titled = any(b.heading and b.section for b in page)
+        decided = [d if b.section else i == first - 1 and b.heading and not titled and d is not False
+                   for i, (b, d) in enumerate(zip(page, decided))]
     if True not in decided:
         decided = [d is None and _is_long(b) or d for b, d in zip(page, decided)]
+    decided = [True if d is None and _is_long(b) else d for b, d in zip(page, decided)]
     before, after = list(decided), list(decided)
     reach_before, reach_after = [0] * len(page), [0] * len(page)
     for order, label, reach, step in ((range(len(page)), before, reach_before, -1),
@@ -223,9 +270,12 @@ def main_text(html: str | None) -> str:
     kept = []
     for i, block in enumerate(page):
         label = decided[i]
-        if label is None:  # the nearer one; the following one if both are as near
+        around = {before[i], after[i]} - {None}
+        if label is None and (block.section or block.heading):
+            label = True in around or block.section > 0 and (block.heading or not around)
+        elif label is None and around:  # the nearer one; the following one if both are as near
             near = [x for x in ((reach_after[i], after[i]), (reach_before[i], before[i])) if x[1] is not None]
-            label = min(near, key=lambda x: x[0])[1] if near else block.section > 0
+            label = min(near, key=lambda x: x[0])[1]
         if label:
             kept.append(block.text)
     return " ".join(kept)

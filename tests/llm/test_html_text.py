@@ -54,3 +54,33 @@ def test_odd_pages(spark):
     assert sorted(r.page_id for r in out) == [1, 2, 3, 4, 5, 5]
     assert max(out, key=lambda r: r.n_chars).text == " ".join([PROSE] * 2_000)
     assert all(r.n_chars == len(r.text) for r in out) and extract(df.limit(0)).count() == 0
+
+
+def test_a_teaser_in_an_article_element_does_not_hide_the_text():
+    page = f"<body><div><p>{PROSE}</p><p>{MORE}</p></div><article><h3>Next time</h3><p><a href=/n>Read on</a></p></article></body>"
+    assert main_text(page).startswith(f"{PROSE} {MORE}")
+
+
+def test_titles_linked_paragraphs_and_short_items_of_an_article_stay():
+    linked = "<a href=/x>This paragraph is one long link to the sources of the story</a>."
+    text = "This paragraph is one long link to the sources of the story."
+    assert main_text(f"<article><h1>My title</h1><p>{linked}</p><p>{PROSE}</p></article>") == f"My title {text} {PROSE}"
+    items = "<ul><li>One</li><li><a href=/2>Two</a></li><li>Three</li></ul>"
+    assert main_text(f"<article><p>{PROSE}</p>{items}<p>{MORE}</p></article>") == f"{PROSE} One Two Three {MORE}"
+    assert main_text(f"<body><h1>Outside</h1><article><p>{PROSE}</p></article></body>") == f"Outside {PROSE}"
+    assert main_text(f"<article><p>{PROSE}</p><ul>" + "<li><a href=/a>More to read</a></li>" * 4 + "</ul></article>") == PROSE
+
+
+def test_a_long_paragraph_in_another_language_stays():
+    polish = "Wczoraj wieczorem dzieci poszły nad rzekę, gdzie czekał stary rybak ze swoją łodzią."
+    page = f"<body><p>{PROSE}</p><p><a href=/pl>Po polsku</a></p><p>{polish}</p></body>"
+    assert main_text(page) == f"{PROSE} {polish}"
+
+
+def test_formulas_and_marks_on_inline_elements():
+    formula = "<math display=inline><mi>x</mi><mo>=</mo><mn>2</mn></math>"
+    page = (f'<div class="header">Site {MORE}</div><div id=header>{MORE}</div><article><div class="header"><h1>Title</h1></div>'
+            f'<p>{PROSE} Let {formula}.<span class="ad">Buy <span>now</span></span><span hidden>secret</span>'
+            f'<span class="note">kept</span></p></article>')
+    assert main_text(page) == f"Title {PROSE} Let x=2.kept"
+    assert main_text(f"<p>{PROSE} " + '<span class="ad">' * 20_000 + "end</p>") == f"{PROSE} end"
