@@ -21,13 +21,25 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cauce.operators.skew import heavy_from, spread_join
 from cauce.session import stored
 
 #: Words from which a run of units that repeats is removed.
 PASSAGE_WORDS = 30
+#: Occurrences of one passage that may go to one task.
+TASK_PASSAGES = 50_000
 
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞΑ-ΩА-Я", "a-zß-öø-ÿα-ωа-я"
-_START = re.compile(rf"(?:^|\n|(?<=[{_LOWER}0-9][.!?])\s|\s(?=[{_UPPER}][^{_UPPER}]))\s*(?=\S)")
+#: Marks that end a sentence or clause in scripts without capitals.
+_MARKS = "。！？；，、؟۔،।॥"
+_START = re.compile(
+    rf"(?:^|\n|(?<=[{_LOWER}0-9][.!?])\s|\s(?=[{_UPPER}][^{_UPPER}])|(?<=[{_MARKS}])(?=[^{_MARKS}]))\s*(?=\S)")
+#: Letters of scripts without spaces, two of which count as a word.
+_DENSE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+
+
+def _words(unit: list[str], dense: bool) -> int:
+    return max(len(unit), len(_DENSE.findall("".join(unit))) // 2) if dense else len(unit)
 
 
 def shortest_runs(sizes: list[int], least_words: int) -> list[tuple[int, int]]:
@@ -51,9 +63,10 @@ def shortest_runs(sizes: list[int], least_words: int) -> list[tuple[int, int]]:
 
 
 def passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, start, end, word, n_words, digest) of each shortest run of units with
+    """(doc_id, start, end, word, n_words, digest, rest) of each shortest run of units with
     ``least_words`` words. Offsets are code points, ``end`` exclusive, and ``word`` is the
-    number of words before it. White space and case do not change a digest."""
+    number of words before it. White space and case do not change the digest, whose 128 bits
+    ``digest`` and ``rest`` share."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
@@ -65,19 +78,22 @@ def passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
                 written = [" ".join(u).encode("utf-8", "surrogatepass") for u in units]
                 joined = b" ".join(written)
                 at = [0, *accumulate(len(w) + 1 for w in written)]
-                word = [0, *accumulate(map(len, units))]
-                for a, b in shortest_runs([len(u) for u in units], least_words):
+                dense = _DENSE.search(text) is not None
+                sizes = [_words(u, dense) for u in units]
+                word = [0, *accumulate(sizes)]
+                for a, b in shortest_runs(sizes, least_words):
+                    digest = xxhash.xxh3_128_intdigest(joined[at[a]:at[b + 1] - 1])
                     rows.append((doc_id, bounds[a], bounds[b + 1], word[a], word[b + 1] - word[a],
-                                 xxhash.xxh3_64_intdigest(joined[at[a]:at[b + 1] - 1])))
-            columns = list(zip(*rows)) or [()] * 6
-            types = [np.int64, np.int32, np.int32, np.int32, np.int32, np.uint64]
+                                 digest >> 64, digest & (1 << 64) - 1))
+            columns = list(zip(*rows)) or [()] * 7
+            types = [np.int64, np.int32, np.int32, np.int32, np.int32, np.uint64, np.uint64]
             arrays = [np.array(c, dtype=t) for c, t in zip(columns, types)]
-            arrays[5] = arrays[5].view(np.int64)
+            arrays[5:] = [a.view(np.int64) for a in arrays[5:]]
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays],
-                                             names=["doc_id", "start", "end", "word", "n_words", "digest"])
+                                             names=["doc_id", "start", "end", "word", "n_words", "digest", "rest"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(cut, "doc_id long, start int, end int, word int, n_words int, digest long"))
+            .mapInArrow(cut, "doc_id long, start int, end int, word int, n_words int, digest long, rest long"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -89,10 +105,15 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     text repeats inside itself loses the later occurrences too.
     """
     cut = stored(passages(docs, least_words), "text-passages")
-    first = (cut.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                       F.max(F.struct("doc_id", "start")).alias("last"))
-             .filter("first <> last").select("digest", "first"))
-    repeats = (cut.join(first, "digest").filter(F.struct("doc_id", "start") != F.col("first"))
+    place = F.struct("doc_id", "start")
+    first = stored(cut.groupBy("digest", "rest")
+                   .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+                   .filter("first <> last")
+                   .select("digest", F.col("rest").alias("_rest"), "first", "n"), "repeated-texts")
+    # A passage that many documents share would fill the task that its digest goes to.
+    repeats = (spread_join(cut, first.drop("n"), "digest", "inner", where=F.col("rest") == F.col("_rest"),
+                           heavy=heavy_from(first, "digest", "n", TASK_PASSAGES))
+               .filter(place != F.col("first"))
                .select("doc_id", "start", "end", "word", "n_words", F.col("first.doc_id").alias("kept"))
                .distinct())
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

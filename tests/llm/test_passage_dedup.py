@@ -2,6 +2,7 @@
 
 import random
 
+from cauce.llm import passage_dedup
 from cauce.llm.passage_dedup import repeated_passages, shortest_runs, without_repeats
 
 
@@ -62,3 +63,15 @@ def test_shortest_runs_cover_every_longer_run():
             for b in range(a, len(sizes)):
                 covered = {i for x, y in runs if a <= x and y <= b for i in range(x, y + 1)}
                 assert covered == (set(range(a, b + 1)) if sum(sizes[a:b + 1]) >= 20 else set())
+
+
+def test_passages_in_scripts_without_spaces_or_capitals(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "TASK_PASSAGES", 3)
+    chinese = "昨天晚上孩子们走到河边，那里有一位老渔夫带着他的小船等着他们。他说水很冷，可是大家都想下去游泳，因为天气很热。后来他们坐在火边，听他讲从前的故事，一直到月亮升起来。"
+    hindi = "कल शाम बच्चे नदी के किनारे गए। वहाँ एक बूढ़ा मछुआरा अपनी नाव के साथ उनका इंतज़ार कर रहा था। उसने कहा कि पानी बहुत ठंडा है। फिर वे आग के पास बैठे और पुरानी कहानियाँ सुनते रहे।"
+    texts = [f"这是第{i}篇文章的开头，{'甲乙丙丁戊'[i]}在这里写了别的东西。{chinese}结尾也不一样{i}。" for i in range(5)]
+    texts += [f"यह {i} पाठ है। {hindi} और अंत {i}" for i in range(5)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passage_dedup.without_repeats(df).collect()}
+    assert [i for i in left if chinese in left[i]] == [0] and [i for i in left if hindi in left[i]] == [5]
+    assert all("结尾" in left[i] for i in range(5)) and left[4].startswith("这是第4篇文章")
