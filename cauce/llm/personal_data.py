@@ -105,11 +105,16 @@ class Nodes:
 def _shape(word: str) -> str:
     """Letters as ``a``, digits as ``9``, repeats up to their number's power of two. Words
     that mix them at length, such as digests, share one shape."""
-    short = re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word[:64]))
+    short = re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word))
     short = re.sub(r"(.)\1+", lambda m: m[1] + str(len(m[0]).bit_length()), short)
     return short if len(short) <= 20 else "mixed"
 
 
+#: Characters from which words that are written alike are taken for the same number or name. A
+#: year or a card's four digits say nothing about their next occurrence.
+LEAST_ALIKE = 7
+
+
 def nodes_of(texts: list[str], spans: list[list[Span]]) -> Nodes:
     rows, links, words = [], [], {}
     for doc, (text, known) in enumerate(zip(texts, spans)):
@@ -128,11 +133,13 @@ def nodes_of(texts: list[str], spans: list[list[Span]]) -> Nodes:
             covered = next((k for a, k, b in known[at:at + len(KINDS)] if a < end and b > start), -1)
             node = len(rows)
             bare = re.sub(r"\W", "", word.lower())
-            rows.append((doc, start, end, _shape(word), covered, words.setdefault((doc, bare), len(words))))
+            long = len(bare) >= LEAST_ALIKE
+            rows.append((doc, start, end, _shape(word), covered,
+                         words.setdefault((doc, bare if long else node), len(words))))
             if before is not None and before == i - 1:
                 links.append((node - 1, node, 0))
             before = i
-            for key in {f"={bare}", f"~{_shape(word)}"}:
+            for key in {f"={bare}" if long else f"~{_shape(word)}", f"~{_shape(word)}"}:
                 if key in alike:
                     links.append((alike[key], node, 1 if key[0] == "=" else 2))
                 alike[key] = node
@@ -190,12 +197,18 @@ class Field:
         return (p / p.sum(axis=1, keepdims=True))[:len(known)]
 
 
+#: Log-potential of one label for words written alike, before anything is learned.
+ALIKE = 10.0
+
+
 def fit(contexts: pd.DataFrame, steps: int = 300) -> Field:
     """Maximise the pseudo-likelihood of weighted contexts: rows of ``shape``, ``label``,
     ``n`` and, per sort of link, the number of linked nodes of each label (``c0``, ``c1``...).
 
     Half of each context's weight goes to a copy without its shape, so that links are
-    learned from too, and not only where a shape says nothing."""
+    learned from too, and not only where a shape says nothing. Documents rarely repeat a number
+    that patterns find, so the potentials of equal words start from ``ALIKE``, and are drawn
+    back to it unless the contexts say otherwise."""
     names = sorted(set(contexts["shape"]))
     column = {s: i for i, s in enumerate(names)}
     shape = contexts["shape"].map(column).to_numpy(dtype=np.int64)
@@ -203,10 +216,13 @@ def fit(contexts: pd.DataFrame, steps: int = 300) -> Field:
     truth = np.eye(LABELS)[contexts["label"].to_numpy(dtype=np.int64)]
     weight = contexts["n"].to_numpy(dtype=float)
     weight = weight / max(weight.sum(), 1.0) / 2
-    own, pairs = np.zeros((len(names), LABELS)), np.zeros((3 * LABELS, LABELS))
+    prior = np.zeros((3, LABELS, LABELS))
+    prior[1] = ALIKE * np.eye(LABELS)
+    prior = prior.reshape(3 * LABELS, LABELS)
+    own, pairs = np.zeros((len(names), LABELS)), prior.copy()
     speed = [np.full_like(own, 1e-8), np.full_like(pairs, 1e-8)]
     for _ in range(steps):
-        grads = [1e-4 * own, 1e-3 * pairs]
+        grads = [1e-4 * own, 1e-3 * (pairs - prior)]
         for seen in (0.0, 1.0):
             logits = linked @ pairs + seen * own[shape]
             p = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-1e9))
@@ -225,9 +241,11 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     """Fit the field on the pattern labels of a sample of ``docs`` (doc_id, text).
 
     Equal contexts are counted in Spark, so what reaches the caller's process is bounded
-    by ``CONTEXTS``, whatever the texts' length."""
-    chosen = (docs.filter(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("doc_id").alias("h"))
-              .orderBy("h", "doc_id").limit(sample).select("doc_id").distinct())
+    by ``CONTEXTS``, whatever the texts' length. Words that only repeat a known one are left
+    out, as no pattern tells what they are. Rows that repeat a doc_id and its text count once, and
+    rows without a doc_id teach nothing."""
+    named = docs.filter(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
+    chosen = named.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     columns = ["shape", "label", *(f"c{i}" for i in range(3 * LABELS))]
     kinds = ["string", *["int"] * (len(columns) - 1)]
 
@@ -243,9 +261,10 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
             rows = pd.DataFrame(linked.reshape(len(label), 3 * LABELS), columns=columns[2:])
             rows.insert(0, "label", label.astype(np.int32))
             rows.insert(0, "shape", nodes.shape)
-            yield rows
+            known = np.bincount(nodes.word, nodes.label >= 0, minlength=1)
+            yield rows[(nodes.label >= 0) | (known[nodes.word] == 0)]
 
-    counted = (docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+    counted = (named.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text").distinct()
                .mapInPandas(contexts, ", ".join(f"{c} {k}" for c, k in zip(columns, kinds)))
                .groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.desc("n"), *columns).limit(CONTEXTS))

@@ -93,3 +93,20 @@ def test_redacted_documents(spark):
     rows = {r.doc_id: r for r in out.collect()}
     assert rows[1].text == "write to <EMAIL> now" and rows[1].n_chars == 20
     assert rows[2].text is None and rows[3].text == "plain"
+
+
+def test_a_trained_field_finds_repeats_and_leaves_ordinary_numbers(spark):
+    rng = np.random.default_rng(7)
+    words = "the and with from order page year room total after before call write".split()
+
+    def text(i):
+        numbers = rng.integers(1, 10 ** int(rng.integers(1, 12)), size=8)
+        known = (f"+346{rng.integers(10**8, 10**9 - 1)}", f"user{i}@example.org", f"10.0.{i % 200}.7")[i % 3]
+        return " ".join([*rng.choice(words, 30), *map(str, numbers), known, *rng.choice(words, 5)])
+    rows = [(i, text(i)) for i in range(300)] + [(5, "one row 123 sent again and again")] * 500 + [(None, "no id 1")]
+    field = pii.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    long = "a1-" * 40  # whole words count, however long
+    for text, left in [("Call +34600123456 or again 34600123456, in 2024", "Call <PHONE> or again <PHONE>, in 2024"),
+                       ("In 2024 and 2024 room 34600123 and 34600123", None), (f"{long} {long}x", None)]:
+        certain = [pii.pattern_spans(text)]
+        assert pii.redact(text, certain[0] + pii.added_spans([text], certain, field)[0]) == (left or text)
