@@ -128,10 +128,11 @@ def fit(features: np.ndarray, labels: list[str], seed: int = 1) -> LanguageModel
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit a model on (doc_id, text, lang) rows. Rows without a language, or whose text has
-    no letter, teach nothing. Tasks hash the texts; the caller's process receives the
-    ``sample`` rows' bounded counts, never a text."""
-    chosen = (labelled.filter("lang IS NOT NULL").select("doc_id", F.xxhash64("doc_id").alias("h"))
-              .orderBy("h", "doc_id").limit(sample).select("doc_id").distinct())
+    no letter, teach nothing, and nor do those without a doc_id. However often rows repeat a
+    doc_id, one of them is learned from. Tasks hash the texts; the caller's process receives
+    the ``sample`` rows' bounded counts, never a text."""
+    named = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL")
+    chosen = (named.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,8 +143,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
                 [pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(shares, pa.binary())],
                 names=["doc_id", "lang", "shares"])
 
-    rows = (labelled.filter("lang IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
-            .select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
+    one = F.min_by(F.struct("text", "lang"), F.xxhash64("text", "lang")).alias("row")
+    rows = (named.join(F.broadcast(chosen), "doc_id", "left_semi").groupBy("doc_id").agg(one)
+            .select(F.col("doc_id").cast("long"), "row.text", F.col("row.lang").cast("string").alias("lang"))
             .mapInArrow(counted, "doc_id long, lang string, shares binary")
             .toPandas().sort_values("doc_id", kind="stable"))
     features = np.frombuffer(b"".join(rows.pop("shares")), dtype=np.float16).reshape(-1, BUCKETS)

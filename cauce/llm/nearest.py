@@ -116,9 +116,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
     """(query_id, rank, vec_id, score): for each row of ``queries`` the ``top`` rows of
     ``vectors`` with the highest inner product, ties to the smaller vec_id. Both hold (vec_id,
     v) with whole numbers; a query never finds its own vec_id, and only vectors of its length.
-    Fewer candidates give fewer rows; an empty table gives none."""
-    vectors = stored(vectors.withColumn("size", F.size("v")), "vectors")
-    queries = stored(queries.withColumn("size", F.size("v")), "queries")
+    Rows that repeat a vec_id count once, with the least of their vectors; those without one take
+    no part. Fewer candidates give fewer rows; an empty table gives none."""
+    vectors, queries = (stored(df.filter("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v"))
+                               .withColumn("size", F.size("v")), name)
+                        for df, name in ((vectors, "vectors"), (queries, "queries")))
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")

@@ -160,16 +160,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     that links of at most ``max_bits`` differing bits reach, the document itself
     included. Texts without words share fingerprint 0 and so one group. An empty table
     gives an empty result; repeated rows are returned as often as they came; columns other
-    than the two named are not read. ``doc_id`` must not be NULL.
+    than the two named are not read. A row without a doc_id links nothing: it belongs to the
+    group of its own fingerprint, or to none (NULL) if no document with an id has that one.
 
     Equal fingerprints are collapsed first, so exact copies never meet in a join.
     """
     prints = stored(fingerprints(docs, words, id_column, text_column), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
+    nodes = stored(prints.filter("doc_id IS NOT NULL").groupBy("fp").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     linked = link_components(near_links(nodes, max_bits), "a", "b", "component")
     groups = (nodes.join(linked, nodes["node"] == linked["a"], "left")
               .select("fp", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(groups, "fp")
+    return (prints.join(groups, "fp", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 

@@ -46,3 +46,10 @@ def test_no_labels(spark):
     df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language_id.identify(df).collect()] == ["und"]
     assert language_id.identify(df.limit(0)).count() == 0
+
+
+def test_a_row_sent_again_and_again_teaches_once(spark):
+    rows = made_up(150) + [(1_001, "the light of the stone and that water", "en", "x")] * 2_500
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    got = language_id.predict(df.filter("doc_id < 1000"), language_id.train(df, sample=300)).collect()
+    assert sum(r.lang == r.lang_pred for r in got) > 0.97 * len(got)

@@ -34,3 +34,10 @@ def test_few_rows(spark):
     got = {tuple(r) for r in near.nearest(df, df).collect()}
     assert got == {(0, 1, 50, 2**60 - 3), (50, 1, 0, 2**60 - 3)}
     assert near.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [3, 0]), (2, [3, 0]), (3, [2, 0]), (None, [9, 9])]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    got = near.nearest(vectors, vectors.filter("vec_id = 1 OR vec_id IS NULL")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 3), (1, 2, 3, 2)]

@@ -94,3 +94,11 @@ def test_rows_without_an_id_and_repeated_ids_keep_one_row_per_group(spark):
     assert kept == sorted({(None, "a text that nothing else resembles"), (4, "delivered again and again"),
                            (4, "another text under the same id"), (9, "one two three four"),
                            (None, "no id here")}, key=str)
+
+
+def test_rows_without_an_id_link_nothing(spark):
+    near = " ".join(f"word{i}" for i in range(300))
+    rows = [(None, near), (None, near + " end"), (None, "shared text of five words"), (8, "shared text of five words"),
+            (9, "shared text of five words")]
+    got = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 8), (8, 8), (9, 8)]
