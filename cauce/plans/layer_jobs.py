@@ -20,7 +20,7 @@ from cauce.session import new_work_dir, pin_utc
 from cauce.sources.changes import RUN, ChangeTable
 from cauce.sources.extracts import BATCH
 from cauce.sources.layers import LayerStore
-from cauce.sources.staging import BATCH_DIR, batch_time_of, read_logged
+from cauce.sources.staging import BATCH_DIR, batch_time_of, read_logged, stage_batches
 
 
 def layer_table(store: LayerStore, layer: str, table: str) -> ChangeTable:
@@ -48,6 +48,19 @@ def stored_silver(bronze: ChangeTable, store: LayerStore, table: str) -> ChangeT
     return silver
 
 
+def stored_layers(layers: Layers, work_root: str, tables: tuple[str, ...] = TABLES,
+                  ) -> tuple[LayerStore, dict[str, ChangeTable]]:
+    """Stage every extract under ``work_root``, a new folder, and carry each as a run of its own
+    into bronze and silver. Returns the store of both layers and the silver tables."""
+    store = LayerStore(layers.spark, f"{work_root}/layers", fresh=True)
+
+    def load(table: str) -> ChangeTable:
+        stage_batches(layers.read_extracts(table), f"{work_root}/staging", table, SPECS[table].staging_schema)
+        return stored_silver(stored_bronze(layers, store, table), store, table)
+
+    return store, dict(zip(tables, run_concurrently([lambda t=t: load(t) for t in tables])))
+
+
 def load_silver(layers: Layers, store: LayerStore, table: str, run_id: int = 0) -> DataFrame:
     """Upsert the latest passing version of every key onto the stored silver table."""
     return store.upsert(layers.silver(table), "silver", table, [SPECS[table].key], run_id,

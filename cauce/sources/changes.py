@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cauce.operators.transforms import fits_broadcast
 from cauce.operators.versions import BATCH, latest_per_key
+from cauce.session import stored
 from cauce.sources.layers import LayerStore
 
 RUN = "_run"
@@ -35,19 +37,66 @@ class ChangeTable:
 
     def upsert(self, rows: DataFrame, run_id: int) -> int:
         """Store ``rows`` (one per key) as run ``run_id`` and return how many rows were written,
-        folded ones included. Repeating a run replaces its rows."""
+        folded ones included. Repeating a run replaces its rows. A run may be older than others
+        that are stored; folds of later runs are then made anew, as they lack its rows."""
         self._check_kept(run_id - 1)
         stamped = rows.select(*self.columns, F.lit(run_id).cast("bigint").alias(RUN))
         self.store.write(stamped, self.layer, self.table, run_id)
         written = self.store.count(f"{self.store.table_dir(self.layer, self.table)}/run={run_id}")
         base, *later = self.store.appended_paths(self.layer, self.table, before_run=run_id + 1)
         repeated = base.endswith(f"/compacted={run_id}")
-        if repeated or later and sum(map(self.store.count, later)) >= self.store.count(base):
-            self._fold(run_id)
-            written += self.store.count(
-                f"{self.store.table_dir(self.layer, self.table)}/compacted={run_id}")
+        due = repeated or later and self.store.count_all(later) >= self.store.count(base)
+        for fold in [run_id] * bool(due) + [r for r in self._folds() if r > run_id]:
+            self._fold(fold)
+            written += self.store.count(self._folds()[fold])
         return written
 
+    def fill_in(self, rows: DataFrame, run_id: int) -> DataFrame:
+        """Store ``rows`` (one per key) as run ``run_id``, which was missed while later ones were
+        stored. Returns the rows that are current from now on, with ``change``: "inserted" where
+        the key had no row, else "updated". Rows that a later run replaced, that say what the table
+        held already, or that have no key are stored but not returned. No rows store no run.
+        """
+        rows = stored(rows.select(*self.columns), "missed-rows")
+        keys = rows.select(*self.keys)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        known = self.store.read_appended(self.layer, self.table, self.schema)
+        current = (self._newest(known.join(keys, self.keys, "left_semi"))
+                   .select(*self.keys, F.struct(*self.columns).alias("_held"), F.col(RUN).alias("_since")))
+        differs = ~F.col("_held").eqNullSafe(F.struct(*self.columns))
+        change = (F.when(F.greatest(*[F.col(k).isNull() for k in self.keys], F.lit(False)), None)
+                  .when(F.col("_since").isNull(), "inserted")
+                  .when((F.col("_since") <= run_id) & differs, "updated"))
+        marked = stored(rows.join(current, self.keys, "left").select(*self.columns, change.alias("change")),
+                        "missed-changes")
+        if not marked.isEmpty():
+            self.upsert(marked, run_id)
+        return marked.filter("change IS NOT NULL")
+
+    def erase(self, keys: DataFrame) -> None:
+        """Remove the rows of ``keys`` from every run and every fold, so that no version holds them.
+        Only folders that hold such rows are rewritten, from a copy of their other rows. The
+        store must be one that this process began (``fresh``), as their old files are deleted."""
+        if not self.store.fresh:
+            raise ValueError(f"{self.layer}.{self.table} was not written by this process")
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+
+        def others(rows: DataFrame) -> DataFrame:
+            return stored(rows.join(keys, self.keys, "left_anti"), "kept-rows")
+
+        oldest = self.store.oldest_kept(self.layer, self.table)
+        if any(oldest is None or r > oldest for r in self.store.run_ids(self.layer, self.table)):
+            history = self.history()
+            held = {r[0] for r in history.join(keys, self.keys, "left_semi").select(RUN).distinct().collect()}
+            kept = others(history.filter(F.col(RUN).isin(*held)))
+            emptied = held - set(self.store.write_runs(kept, self.layer, self.table, RUN))
+            for run in emptied:
+                self.store.write(kept.limit(0), self.layer, self.table, run)
+        for run, path in self._folds().items():
+            folded = self.store.spark.read.schema(self.schema).parquet(path)
+            if (oldest is None or run >= oldest) and not folded.join(keys, self.keys, "left_semi").isEmpty():
+                self.store.rewrite(path, others(folded))
+
     def load(self, extracts: DataFrame, time: str = BATCH) -> None:
         """Upsert every extract of ``extracts`` onto the table, which must be new, all in one
         write. Each becomes a run of its own, numbered by its ``time`` in microseconds. Copies
@@ -62,6 +111,10 @@ class ChangeTable:
         """What the table holds once all of ``rows`` have been brought."""
         return latest_per_key(rows, self.keys, self.order)
 
+    def _folds(self) -> dict[int, str]:
+        """The folder of every fold by the last run in it, oldest first."""
+        return self.store.folds(self.layer, self.table)
+
     def _fold(self, run_id: int) -> None:
         self.store.compact(self.layer, self.table, self.schema, run_id, fold=self._newest)
 
@@ -92,9 +145,9 @@ class ChangeTable:
         return self.store.spark.read.schema(self.schema).parquet(
             f"{self.store.table_dir(self.layer, self.table)}/run={run_id}").drop(RUN)
 
-    def stored_rows(self, before_run: int) -> DataFrame:
-        """What is stored of runs older than ``before_run``: the current row of every key then,
-        and some that it had replaced."""
+    def stored_rows(self, before_run: int | None = None) -> DataFrame:
+        """What is stored, of runs older than ``before_run`` when given: the current row of every
+        key then, and some that it had replaced."""
         return self.store.read_appended(self.layer, self.table, self.schema, before_run).drop(RUN)
 
     def read(self, before_run: int | None = None) -> DataFrame | None:
@@ -106,7 +159,7 @@ class ChangeTable:
 
     def most_rows(self, before_run: int | None = None) -> int:
         """An upper bound of the rows ``read`` returns, from the counts in the file footers."""
-        return sum(map(self.store.count, self.store.appended_paths(self.layer, self.table, before_run)))
+        return self.store.count_all(self.store.appended_paths(self.layer, self.table, before_run))
 
 
 class GroupTable(ChangeTable):

@@ -88,6 +88,14 @@ class LayerStore:
             self._counts[path] = self.spark.read.parquet(path).count()
         return self._counts[path]
 
+    def count_all(self, paths: Sequence[str]) -> int:
+        """Row count of several stored folders. Those not counted yet are read in one job."""
+        unknown = [p for p in paths if p not in self._counts]
+        if len(unknown) == 1:
+            self.count(unknown.pop())
+        known = sum(self._counts.get(p, 0) for p in paths)
+        return known + (self.spark.read.parquet(*unknown).count() if unknown else 0)
+
     def read(self, layer: str, table: str, before_run: int | None = None) -> DataFrame | None:
         """The table as of its newest run (older than ``before_run`` when given)."""
         path = self.current_path(layer, table, before_run)
@@ -177,6 +185,15 @@ class LayerStore:
         self._counts.pop(path, None)
         self._log(layer, f"{table}-compacted", {upto_run: path})
 
+    def folds(self, layer: str, table: str) -> dict[int, str]:
+        """The folder of every compaction by the last run in it, oldest first."""
+        return dict(sorted(self._runs_before(layer, f"{table}-compacted", None).items()))
+
+    def rewrite(self, path: str, rows: DataFrame) -> None:
+        """Replace the rows of one stored folder by ``rows``, which must not read it."""
+        rows.write.mode("overwrite").parquet(path)
+        self._counts.pop(path, None)
+
     def oldest_kept(self, layer: str, table: str) -> int | None:
         """The oldest run that ``expire`` left readable; None if it never ran."""
         return max(self._runs_before(layer, f"{table}-expired", None), default=None)

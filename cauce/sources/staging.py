@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cauce.session import stored
 from cauce.sources.extracts import BATCH
 
 # Spark's built-in Avro source, named by class: the short name "avro" is not registered
@@ -134,6 +135,23 @@ def read_log(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("header", True).csv(log_dir(root, table))
 
 
+def erase_staged(spark: SparkSession, root: str, table: str, schema: StructType, keys: DataFrame) -> None:
+    """Remove the rows of ``keys``, which holds one column of the table, from every staged extract.
+    Only extracts that hold such rows are written again, from a copy of their other rows."""
+    rows, on = read_logged(spark, root, table, schema), keys.columns
+    if rows is None:
+        return
+    held = {r[0] for r in rows.join(keys, on, "left_semi").select(BATCH_DIR).distinct().collect()}
+    if held:
+        kept = stored(rows.filter(F.col(BATCH_DIR).isin(*held)).join(keys, on, "left_anti")
+                      .withColumn(BATCH, batch_time_of(F.col(BATCH_DIR))), "kept-rows")
+        rest = {r[0] for r in kept.select(BATCH_DIR).distinct().collect()}
+        stage_batches(kept, root, table, schema)
+        for label in held - rest:
+            (kept.select(*schema.fieldNames()).limit(0).write.mode("overwrite").format(AVRO)
+             .save(f"{table_dir(root, table)}/{BATCH_DIR}={label}"))
+
+
 def latest_batch_path(spark: SparkSession, root: str, table: str) -> tuple[str, object]:
     """The folder and time of the latest extract in the log: the greatest write time.
 
