@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,6 +15,7 @@ from cauce.session import stored
 from cauce.sources.layers import LayerStore
 
 RUN = "_run"
+MAX_REPLACED_ROWS = 2_000_000  # rows whose keys a read sends to every task: about 100 MB
 
 
 class ChangeTable:
@@ -22,7 +24,9 @@ class ChangeTable:
     Reading takes the row of the newest run per key; rows with a NULL key all stay. When the
     runs since the last fold hold as many rows as the folded table, they are folded into it.
     Each fold therefore writes at most twice the rows that arrived since the one before, and
-    all writes together stay within three times the rows that ever arrived.
+    all writes together stay within three times the rows that ever arrived. The first run that
+    ``upsert`` stores counts as a fold. A fold has one row per key, so a read does not shuffle
+    it: it only leaves out the keys that later runs brought.
 
     ``order`` names a column that decides instead of the run which row of a key is newest,
     for rows that do not arrive in time order.
@@ -44,6 +48,8 @@ class ChangeTable:
         self.store.write(stamped, self.layer, self.table, run_id)
         written = self.store.count(f"{self.store.table_dir(self.layer, self.table)}/run={run_id}")
         base, *later = self.store.appended_paths(self.layer, self.table, before_run=run_id + 1)
+        if not later and run_id not in self._folds():
+            self.store.mark_folded(self.layer, self.table, run_id)
         repeated = base.endswith(f"/compacted={run_id}")
         due = repeated or later and self.store.count_all(later) >= self.store.count(base)
         for fold in [run_id] * bool(due) + [r for r in self._folds() if r > run_id]:
@@ -92,9 +98,9 @@ class ChangeTable:
             emptied = held - set(self.store.write_runs(kept, self.layer, self.table, RUN))
             for run in emptied:
                 self.store.write(kept.limit(0), self.layer, self.table, run)
-        for run, path in self._folds().items():
+        for path in [p for run, p in self._folds().items() if oldest is None or run >= oldest]:
             folded = self.store.spark.read.schema(self.schema).parquet(path)
-            if (oldest is None or run >= oldest) and not folded.join(keys, self.keys, "left_semi").isEmpty():
+            if not folded.join(keys, self.keys, "left_semi").isEmpty():
                 self.store.rewrite(path, others(folded))
 
     def load(self, extracts: DataFrame, time: str = BATCH) -> None:
@@ -154,8 +160,28 @@ class ChangeTable:
         """The current row of every key, as of runs older than ``before_run`` when given."""
         if before_run is not None:
             self._check_kept(before_run - 1)
-        rows = self.store.read_appended(self.layer, self.table, self.schema, before_run)
-        return None if rows is None else self._newest(rows).drop(RUN)
+        paths = self.store.appended_paths(self.layer, self.table, before_run)
+        return self._current(*paths).drop(RUN) if paths else None
+
+    def _current(self, base: str, *later: str) -> DataFrame:
+        """The current row of every key in the folder ``base`` and in those of later runs."""
+        def rows(*paths: str) -> DataFrame:
+            return self.store.spark.read.schema(self.schema).parquet(*paths)
+
+        if base not in self._folds().values() or later and self.store.count_all(later) > MAX_REPLACED_ROWS:
+            return self._newest(rows(base, *later))
+        if not later:
+            return rows(base)
+        folded, brought = rows(base), rows(*later)
+        keys = F.broadcast(brought.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct())
+        same = reduce(Column.__and__, [self._match(F.col(k), F.col(f"_{k}")) for k in self.keys])
+        if self.order != RUN:  # a row that came earlier can still be the newest
+            brought = brought.unionByName(folded.join(keys, same, "left_semi"))
+        return folded.join(keys, same, "left_anti").unionByName(self._newest(brought))
+
+    @staticmethod
+    def _match(left: Column, right: Column) -> Column:
+        return left == right
 
     def most_rows(self, before_run: int | None = None) -> int:
         """An upper bound of the rows ``read`` returns, from the counts in the file footers."""
@@ -169,6 +195,10 @@ class GroupTable(ChangeTable):
     hides the rows that earlier ones brought for it. A NULL key is a key like any other.
     """
 
+    @staticmethod
+    def _match(left: Column, right: Column) -> Column:
+        return left.eqNullSafe(right)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         by_run = Window.partitionBy(*self.keys).orderBy(F.desc(self.order))
         return rows.withColumn("_age", F.rank().over(by_run)).filter("_age = 1").drop("_age")

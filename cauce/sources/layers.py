@@ -148,7 +148,7 @@ class LayerStore:
         else:
             log = self.runs(layer, name)
             runs = {} if log is None else {r.run_id: r.write_path for r in
-                                           log.select("run_id", "write_path").collect()}
+                                           log.orderBy("write_time").select("run_id", "write_path").collect()}
         return {r: p for r, p in runs.items() if before_run is None or r < before_run}
 
     def run_ids(self, layer: str, table: str) -> list[int]:
@@ -185,6 +185,10 @@ class LayerStore:
         self._counts.pop(path, None)
         self._log(layer, f"{table}-compacted", {upto_run: path})
 
+    def mark_folded(self, layer: str, table: str, run: int) -> None:
+        """Let the first run of an append-only table serve as its first compaction."""
+        self._log(layer, f"{table}-compacted", {run: f"{self.table_dir(layer, table)}/run={run}"})
+
     def folds(self, layer: str, table: str) -> dict[int, str]:
         """The folder of every compaction by the last run in it, oldest first."""
         return dict(sorted(self._runs_before(layer, f"{table}-compacted", None).items()))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cauce.sources.changes import ChangeTable
+from cauce.sources.changes import ChangeTable, GroupTable
 from cauce.sources.layers import LayerStore
 
 
@@ -17,6 +17,10 @@ def _rows(spark, *rows):
     return spark.createDataFrame(list(rows), "k long, v string")
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _read(table, before_run=None):
     return sorted((tuple(r) for r in table.read(before_run).collect()), key=str)
 
@@ -69,3 +73,30 @@ def test_loading_no_extract_gives_an_empty_table(spark, workdir):
     table = _table(spark, workdir, fresh=True)
     table.load(spark.sql("SELECT 1L AS k, 'a' AS v, current_timestamp() AS batch_time WHERE false"))
     assert _read(table) == []
+
+
+@pytest.mark.parametrize("kind", [ChangeTable, GroupTable])
+@pytest.mark.parametrize("fresh", [True, False])
+def test_a_read_does_not_shuffle_the_folded_table(spark, workdir, fresh, kind):
+    schema = spark.createDataFrame([], "k long, v string").schema
+    table = kind(LayerStore(spark, workdir, fresh=fresh), "bronze", "t", ["k"], schema)
+    table.upsert(_rows(spark, *[(i, "a") for i in range(40)], (None, "a")), 10)
+    assert "Exchange" not in _plan(table.read())
+    table.upsert(_rows(spark, (1, "b"), (None, "b")), 20)
+    table.upsert(_rows(spark, (1, "c"), (50, None)), 30)
+    now = table.read()
+    kept = _plan(now).split("LeftAnti")[1].split("BroadcastExchange")[0]
+    assert "FileScan" in kept and "hashpartitioning" not in kept
+    nulls = [(None, "a"), (None, "b")] if kind is ChangeTable else [(None, "b")]
+    want = sorted([(0, "a"), (1, "c"), *[(i, "a") for i in range(2, 40)], (50, None), *nulls], key=str)
+    assert _read(table) == want
+    table.upsert(_rows(spark, (2, "z")), 5)  # older than all: the first fold is made anew
+    assert _read(table) == want and _read(table, before_run=6) == [(2, "z")]
+
+
+def test_rows_of_an_earlier_run_can_be_the_newest(spark, workdir):
+    schema = spark.createDataFrame([], "k long, t long").schema
+    table = ChangeTable(LayerStore(spark, workdir, fresh=True), "bronze", "t", ["k"], schema, order="t")
+    for run, rows in enumerate([[(1, 5), (2, 5), (3, 5), (4, 5), (5, 5)], [(1, 4), (2, 6)], [(1, 3), (6, 1)]]):
+        table.upsert(spark.createDataFrame(rows, schema), run)
+    assert _read(table) == [(1, 5), (2, 6), (3, 5), (4, 5), (5, 5), (6, 1)]
