@@ -41,3 +41,20 @@ def test_repeated_rows_count_once(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
     got = near.nearest(vectors, vectors.filter("vec_id = 1 OR vec_id IS NULL")).collect()
     assert sorted(map(tuple, got)) == [(1, 1, 2, 3), (1, 2, 3, 2)]
+
+
+def test_queries_skip_cells_that_cannot_hold_a_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(near, "SHARD_ROWS", 100)
+    rng = np.random.default_rng(5)
+    # Eight groups around the corners of a cube.
+    centres = np.array([[1_000 if i >> d & 1 else -1_000 for d in range(3)] + [0] * 5 for i in range(8)])
+    vectors = {i: (centres[i % 8] + rng.integers(-9, 9, 8)).astype(int).tolist() for i in range(1_600)}
+    vectors |= {i: [i, 1] for i in range(2_000, 2_050)}  # another length
+    searched = []
+    search = near._search
+    monkeypatch.setattr(near, "_search", lambda trees, queries, top: searched.append(queries.count()) or search(trees, queries, top))
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, v array<long>")
+    got = {tuple(r) for r in near.nearest(df, df.filter("vec_id % 50 = 0")).collect()}
+    alike = [{i: v for i, v in vectors.items() if len(v) == n} for n in (8, 2)]
+    assert got == {r for rows in alike for r in brute(rows, [i for i in rows if i % 50 == 0])}
+    assert searched[0] == 33 and searched[1] < 33 * 4  # each query could reach 15 more shards
