@@ -24,7 +24,7 @@ from cauce.session import stored
 SHARD_ROWS = 10_000
 BLOCK_QUERIES = 20_000  # that a task holds beside one tree
 CELLS = 1_024           # whose boxes every task holds
-SAMPLE_ROWS = 10_000    # from which the cells are cut; every row is then placed in one
+SAMPLE_ROWS = 10_000    # about so many at most, from which the cells are cut; every row is then placed in one
 LEAF_ROWS = 128
 TOP = 5
 SCALE = 256
@@ -112,12 +112,14 @@ def _cut(rows: np.ndarray, cells: int, first: int) -> tuple | int:
 
 def _cuts(vectors: DataFrame) -> dict[int, tuple | int]:
     """Cells for each vector length in a sample, ``CELLS`` at most in all."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("v").toPandas()["v"]
-    wanted, first, cuts = min(CELLS, -(-vectors.count() // SHARD_ROWS)), 0, {}
-    for size, rows in sorted(sample.groupby(sample.map(len)), key=lambda group: -len(group[1])):
+    rows = vectors.count()
+    one_in = F.lit(max(1, -(-rows // SAMPLE_ROWS)))
+    sample = vectors.filter(F.pmod(F.xxhash64("vec_id"), one_in) == 0).select("v").toPandas()["v"]
+    wanted, first, cuts = min(CELLS, -(-rows // SHARD_ROWS)), 0, {}
+    for size, same in sorted(sample.groupby(sample.map(len)), key=lambda group: -len(group[1])):
         if first < CELLS:
-            cells = min(CELLS - first, max(1, wanted * len(rows) // len(sample)))
-            cuts[size] = _cut(_matrix(rows), cells, first)
+            cells = min(CELLS - first, max(1, wanted * len(same) // len(sample)))
+            cuts[size] = _cut(_matrix(same), cells, first)
             first += cells
     return cuts
 
