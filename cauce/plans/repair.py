@@ -16,9 +16,10 @@ def repair(table: GroupTable, expected: DataFrame, run_id: int) -> DataFrame:
 
     The right rows are stored as run ``run_id`` and hide all that earlier runs hold of their keys;
     nothing else is written. Keys that ``expected`` does not know are reported and stay. A second
-    comparison then has to find nothing else, or the job fails.
+    comparison then has to find nothing else, or the job fails. ``expected`` is read several
+    times, so it is computed once and stored.
     """
-    key = table.keys[0]
+    key, expected = table.keys[0], stored(expected, "expected-rows")
     found = stored(faults(table.read(), expected, key), "table-faults")
     wrong = found.filter(found["fault"] != UNKNOWN).select(key)
     if wrong.isEmpty():

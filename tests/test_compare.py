@@ -1,6 +1,7 @@
 """Comparing and repairing stored tables, on made-up rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cauce.operators.compare import digests, faults
 from cauce.plans.repair import repair
@@ -35,6 +36,20 @@ def test_faults_and_repair(spark, workdir):
     assert [r.k for r in repair(table, expected, 3).collect()] == [99]
 
 
+def test_the_expected_rows_are_computed_once(spark, workdir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def value(k):
+        computed.add(1)
+        return f"v{k}"
+
+    expected = spark.range(20).select(F.col("id").alias("k"), F.udf(value)("id").alias("v"))
+    table = GroupTable(LayerStore(spark, workdir, fresh=True), "bronze", "t", ["k"], expected.schema)
+    table.upsert(spark.createDataFrame([(k, f"v{k}") for k in range(1, 20)], "k long, v string"), 1)
+    assert [tuple(r) for r in repair(table, expected, 2).collect()] == [(0, "lost")]
+    assert computed.value == 20
+
+
 def test_groups_are_replaced_whole(spark, workdir):
     table = GroupTable(LayerStore(spark, workdir, fresh=True), "gold", "t", ["k"], rows(spark).schema)
     table.upsert(rows(spark, (1, "a", None), (1, "a", None), (2, "b", None), (None, "n", None)), 1)
