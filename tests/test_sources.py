@@ -1,16 +1,20 @@
 import pytest
-from helpers import DAY1, DAY2, staged
+from helpers import DAY1, DAY2, extracts_from, staged
 from pyspark.sql import functions as F
 
-from cauce.plans.layer_jobs import bronze_from_staging
+from cauce.plans.layer_jobs import bronze_from_staging, stored_layers
+from cauce.plans.refine import Layers
 from cauce.plans.specs import SPECS
 from cauce.session import pin_utc
+from cauce.sources.layers import LayerStore
 from cauce.sources.seeds import load_seed, write_seed
 from cauce.sources.staging import (
+    batch_time_of,
     latest_batch_path,
     read_batch,
     read_latest_batch,
     read_log,
+    read_logged,
     stage_batches,
 )
 
@@ -110,3 +114,30 @@ def test_database_rows_are_staged_as_text(spark, workdir):
     log = stage_extract(rows, workdir, "distribuidores", DAY1).collect()
     back = read_batch(spark, log[0].write_path, SPECS["distribuidores"].staging_schema).collect()
     assert [tuple(r) for r in back] == [(7, "2024-01-05 10:00:00.0", 3, 11, "2024-01-02", "activo\r")]
+
+
+def test_extracts_within_one_second_have_folders_of_their_own(spark, workdir):
+    pin_utc(spark)
+    times = [DAY1, DAY1.replace(microsecond=250_000)]
+    df = staged(spark, "regiones", [dict(id_region=1, batch_time=t) for t in times])
+    schema = SPECS["regiones"].staging_schema
+    stage_batches(df, workdir, "regiones", schema)
+    rows = read_logged(spark, workdir, "regiones", schema)
+    assert sorted(r[0] for r in rows.select(batch_time_of(F.col("batch"))).collect()) == times
+
+
+def test_layers_are_stored_from_the_staged_files_without_a_shuffle(spark, workdir, monkeypatch):
+    """Each staged file holds one extract, so the rows need no second grouping by extract."""
+    moved = {}
+    write_runs = LayerStore.write_runs
+
+    def watched(self, df, layer, table, run_column, in_files=False):
+        moved[layer] = "Exchange" in df._jdf.queryExecution().executedPlan().toString() or not in_files
+        return write_runs(self, df, layer, table, run_column, in_files)
+
+    monkeypatch.setattr(LayerStore, "write_runs", watched)
+    rows = [dict(r, batch_time=day) for r in BRANCHES for day in (DAY1, DAY2)]
+    layers = Layers(spark, extracts=extracts_from(spark, {"sucursales": rows}))
+    _, silver = stored_layers(layers, workdir, ("sucursales",))
+    assert moved == {"bronze": False, "silver": False}
+    assert _rows(silver["sucursales"].read()) == _rows(layers.silver("sucursales"))
