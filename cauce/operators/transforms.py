@@ -15,6 +15,20 @@ from cauce.operators.skew import spread_join
 MAX_BROADCAST_ROWS = 500_000
 
 
+# Rows per task where a step keeps all rows of its task in memory.
+TASK_ROWS = 500_000
+
+
+def in_small_tasks(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, with equal ``keys`` in one task and about ``TASK_ROWS`` rows in
+    each. So a step that sorts or groups by them takes no more memory on a larger table. A ``df``
+    that fits one such task is left as it is."""
+    if rows <= TASK_ROWS:
+        return df
+    tasks = max(-(-rows // TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select ``mapping``'s keys, renamed to its values, in mapping order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.functions.time import parse_date, parse_timestamp
+from cauce.operators.transforms import in_small_tasks
 from cauce.operators.versions import latest_per_key
 from cauce.plans.specs import DATE, SPECS, TS, TableSpec
 from cauce.session import pin_utc
@@ -84,6 +85,15 @@ class Layers:
         return self._memo("bronze", table,
                           lambda: current(self.versions(table), SPECS[table]))
 
+    def bronze_columns(self, table: str, columns: list[str]) -> DataFrame:
+        """``columns`` of the bronze table. However large it is, each task holds a bounded number of
+        rows, which leaves memory for what is then computed per task."""
+        spec = SPECS[table]
+        rows = self.versions(table).select(*dict.fromkeys([spec.key, *columns, BATCH]))
+        known = self.report_input_rows
+        rows = in_small_tasks(rows, known[table] if table in known else rows.count(), spec.key)
+        return current(rows, spec).select(*columns)
+
     def silver(self, table: str) -> DataFrame:
         spec = SPECS[table]
         return self._memo("silver", table,

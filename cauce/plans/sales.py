@@ -16,7 +16,7 @@ from cauce.functions.money import price_is_valid, price_to_decimal
 from cauce.functions.text import strip_line_breaks
 from cauce.functions.time import month_utc
 from cauce.operators.sequence import sequence_within
-from cauce.operators.transforms import fits_broadcast
+from cauce.operators.transforms import fits_broadcast, in_small_tasks
 from cauce.plans.refine import Layers
 from cauce.session import new_work_dir
 from cauce.sources.layers import LayerStore
@@ -54,18 +54,32 @@ def repeat_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_gaps(_distributor_sales(Layers(spark, tables_dir)))
 
 
-def distinct_products_per_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_variety(layers: Layers) -> DataFrame:
     """Sales, distinct products and distinct clients per distributor, over current sales.
 
-    The two distinct counts are planned as one expand-and-aggregate: partial counts per
-    (distributor, product) and (distributor, client) are formed before the shuffle on
-    the distributor.
+    Sales are first counted per distributor and product, and per distributor and client. These
+    pairs can be as many as the sales, so they are dealt over tasks of a bounded size; a
+    distributor with many sales is spread over all of them.
     """
-    sales = Layers(spark, tables_dir).bronze("ventas").filter(F.col("id_distribuidor").isNotNull())
-    return sales.groupBy("id_distribuidor").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.countDistinct("id_producto").alias("products"),
-        F.countDistinct("id_cliente").alias("clients"))
+    sales = (layers.bronze_columns("ventas", ["id_distribuidor", "id_producto", "id_cliente"])
+             .filter(F.col("id_distribuidor").isNotNull()))
+    ends = [F.struct(F.lit(of).alias("of"), F.col(column).alias("value"))
+            for of, column in (("product", "id_producto"), ("client", "id_cliente"))]
+    values = (sales.select("id_distribuidor", F.inline(F.array(*ends)))
+              .filter("of = 'product' OR value IS NOT NULL"))  # a sale without a product counts as well
+    pair = ["id_distribuidor", "of", "value"]
+    pairs = (in_small_tasks(values, 2 * layers.report_input_rows["ventas"], *pair)
+             .groupBy(*pair).agg(F.count(F.lit(1)).alias("n")))
+    product, client = F.col("of") == "product", F.col("of") == "client"
+    return pairs.groupBy("id_distribuidor").agg(
+        F.sum(F.when(product, F.col("n")).otherwise(0)).alias("sales"),
+        F.count(F.when(product, F.col("value"))).alias("products"),
+        F.count(F.when(client, F.col("value"))).alias("clients"))
+
+
+def distinct_products_per_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products and clients per distributor."""
+    return sales_variety(Layers(spark, tables_dir))
 
 
 def _dated_sales(layers: Layers) -> DataFrame:
