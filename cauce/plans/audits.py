@@ -108,7 +108,8 @@ def orphan_counts(layers: Layers) -> DataFrame:
 
     Each table is read once: a row gives a reference for every link it is the child of, and
     a key for every link it is the parent of. Both are counted per link and value, with a
-    partial aggregate, so a value used by a third of the rows is one row per partition.
+    partial aggregate, so a value used by a third of the rows is one row per partition. The
+    tasks that count have a bounded number of rows, as they may hold as many values.
     """
     parts = []
     for table in TABLES:
@@ -118,7 +119,9 @@ def orphan_counts(layers: Layers) -> DataFrame:
                 for is_child, owner, column in ((True, child, child_column), (False, parent, parent_column))
                 if owner == table]
         if ends:
-            parts.append(layers.bronze(table).select(F.inline(F.array(*ends))).filter("value IS NOT NULL"))
+            used = sorted({column for link in LINKS for owner, column in (link[:2], link[2:]) if owner == table})
+            parts.append(layers.bronze_columns(table, used).select(F.inline(F.array(*ends)))
+                         .filter("value IS NOT NULL"))
     values = (_union_all(parts).groupBy("link", "value")
               .agg(F.sum("refs").alias("n"), F.min("refs").alias("least")))
     dangling = F.col("least") == 1  # no parent's key among them

@@ -2,8 +2,13 @@
 
 import datetime as dt
 
+from helpers import extracts_from
+
+from cauce.operators import transforms
+from cauce.plans.audits import orphan_counts
+from cauce.plans.refine import Layers
 from cauce.plans.report import user_workload
-from cauce.plans.sales import monthly_branch_sales, monthly_distributor_sales, validate_sales
+from cauce.plans.sales import monthly_branch_sales, monthly_distributor_sales, sales_variety, validate_sales
 
 DAY = dt.datetime(2024, 2, 3)
 SALES = "id_venta long, id_distribuidor long, fechaVenta timestamp, cantidad int, precioProducto string"
@@ -34,3 +39,24 @@ def test_workload_counts_each_prospect_of_a_referral_once(spark):
     prospects = spark.createDataFrame([(1, 100), (2, 100), (3, 200), (4, None)], "id_prospecto long, id_referido long")
     got = {tuple(r) for r in user_workload(assigned, users, prospects).collect()}
     assert got == {(1, "A", 3, 3), (2, "B", 1, 2), (None, None, 1, 0)}
+
+
+def test_tasks_that_count_values_stay_small_on_larger_tables(spark, monkeypatch):
+    """Each holds a bounded number of sales. The sizes of the shuffles are fixed then."""
+    sales = [dict(id_venta=i % 90, id_distribuidor=[None, 7, 7, 8][i % 4], id_producto=[None, 1, 2][i % 3],
+                  id_cliente=[None, i % 9][i % 2], batch_time=DAY + dt.timedelta(days=i // 90)) for i in range(130)]
+    layers = Layers(spark, extracts=extracts_from(spark, {
+        "ventas": sales, "distribuidores": [dict(id_distribuidor=7, batch_time=DAY)]}))
+    newest = {s["id_venta"]: s for s in sales}.values()
+    want = set()
+    for d in (7, 8):
+        own = [s for s in newest if s["id_distribuidor"] == d]
+        want.add((d, len(own), *[len({s[c] for s in own} - {None}) for c in ("id_producto", "id_cliente")]))
+    monkeypatch.setattr(transforms, "TASK_ROWS", 2)
+    variety, orphans = sales_variety(layers), orphan_counts(layers)
+    for df in (variety, orphans):
+        assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in variety.collect()} == want
+    found = {(r.child_table, r.child_column): tuple(r)[3:] for r in orphans.collect()}
+    own = [s["id_distribuidor"] for s in newest if s["id_distribuidor"]]
+    assert found["ventas", "id_distribuidor"] == (len(own), own.count(8), 1)
