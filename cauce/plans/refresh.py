@@ -46,7 +46,7 @@ class Refresh:
         def one(table: str) -> None:
             rows = extracts(table).filter(
                 (F.col(BATCH) >= F.lit(lo)) & (F.col(BATCH) <= F.lit(hi)))
-            stage_batches(rows, self.staging_root, table, SPECS[table].staging_schema)
+            stage_batches(rows, self.staging_root, table, SPECS[table].staging_schema, in_files=lo == hi)
 
         run_concurrently([lambda t=t: one(t) for t in TABLES])
 

@@ -52,8 +52,9 @@ class ChangeTable:
             self.store.mark_folded(self.layer, self.table, run_id)
         repeated = base.endswith(f"/compacted={run_id}")
         due = repeated or later and self.store.count_all(later) >= self.store.count(base)
+        alone = len(later) == 1 and base in self._folds().values() and self.order == RUN and not repeated
         for fold in [run_id] * bool(due) + [r for r in self._folds() if r > run_id]:
-            self._fold(fold)
+            self._fold_in(fold) if alone and fold == run_id else self._fold(fold)
             written += self.store.count(self._folds()[fold])
         return written
 
@@ -125,6 +126,20 @@ class ChangeTable:
     def _fold(self, run_id: int) -> None:
         self.store.compact(self.layer, self.table, self.schema, run_id, fold=self._newest)
 
+    def _fold_in(self, run_id: int) -> None:
+        """Fold run ``run_id``, which holds one row per key, into the fold before it. Only the rows of
+        that fold are shuffled, and the keys of the run."""
+        def fold(rows: DataFrame) -> DataFrame:
+            brought, folded = rows.filter(F.col(RUN) == run_id), rows.filter(F.col(RUN) != run_id)
+            keys = brought.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+            return folded.join(keys, self._same_key(), "left_anti").unionByName(brought)
+
+        self.store.compact(self.layer, self.table, self.schema, run_id, fold=fold)
+
+    def _same_key(self) -> Column:
+        """Whether a row's key is the one in the columns that start with an underscore."""
+        return reduce(Column.__and__, [self._match(F.col(k), F.col(f"_{k}")) for k in self.keys])
+
     def _check_kept(self, run_id: int) -> None:
         oldest = self.store.oldest_kept(self.layer, self.table)
         if oldest is not None and run_id < oldest:
@@ -175,7 +190,7 @@ class ChangeTable:
             return rows(base)
         folded, brought = rows(base), rows(*later)
         keys = F.broadcast(brought.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct())
-        same = reduce(Column.__and__, [self._match(F.col(k), F.col(f"_{k}")) for k in self.keys])
+        same = self._same_key()
         if self.order != RUN:  # a row that came earlier can still be the newest
             brought = brought.unionByName(folded.join(keys, same, "left_semi"))
         return folded.join(keys, same, "left_anti").unionByName(self._newest(brought))

@@ -100,3 +100,25 @@ def test_rows_of_an_earlier_run_can_be_the_newest(spark, workdir):
     for run, rows in enumerate([[(1, 5), (2, 5), (3, 5), (4, 5), (5, 5)], [(1, 4), (2, 6)], [(1, 3), (6, 1)]]):
         table.upsert(spark.createDataFrame(rows, schema), run)
     assert _read(table) == [(1, 5), (2, 6), (3, 5), (4, 5), (5, 5), (6, 1)]
+
+
+def test_a_fold_shuffles_only_the_keys_of_the_run_it_takes_in(spark, workdir, monkeypatch):
+    plans = []
+    compact = LayerStore.compact
+
+    def watched(self, layer, table, schema, run, fold):
+        def seen(rows):
+            folded = fold(rows)
+            plans.append(_plan(folded))
+            return folded
+        compact(self, layer, table, schema, run, fold=seen)
+
+    monkeypatch.setattr(LayerStore, "compact", watched)
+    for kind, nulls in ((ChangeTable, ["a", "b"]), (GroupTable, ["b"])):
+        schema = spark.createDataFrame([], "k long, v string").schema
+        table = kind(LayerStore(spark, workdir, fresh=True), "silver", kind.__name__, ["k"], schema)
+        table.upsert(_rows(spark, (1, "a"), (2, "a"), (None, "a")), 1)
+        table.upsert(_rows(spark, (2, "b"), (3, "b"), (None, "b")), 2)
+        assert "Window" not in plans.pop() and not plans
+        assert "Join" not in _plan(table.read())  # all rows are in the fold
+        assert _read(table) == sorted([(1, "a"), (2, "b"), (3, "b"), *[(None, v) for v in nulls]], key=str)
