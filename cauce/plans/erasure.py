@@ -43,7 +43,12 @@ def erase_prospects(ids: DataFrame, staging_root: str, tables: list[ChangeTable]
         *[lambda t=t: t.erase(ids) for t in tables]])
 
 
-def erase_inactive_prospects(spark: SparkSession, tables_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+def erase_inactive_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every extract in all layers, then erase the prospects that are long inactive."""
+    return erase_due(spark, tables_dir, KEEP_DAYS)
+
+
+def erase_due(spark: SparkSession, tables_dir: str, keep_days: int) -> DataFrame:
     """Store every extract in all layers, then erase the prospects that are due from all of them.
     Returns each with the number of its staged rows and of its report rows before."""
     root = new_work_dir(spark, "erasure")

@@ -86,7 +86,8 @@ class ChangeTable:
         store must be one that this process began (``fresh``), as their old files are deleted."""
         if not self.store.fresh:
             raise ValueError(f"{self.layer}.{self.table} was not written by this process")
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        few = fits_broadcast(keys)  # then the other rows stay in the order of their files
+        keys = F.broadcast(keys) if few else keys
 
         def others(rows: DataFrame) -> DataFrame:
             return stored(rows.join(keys, self.keys, "left_anti"), "kept-rows")
@@ -96,7 +97,7 @@ class ChangeTable:
             history = self.history()
             held = {r[0] for r in history.join(keys, self.keys, "left_semi").select(RUN).distinct().collect()}
             kept = others(history.filter(F.col(RUN).isin(*held)))
-            emptied = held - set(self.store.write_runs(kept, self.layer, self.table, RUN))
+            emptied = held - set(self.store.write_runs(kept, self.layer, self.table, RUN, few))
             for run in emptied:
                 self.store.write(kept.limit(0), self.layer, self.table, run)
         for path in [p for run, p in self._folds().items() if oldest is None or run >= oldest]:
