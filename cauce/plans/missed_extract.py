@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cauce.operators.compare import digests
+from cauce.operators.transforms import fits_broadcast
 from cauce.plans.gold import GOLD_INPUTS, GOLD_KEY, GOLD_TABLE, report_rows, report_table
 from cauce.plans.layer_jobs import layer_table, run_concurrently
 from cauce.plans.refine import current, to_bronze, to_silver
@@ -51,19 +52,26 @@ def _listed(changed: DataFrame, layer: str, table: str, key: str) -> DataFrame:
                           F.col(key).cast("bigint").alias("key_value"), "change")
 
 
+def _among(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose value is one of ``values``, a table of one column."""
+    return rows.join(F.broadcast(values) if fits_broadcast(values) else values, values.columns, "left_semi")
+
+
 def _rebuilt(store: LayerStore, silver: dict[str, ChangeTable], brought: Callable[[str], DataFrame],
              run: int) -> DataFrame:
     """Store the report rows of the prospects that ``brought`` reaches, where they differ from the
     stored ones. Returns their (ID, change)."""
     touched = stored(touched_prospects(lambda t: silver[t].stored_rows(), brought), "touched-prospects")
-
-    def rows(table: str) -> DataFrame:
-        current_rows = silver[table].read()
-        return current_rows.join(touched, "id_prospecto", "left_semi") if table == "prospectos" else current_rows
-
-    now = stored(report_rows(rows, lambda t: silver[t].most_rows()), "rebuilt-report")
+    # Only what these prospects need: of the distributors theirs, and of the sales those of these.
+    prospects = stored(silver["prospectos"].read_keys(touched), "rebuilt-prospects")
+    sellers = stored(_among(silver["distribuidores"].read(), touched), "rebuilt-distributors")
+    sales = _among(silver["ventas"].read(), sellers.select("id_distribuidor"))
+    needed = {"prospectos": prospects, "distribuidores": sellers, "ventas": sales}
+    bounds = {"distribuidores": sellers.count()}
+    now = stored(report_rows(lambda t: needed[t] if t in needed else silver[t].read(),
+                             lambda t: bounds[t] if t in bounds else silver[t].most_rows()), "rebuilt-report")
     gold = report_table(store, now.schema)
-    before = gold.read().join(touched.withColumnRenamed("id_prospecto", GOLD_KEY), GOLD_KEY, "left_semi")
+    before = gold.read_keys(touched.withColumnRenamed("id_prospecto", GOLD_KEY))
     old, new = (digests(df.select(*now.columns), [GOLD_KEY]).select(GOLD_KEY, F.struct("rows", "digest").alias(name))
                 for df, name in ((before, "old"), (now, "new")))
     change = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change")

@@ -67,3 +67,5 @@ def test_a_missed_run_is_read_behind_later_folds(spark, workdir, fresh):
     assert now == [(1, "c"), (2, "b"), (3, "c"), (4, None), (None, "x")]
     assert table.fill_in(late, 20).isEmpty()
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == now
+    keys = spark.createDataFrame([(1,), (2,), (9,)], "k long")
+    assert sorted(tuple(r) for r in table.read_keys(keys).collect()) == [(1, "c"), (2, "b")]

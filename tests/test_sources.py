@@ -10,11 +10,13 @@ from cauce.sources.layers import LayerStore
 from cauce.sources.seeds import load_seed, write_seed
 from cauce.sources.staging import (
     batch_time_of,
+    large_extracts,
     latest_batch_path,
     read_batch,
     read_latest_batch,
     read_log,
     read_logged,
+    read_staged,
     stage_batches,
 )
 
@@ -67,6 +69,24 @@ def test_restaging_a_batch_replaces_its_folder(spark, workdir):
     assert read_batch(spark, day1, schema).count() == 3
 
 
+def test_large_extracts_are_staged_from_the_tasks_that_read_them(spark, workdir):
+    pin_utc(spark)
+    schema = SPECS["regiones"].staging_schema
+    rows = [dict(id_region=i, batch_time=DAY1 if i % 4 else DAY2) for i in range(40)]
+    for _ in range(2):  # read by two tasks, each with 30 rows of one extract and 10 of the other
+        staged(spark, "regiones", [*rows, dict(id_region=40)]).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+    df = spark.read.parquet(f"{workdir}/in")
+    assert large_extracts(df, file_rows=31) == []
+    large = large_extracts(df, file_rows=11)
+    assert large == ["20240110T150000Z"]
+    stage_batches(df, workdir, "regiones", schema, large=large)
+    back = read_staged(spark, f"{workdir}/regiones", schema, with_batch=True)
+    label = F.date_format("batch_time", "yyyyMMdd'T'HHmmss'Z'").alias("batch")
+    assert _rows(back) == _rows(df.select(*schema.fieldNames(), label))
+    files = {r[0]: r[1] for r in back.select("batch", F.input_file_name()).distinct().groupBy("batch").count().collect()}
+    assert files == {"20240110T150000Z": 2, "20240111T150000Z": 1, None: 1}
+
+
 def test_missing_or_empty_log_is_an_error(spark, workdir):
     with pytest.raises(RuntimeError, match="no last-write log"):
         latest_batch_path(spark, workdir, "zonas")
